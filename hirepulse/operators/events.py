@@ -77,12 +77,12 @@ def fill_event_nulls(df: DataFrame, ids: Iterable[str] = IDS, bid: bool = True)
     return df.fillna(0, subset=cols)
 
 
-def counted_events(df: DataFrame, types: Iterable[str] = EVENT_TYPES) -> DataFrame:
+def counted_events(df: DataFrame, types: Iterable[str] = EVENT_TYPES, keep: Iterable[str] = ()) -> DataFrame:
     """Events the hourly fact counts: version-1 UUID, one of ``types``, ids and bid zero-filled.
 
     Output columns: the four ids, ``bid``, ``custom_track``, ``event_secs``,
-    ``Date`` and ``Hour``. Filtering on type happens before any aggregation so
-    unrecognised types never create rows.
+    ``Date`` and ``Hour``, plus any ``keep`` columns. Filtering on type happens
+    before any aggregation so unrecognised types never create rows.
     """
     secs = timeuuid_unix_seconds_unchecked("create_time")
     return (
@@ -92,6 +92,7 @@ def counted_events(df: DataFrame, types: Iterable[str] = EVENT_TYPES) -> DataFra
             F.coalesce(F.col("bid"), F.lit(0.0)).alias("bid"),
             "custom_track",
             secs.alias("event_secs"),
+            *keep,
         )
         .withColumn("Date", date_of_seconds(F.col("event_secs")))
         .withColumn("Hour", hour_of_seconds(F.col("event_secs")))

@@ -22,15 +22,20 @@ def bid_set(spend: str = "spend_hour", clicks: str = "clicks") -> Column:
     return F.when(F.col(clicks) > 0, F.col(spend) / F.col(clicks)).otherwise(F.lit(0.0))
 
 
-def hourly_measures(events: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """Additive measures per key from ``counted_events`` rows, in one aggregation."""
-    return events.groupBy(*keys).agg(
+def measure_aggs() -> list[Column]:
+    """The fact's additive measures as aggregate expressions over counted events."""
+    return [
         F.sum(F.when(_is_click(), F.col("bid")).otherwise(F.lit(0.0))).alias("spend_hour"),
         F.count_if(_is_click()).alias("clicks"),
         F.count_if(F.col("custom_track") == "conversion").alias("conversion"),
         F.count_if(F.col("custom_track") == "qualified").alias("qualified"),
         F.count_if(F.col("custom_track") == "unqualified").alias("unqualified"),
-    )
+    ]
+
+
+def hourly_measures(events: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Additive measures per key from ``counted_events`` rows, in one aggregation."""
+    return events.groupBy(*keys).agg(*measure_aggs())
 
 
 def finish_fact(measures: DataFrame, company_lookup: DataFrame | None, label: str = SOURCE_LABEL) -> DataFrame:

@@ -2,13 +2,15 @@
 
 An upsert touches only the partitions its rows fall in: it reads those
 partitions (dynamic partition pruning on the partition column), merges the new
-rows by key, cuts the lineage with a reliable checkpoint in the shared folder,
-and overwrites just those partitions. Rewriting one day of the fact, not the
+rows by key, writes the merged rows to a fresh folder beside the table (which
+cuts the lineage from the files about to be replaced) and overwrites just
+those partitions from there. Rewriting one day of the fact, not the
 whole table, keeps each upsert proportional to the batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from hirepulse.operators.enrich import bounded_broadcast
-from hirepulse.session import ensure_checkpoint_dir
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -57,8 +58,9 @@ def upsert(
             merged = merge(stored, updates).select(columns)
     else:
         merged = updates
-    ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint(eager=True)
+    stage = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
+    merged.write.parquet(stage)
+    merged = spark.read.parquet(stage).select(columns)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

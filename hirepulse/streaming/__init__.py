@@ -1,0 +1,245 @@
+"""Structured Streaming jobs over the tracking event log.
+
+The source is a folder of Parquet event files (new files are new events).
+Stateful jobs keep their running aggregates in Spark's checkpointed state
+store and emit, per micro-batch, the keys that changed with their current
+totals; ``foreachBatch`` upserts those rows into a keyed table. Replaying a
+micro-batch after a failure writes the same totals again, so the table never
+double counts, and a restart resumes from the checkpoint's source offsets.
+No watermark is used where the result must include arbitrarily late events.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hirepulse.functions.timeuuid import date_of_seconds, floor_div, is_timeuuid, timeuuid_unix_seconds_unchecked
+from hirepulse.operators import metrics
+from hirepulse.operators.enrich import company_key_projection
+from hirepulse.operators.events import counted_events, quarantine_reason
+from hirepulse.schemas import ADDITIVE, EVENT_TYPES, FACT, FACT_COLUMNS, KEY, TRACKING, TRACKING_COLUMNS
+from hirepulse.session import new_folder, use_utc
+from hirepulse.sources.keyed import hash_bucket, table_exists, upsert
+from hirepulse.sources.tables import read_table
+
+# Buckets of keyed tables partitioned by a hash of their key.
+KEY_BUCKETS = 64
+
+
+def event_stream(
+    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream the event files of ``source_dir`` matching ``glob``, with the declared schema."""
+    reader = spark.readStream.schema(TRACKING).option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir).select(TRACKING_COLUMNS)
+
+
+def run_to_end(query_builder, checkpoint_dir: str, sink: Callable[[DataFrame, int], None], mode: str) -> None:
+    """Process everything available now (``availableNow``), then stop."""
+    q = (
+        query_builder.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(sink)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def stage_batch(spark: SparkSession, batch: DataFrame, folder: str, epoch_id: int) -> DataFrame:
+    """Write a micro-batch once to its own epoch folder and read it back as a static table.
+
+    A replayed epoch overwrites its own folder, and later steps read the
+    written rows instead of recomputing the stateful plan.
+    """
+    path = f"{folder}/epoch={epoch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def hourly_fact_upserts(events: DataFrame) -> DataFrame:
+    """Running hourly measures per key over a stream of raw events (update mode)."""
+    return metrics.hourly_measures(counted_events(events))
+
+
+def fact_sink(spark: SparkSession, table_dir: str, company: DataFrame) -> Callable[[DataFrame, int], None]:
+    """Upsert updated keys (current totals) into the Date-partitioned fact table."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        changed = stage_batch(spark, batch, f"{table_dir}__epochs", epoch_id)
+        upsert(spark, table_dir, metrics.finish_fact(changed, company_key_projection(company)), KEY, "Date")
+
+    return write
+
+
+def run_streaming_fact(
+    spark: SparkSession, source_dir: str, company: DataFrame, table_dir: str, checkpoint_dir: str,
+    glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+) -> None:
+    """Fold all newly arrived events into the keyed hourly fact table."""
+    use_utc(spark)
+    stream = hourly_fact_upserts(event_stream(spark, source_dir, glob, max_files_per_trigger))
+    run_to_end(stream, checkpoint_dir, fact_sink(spark, table_dir, company), "update")
+
+
+def read_fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame([], FACT)
+    return spark.read.schema(FACT).parquet(table_dir).select(FACT_COLUMNS)
+
+
+def streaming_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly fact maintained by a stream over the event log, read after it caught up."""
+    root = new_folder(spark, "streams/hourly_fact")
+    run_streaming_fact(
+        spark, data_dir, read_table(spark, data_dir, "company"), f"{root}/fact", f"{root}/checkpoint",
+        glob="tracking.parquet",
+    )
+    return read_fact_table(spark, f"{root}/fact")
+
+
+def streaming_restart_resume(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
+    """Run the streaming fact, stop it, and restart it from the same checkpoint several times.
+
+    Each run reads at most one new file per micro-batch and resumes from the
+    committed offsets; the final table equals the uninterrupted result.
+    """
+    root = new_folder(spark, "streams/restart")
+    company = read_table(spark, data_dir, "company")
+    for _ in range(restarts + 1):
+        run_streaming_fact(
+            spark, data_dir, company, f"{root}/fact", f"{root}/checkpoint",
+            glob="tracking.parquet", max_files_per_trigger=1,
+        )
+    return read_fact_table(spark, f"{root}/fact")
+
+
+def _first_arrival(c: str) -> F.Column:
+    ordered = F.struct(
+        F.col("ts").isNull().alias("a"), F.col("ts").alias("b"), F.col(c).isNull().alias("c"), F.col(c).alias("d")
+    )
+    return F.min(ordered).getField("d").alias(c)
+
+
+def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event's earliest arrival, keyed by ``create_time`` as stored, kept across restarts.
+
+    The state store holds one running minimum per ``create_time`` (the set of
+    events seen so far); each micro-batch upserts the changed keys.
+    """
+    use_utc(spark)
+    root = new_folder(spark, "streams/dedup")
+    table_dir = f"{root}/events"
+    others = [c for c in TRACKING_COLUMNS if c != "create_time"]
+    stream = event_stream(spark, data_dir, "tracking.parquet").groupBy("create_time").agg(
+        *[_first_arrival(c) for c in others]
+    )
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        changed = stage_batch(spark, batch.select(TRACKING_COLUMNS), f"{table_dir}__epochs", epoch_id)
+        rows = changed.withColumn("bucket", hash_bucket(["create_time"], KEY_BUCKETS))
+        upsert(spark, table_dir, rows, ["create_time"], "bucket")
+
+    run_to_end(stream, f"{root}/checkpoint", write, "update")
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame([], TRACKING)
+    return spark.read.parquet(table_dir).select(TRACKING_COLUMNS)
+
+
+def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route bad events to a quarantine sink and clean events to a clean sink as they arrive.
+
+    Each micro-batch is written once, split by route, under its own epoch
+    folder; a replayed epoch overwrites its own folder. Returns the quarantine sink.
+    """
+    root = new_folder(spark, "streams/quarantine")
+    sink_dir = f"{root}/routed"
+    stream = quarantine_reason(event_stream(spark, data_dir, "tracking.parquet")).withColumn(
+        "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    )
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("route").parquet(f"{sink_dir}/epoch={epoch_id}")
+
+    run_to_end(stream, f"{root}/checkpoint", write, "append")
+    if not table_exists(spark, sink_dir):
+        return spark.createDataFrame([], TRACKING).withColumn("reason", F.lit(None).cast("string"))
+    routed = spark.read.parquet(sink_dir)
+    return routed.where(F.col("route") == "quarantine").select(*TRACKING_COLUMNS, "reason")
+
+
+def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+    """Events and spend per publisher, five-minute event-time window and type; nothing dropped as late."""
+    use_utc(spark)
+    root = new_folder(spark, "streams/publisher_windows")
+    table_dir = f"{root}/counts"
+    width = minutes * 60
+    ev = event_stream(spark, data_dir, "tracking.parquet").where(
+        F.col("custom_track").isin(list(EVENT_TYPES)) & is_timeuuid("create_time")
+    )
+    start = floor_div(timeuuid_unix_seconds_unchecked("create_time"), width) * F.lit(width)
+    counts = (
+        ev.select(
+            F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"),
+            start.alias("start"), "custom_track", F.coalesce(F.col("bid"), F.lit(0.0)).alias("bid"),
+        )
+        .groupBy("publisher_id", "start", "custom_track")
+        .agg(F.count(F.lit(1)).alias("events"), F.sum("bid").alias("spend"))
+    )
+    columns = ["publisher_id", "window_start", "custom_track", "events", "spend"]
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        changed = stage_batch(spark, batch, f"{table_dir}__epochs", epoch_id)
+        rows = changed.select(
+            "publisher_id", F.timestamp_seconds("start").alias("window_start"), "custom_track", "events", "spend",
+            date_of_seconds(F.col("start")).alias("Date"),
+        )
+        upsert(spark, table_dir, rows, ["publisher_id", "window_start", "custom_track"], "Date")
+
+    run_to_end(counts, f"{root}/checkpoint", write, "update")
+    return spark.read.parquet(table_dir).select(columns)
+
+
+def streaming_late_watermark(
+    spark: SparkSession, data_dir: str, delay: str = "2 hours"
+) -> DataFrame:
+    """The streaming hourly fact with a watermark: an hour is final once the watermark passes it.
+
+    Events whose hour is already final when they arrive are dropped, and each
+    hour is emitted once (append mode) to a file sink. Hours not yet final
+    when the stream stops stay in state.
+    """
+    use_utc(spark)
+    root = new_folder(spark, "streams/late_watermark")
+    events = counted_events(event_stream(spark, data_dir, "tracking.parquet")).withColumn(
+        "event_time", F.timestamp_seconds("event_secs")
+    )
+    hourly = (
+        events.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "job_id", "publisher_id", "campaign_id", "group_id")
+        .agg(*metrics.measure_aggs())
+    )
+    q = (
+        hourly.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/hours")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    if not table_exists(spark, f"{root}/hours"):
+        return spark.createDataFrame([], FACT)
+    final = spark.read.parquet(f"{root}/hours")
+    secs = F.unix_seconds(F.col("w.start"))
+    measures = final.select(
+        "job_id", "publisher_id", "campaign_id", "group_id",
+        date_of_seconds(secs).alias("Date"), (F.pmod(secs, F.lit(86400)) / 3600).cast("int").alias("Hour"),
+        *ADDITIVE,
+    )
+    return metrics.finish_fact(measures, company_key_projection(read_table(spark, data_dir, "company")))
