@@ -39,6 +39,19 @@ def observe_malformed(tracking: DataFrame, name: str) -> tuple[DataFrame, Observ
     return observed, obs
 
 
+def observed_metrics(obs: Observation) -> dict:
+    """The observation's metrics, or an empty dict when the executed plan dropped them.
+
+    Adaptive execution can replace a plan whose result is empty by an empty
+    relation, and the observed scan then reports nothing.
+    """
+    try:
+        return obs.get
+    except Exception as exc:  # the metrics only feed a log line
+        log.info("observed metrics unavailable: %s", exc)
+        return {}
+
+
 def hourly_performance(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Raw events to the hourly fact, staged as headered CSV and read back.
 
@@ -51,7 +64,7 @@ def hourly_performance(spark: SparkSession, data_dir: str, staging_dir: str | No
     fact = build_hourly_fact(tracking, _company_keys(read_table(spark, data_dir, "company")))
     staging_dir = staging_dir or new_folder(spark, "staging/hourly_performance")
     write_staged_csv(fact, staging_dir, "full")
-    metrics_seen = obs.get
+    metrics_seen = observed_metrics(obs)
     log.warning(
         "hourly_performance: %s rows scanned, %s with a malformed create_time left out",
         metrics_seen.get("rows"), metrics_seen.get("malformed_create_time"),
