@@ -10,19 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_SPACES = re.compile(r"\s+")
 
+def _make_text_key_udf():
+    """Build the UDF inside a function so it is shipped to workers by value.
 
-def _text_key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    folded = unicodedata.normalize("NFKC", s).casefold()
-    return _SPACES.sub(" ", folded.strip())
+    Workers then need nothing but the standard library, whatever the path
+    they import from.
+    """
+    spaces = re.compile(r"\s+")
+
+    def key(s: str) -> str:
+        return spaces.sub(" ", unicodedata.normalize("NFKC", s).casefold().strip())
+
+    @F.pandas_udf(T.StringType())
+    def text_key_udf(values: pd.Series) -> pd.Series:
+        return values.map(key, na_action="ignore")
+
+    return text_key_udf
 
 
-@F.pandas_udf(T.StringType())
-def _text_key_udf(values: pd.Series) -> pd.Series:
-    return values.map(_text_key, na_action="ignore")
+_text_key_udf = _make_text_key_udf()
 
 
 def text_key(c: Column | str) -> Column:

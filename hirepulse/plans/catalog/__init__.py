@@ -22,13 +22,14 @@ EVENT_BUCKETS = 64
 def import_seed_tables(spark: SparkSession, data_dir: str, database: str = "hiring") -> DataFrame:
     """Write each hiring dimension to a typed catalog table of the same name.
 
-    Tables are replaced on a rerun, never appended to. Returns one row per table
+    Tables are replaced on a rerun, never appended to. A database created here
+    lives in a folder named after the application, so a session with a
+    throw-away catalog never meets files left by an earlier one. Returns one row per table
     with the number of rows the written table holds.
     """
     use_utc(spark)
-    spark.sql(
-        f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{shared_dir(spark)}/hirepulse/catalog/{database}'"
-    )
+    location = f"{shared_dir(spark)}/hirepulse/catalog/{spark.sparkContext.applicationId}/{database}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name in SEED_TABLES:
         read_dimension(spark, data_dir, name).write.mode("overwrite").format("parquet").saveAsTable(
             f"{database}.{name}"

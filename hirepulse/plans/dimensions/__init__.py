@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirepulse.functions.text import text_key
+from hirepulse.schemas import DIMENSIONS
 from hirepulse.sources.tables import read_dimension
 
 # Shape of master_publisher.data_sharing: a JSON array of shared companies.
@@ -84,3 +85,22 @@ def company_name_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("id", F.struct("created_date", "id")).alias("keep_id"),
     )
     return groups.where(F.col("companies") >= 2)
+
+
+def scan_company_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension exported as headered CSV and read back typed.
+
+    The CSV is what an object-store hand-off looks like: quoted fields with
+    doubled quotes, empty fields for nulls, microsecond timestamps. Reading it
+    back with the declared schema gives the stored rows.
+    """
+    from hirepulse.session import new_folder, use_utc
+    from hirepulse.sources.tables import read_csv_dimension
+
+    use_utc(spark)
+    folder = new_folder(spark, "exports/company_csv")
+    (
+        read_dimension(spark, data_dir, "company").write.option("header", True).option("escape", '"')
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
+    )
+    return read_csv_dimension(spark, folder, DIMENSIONS["company"])

@@ -141,3 +141,27 @@ def job_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "job").select("id", "campaign_id", "group_id", "company_id")
     )
 
+
+
+def _type_count_job(event_type: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        use_utc(spark)
+        events = counted_events(read_tracking(spark, data_dir), (event_type,))
+        return metrics.hourly_type_count(events, event_type)
+
+    return job
+
+
+def hourly_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly key, the number of ``conversion`` events."""
+    return _type_count_job("conversion")(spark, data_dir)
+
+
+def hourly_qualified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly key, the number of ``qualified`` events."""
+    return _type_count_job("qualified")(spark, data_dir)
+
+
+def hourly_unqualified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hourly key, the number of ``unqualified`` events."""
+    return _type_count_job("unqualified")(spark, data_dir)

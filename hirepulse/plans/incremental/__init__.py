@@ -129,51 +129,76 @@ def _add_measures(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return rolled.select(FACT_COLUMNS)
 
 
-def merge_batch(
-    spark: SparkSession, table_dir: str, ledger_dir: str, batch: DataFrame, batch_key: str
-) -> bool:
-    """Upsert one batch of fact rows into the Date-partitioned keyed table, once.
+def merged_batch_ids(spark: SparkSession, ledger_dir: str) -> set[str]:
+    """Ids of the batches already merged into a keyed fact table."""
+    if not table_exists(spark, ledger_dir):
+        return set()
+    return {r[0] for r in spark.read.parquet(ledger_dir).select("batch_id").distinct().collect()}
+
+
+def merge_batches(
+    spark: SparkSession, table_dir: str, ledger_dir: str, measures: DataFrame, company_lookup: DataFrame | None
+) -> list[str]:
+    """Upsert batches of hourly measures into the Date-partitioned keyed fact, each batch once.
+
+    ``measures`` holds ``batch_id``, the six key columns and the additive
+    measures of one or more batches. Batches recorded in the ledger are
+    skipped, so re-merging changes nothing; the pending ones are summed per key
+    and merged in one upsert that rewrites only the dates they touch (new keys
+    inserted, existing keys summed, ``bid_set`` recomputed). Returns the ids
+    merged.
+    """
+    ids = {r[0] for r in measures.select("batch_id").distinct().collect()}
+    pending = sorted(ids - merged_batch_ids(spark, ledger_dir))
+    if not pending:
+        return []
+    rows = measures.where(F.col("batch_id").isin(pending))
+    updates = metrics.finish_fact(metrics.rollup_fact(rows, KEY), company_lookup)
+    upsert(spark, table_dir, updates, KEY, "Date", merge=_add_measures)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(b, now) for b in pending], "batch_id string, merged_at timestamp").write.mode(
+        "append"
+    ).parquet(ledger_dir)
+    return pending
+
 
-    The ledger records merged batch ids; a batch already in it is skipped, so
-    re-merging changes nothing. Returns whether the batch was merged.
+def daily_batch_key(first_lo: str, first_hi: str, last_hi: str) -> F.Column:
+    """The id of the ``(lo, hi]`` stored-time batch holding each row.
+
+    One opening batch ``(first_lo, first_hi]``, then one batch per UTC day,
+    the last one ending at ``last_hi``; null outside ``(first_lo, last_hi]``.
     """
-    if table_exists(spark, ledger_dir):
-        seen = spark.read.parquet(ledger_dir).where(F.col("batch_id") == batch_key).limit(1).count()
-        if seen:
-            return False
-    upsert(spark, table_dir, batch.select(FACT_COLUMNS), KEY, "Date", merge=_add_measures)
-    spark.createDataFrame(
-        [(batch_key, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "batch_id string, merged_at timestamp",
-    ).write.mode("append").parquet(ledger_dir)
-    return True
-
-
-def daily_batches(first_lo: str, first_hi: str, last_hi: dt.datetime) -> list[tuple[str, str]]:
-    """``(lo, hi]`` ranges: one opening range, then one per UTC day up to ``last_hi``."""
-    ranges = [(first_lo, first_hi)]
-    lo = dt.datetime.fromisoformat(first_hi)
-    while lo < last_hi:
-        hi = min(lo + dt.timedelta(days=1), last_hi)
-        ranges.append((lo.isoformat(sep=" "), hi.isoformat(sep=" ")))
-        lo = hi
-    return ranges
+    day = 86_400_000_000
+    us = F.unix_micros("ts")
+    lo0, hi0, end = (F.unix_micros(F.lit(v).cast("timestamp")) for v in (first_lo, first_hi, last_hi))
+    lo = F.when(us <= hi0, lo0).otherwise(hi0 + floor_div(us - hi0 - F.lit(1), day) * F.lit(day))
+    hi = F.when(us <= hi0, hi0).otherwise(F.least(lo + F.lit(day), end))
+    fmt = "yyyyMMddHHmmssSSSSSS"
+    key = F.concat(F.date_format(F.timestamp_micros(lo), fmt), F.lit("_"), F.date_format(F.timestamp_micros(hi), fmt))
+    return F.when((us > lo0) & (us <= end), key)
 
 
 def merge_fact_upsert(
     spark: SparkSession, data_dir: str, table_dir: str | None = None,
     first_lo: str = DEFAULT_CURSOR, first_hi: str = "2026-03-03 00:00:00",
 ) -> DataFrame:
-    """Merge daily batches of fact rows into a keyed table, adding to existing keys."""
+    """Merge the daily stored-time batches into a keyed fact table, adding to existing keys.
+
+    All pending batches are aggregated in one pass (key plus batch id) and
+    merged in one upsert, as a catch-up run would; a scheduled run merges its
+    single new batch the same way.
+    """
     use_utc(spark)
     root = table_dir or new_folder(spark, "tables/fact_upsert")
     fact_dir, ledger_dir = f"{root}/fact", f"{root}/merged_batches"
     tracking = read_tracking(spark, data_dir)
-    companies = company_key_projection(read_table(spark, data_dir, "company"))
     last = latest_stored_ts(tracking) or first_hi
-    for lo, hi in daily_batches(first_lo, first_hi, dt.datetime.fromisoformat(last)):
-        batch = build_hourly_fact(extract_since(tracking, lo, hi), companies)
-        merge_batch(spark, fact_dir, ledger_dir, batch, batch_id(lo, hi))
+    batched = tracking.withColumn("batch_id", daily_batch_key(first_lo, first_hi, last)).where(
+        F.col("batch_id").isNotNull()
+    )
+    measures = metrics.hourly_measures(counted_events(batched, keep=["batch_id"]), KEY + ["batch_id"])
+    companies = company_key_projection(read_table(spark, data_dir, "company"))
+    merge_batches(spark, fact_dir, ledger_dir, measures, companies)
     if not table_exists(spark, fact_dir):
         return spark.createDataFrame([], FACT)
     return spark.read.schema(FACT).parquet(fact_dir).select(FACT_COLUMNS)

@@ -57,7 +57,10 @@ def read_csv_dimension(spark: SparkSession, path: str, schema: T.StructType | No
     schema, keys written as ``1430.0`` are parsed through double so they still
     become integers.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    df = (
+        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
+    )
     if schema is None:
         return df
     cols = []
