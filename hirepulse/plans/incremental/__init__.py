@@ -162,8 +162,8 @@ def merge_batches(
     return pending
 
 
-def daily_batch_key(first_lo: str, first_hi: str, last_hi: str) -> F.Column:
-    """The id of the ``(lo, hi]`` stored-time batch holding each row.
+def daily_batch_start(first_lo: str, first_hi: str, last_hi: str) -> F.Column:
+    """Start (Unix microseconds) of the ``(lo, hi]`` stored-time batch holding each row.
 
     One opening batch ``(first_lo, first_hi]``, then one batch per UTC day,
     the last one ending at ``last_hi``; null outside ``(first_lo, last_hi]``.
@@ -172,10 +172,16 @@ def daily_batch_key(first_lo: str, first_hi: str, last_hi: str) -> F.Column:
     us = F.unix_micros("ts")
     lo0, hi0, end = (F.unix_micros(F.lit(v).cast("timestamp")) for v in (first_lo, first_hi, last_hi))
     lo = F.when(us <= hi0, lo0).otherwise(hi0 + floor_div(us - hi0 - F.lit(1), day) * F.lit(day))
-    hi = F.when(us <= hi0, hi0).otherwise(F.least(lo + F.lit(day), end))
+    return F.when((us > lo0) & (us <= end), lo)
+
+
+def daily_batch_id(lo: F.Column, first_lo: str, first_hi: str, last_hi: str) -> F.Column:
+    """The batch id ``<lo>_<hi>`` of a batch start produced by ``daily_batch_start``."""
+    day = 86_400_000_000
+    lo0, hi0, end = (F.unix_micros(F.lit(v).cast("timestamp")) for v in (first_lo, first_hi, last_hi))
+    hi = F.when(lo == lo0, hi0).otherwise(F.least(lo + F.lit(day), end))
     fmt = "yyyyMMddHHmmssSSSSSS"
-    key = F.concat(F.date_format(F.timestamp_micros(lo), fmt), F.lit("_"), F.date_format(F.timestamp_micros(hi), fmt))
-    return F.when((us > lo0) & (us <= end), key)
+    return F.concat(F.date_format(F.timestamp_micros(lo), fmt), F.lit("_"), F.date_format(F.timestamp_micros(hi), fmt))
 
 
 def merge_fact_upsert(
@@ -184,21 +190,28 @@ def merge_fact_upsert(
 ) -> DataFrame:
     """Merge the daily stored-time batches into a keyed fact table, adding to existing keys.
 
-    All pending batches are aggregated in one pass (key plus batch id) and
-    merged in one upsert, as a catch-up run would; a scheduled run merges its
-    single new batch the same way.
+    All batches are aggregated in one pass (key plus batch id) and staged,
+    partitioned by batch id; the pending ones are merged in one upsert, as a
+    catch-up run would, and a scheduled run merges its single new batch the
+    same way.
     """
     use_utc(spark)
     root = table_dir or new_folder(spark, "tables/fact_upsert")
     fact_dir, ledger_dir = f"{root}/fact", f"{root}/merged_batches"
     tracking = read_tracking(spark, data_dir)
     last = latest_stored_ts(tracking) or first_hi
-    batched = tracking.withColumn("batch_id", daily_batch_key(first_lo, first_hi, last)).where(
-        F.col("batch_id").isNotNull()
+    batched = tracking.withColumn("batch_lo", daily_batch_start(first_lo, first_hi, last)).where(
+        F.col("batch_lo").isNotNull()
+    )
+    measures = metrics.hourly_measures(counted_events(batched, keep=["batch_lo"]), KEY + ["batch_lo"])
+    measures = measures.withColumn("batch_id", daily_batch_id(F.col("batch_lo"), first_lo, first_hi, last)).drop(
+        "batch_lo"
     )
-    measures = metrics.hourly_measures(counted_events(batched, keep=["batch_id"]), KEY + ["batch_id"])
+    staged_dir = new_folder(spark, "staging/fact_batches")
+    measures.write.partitionBy("batch_id").parquet(staged_dir)
     companies = company_key_projection(read_table(spark, data_dir, "company"))
-    merge_batches(spark, fact_dir, ledger_dir, measures, companies)
+    if table_exists(spark, staged_dir):
+        merge_batches(spark, fact_dir, ledger_dir, spark.read.parquet(staged_dir), companies)
     if not table_exists(spark, fact_dir):
         return spark.createDataFrame([], FACT)
     return spark.read.schema(FACT).parquet(fact_dir).select(FACT_COLUMNS)

@@ -42,9 +42,15 @@ def upsert(
     Without ``merge`` a new row replaces the stored row with the same key.
     ``merge(stored, updates)`` may instead combine them (for example summing
     measures); it receives only the stored rows of the touched partitions.
+    The updates are computed once: they are written to a fresh folder beside
+    the table and every later step reads that copy.
     """
     columns = updates.columns
-    if table_exists(spark, table_dir):
+    run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
+    exists = table_exists(spark, table_dir)
+    updates.write.parquet(f"{run_dir}/updates")
+    updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
+    if exists:
         touched = updates.select(partition_col).distinct()
         stored = (
             spark.read.parquet(table_dir)
@@ -56,13 +62,10 @@ def upsert(
             merged = kept.unionByName(updates)
         else:
             merged = merge(stored, updates).select(columns)
-    else:
-        merged = updates
-    stage = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
-    merged.write.parquet(stage)
-    merged = spark.read.parquet(stage).select(columns)
+        merged.write.parquet(f"{run_dir}/merged")
+        updates = spark.read.parquet(f"{run_dir}/merged").select(columns)
     (
-        merged.write.mode("overwrite")
+        updates.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(table_dir)

@@ -3,7 +3,9 @@
 The source is a folder of Parquet event files (new files are new events).
 Stateful jobs keep their running aggregates in Spark's checkpointed state
 store and emit, per micro-batch, the keys that changed with their current
-totals; ``foreachBatch`` upserts those rows into a keyed table. Replaying a
+totals; ``foreachBatch`` upserts those rows into a keyed table (the upsert
+writes the batch once and works from that copy, so the stateful plan runs
+once per micro-batch). Replaying a
 micro-batch after a failure writes the same totals again, so the table never
 double counts, and a restart resumes from the checkpoint's source offsets.
 No watermark is used where the result must include arbitrarily late events.
@@ -71,8 +73,7 @@ def fact_sink(spark: SparkSession, table_dir: str, company: DataFrame) -> Callab
     """Upsert updated keys (current totals) into the Date-partitioned fact table."""
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        changed = stage_batch(spark, batch, f"{table_dir}__epochs", epoch_id)
-        upsert(spark, table_dir, metrics.finish_fact(changed, company_key_projection(company)), KEY, "Date")
+        upsert(spark, table_dir, metrics.finish_fact(batch, company_key_projection(company)), KEY, "Date")
 
     return write
 
@@ -141,8 +142,7 @@ def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        changed = stage_batch(spark, batch.select(TRACKING_COLUMNS), f"{table_dir}__epochs", epoch_id)
-        rows = changed.withColumn("bucket", hash_bucket(["create_time"], KEY_BUCKETS))
+        rows = batch.select(TRACKING_COLUMNS).withColumn("bucket", hash_bucket(["create_time"], KEY_BUCKETS))
         upsert(spark, table_dir, rows, ["create_time"], "bucket")
 
     run_to_end(stream, f"{root}/checkpoint", write, "update")
@@ -194,8 +194,7 @@ def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minute
     columns = ["publisher_id", "window_start", "custom_track", "events", "spend"]
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        changed = stage_batch(spark, batch, f"{table_dir}__epochs", epoch_id)
-        rows = changed.select(
+        rows = batch.select(
             "publisher_id", F.timestamp_seconds("start").alias("window_start"), "custom_track", "events", "spend",
             date_of_seconds(F.col("start")).alias("Date"),
         )
