@@ -28,8 +28,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 def company_key_projection(company: DataFrame) -> DataFrame:
     """Each company id twice, as ``job_id`` and ``company_id``.
 
-    This is the lookup the original job joins on: it matches company ids to job
-    ids, so a fact row gets ``company_id = job_id`` when such a company exists.
+    Joined on ``job_id`` it matches company ids to job ids, so a fact row gets
+    ``company_id = job_id`` when such a company exists. ``job_lookup`` gives
+    the owning company instead.
     """
     return company.select(F.col("id").alias("job_id"), F.col("id").alias("company_id"))
 

@@ -55,8 +55,9 @@ def observed_metrics(obs: Observation) -> dict:
 def hourly_performance(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
     """Raw events to the hourly fact, staged as headered CSV and read back.
 
-    The company is matched the way the original pipeline matches it: a fact row
-    gets ``company_id = job_id`` when a company with that id exists. The number
+    The company is matched by id: a fact row gets ``company_id = job_id`` when
+    a company with that id exists (``hourly_performance_by_job_company`` uses
+    the job's owning company instead). The number
     of rows skipped for a malformed ``create_time`` is logged after the write.
     """
     use_utc(spark)

@@ -100,10 +100,19 @@ def event_type_daily_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_rollup_publisher_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Click spend per publisher and campaign, publisher subtotals and a grand total."""
-    clicks = decoded(spark, data_dir, ["click"]).select(zero("publisher_id"), zero("campaign_id"), "bid")
-    rolled = clicks.rollup("publisher_id", "campaign_id").agg(
-        F.sum(bid0()).alias("spend"), F.count(F.lit(1)).alias("clicks"), F.grouping_id().alias("gid")
+    """Click spend per publisher and campaign, publisher subtotals and a grand total.
+
+    Clicks are reduced to (publisher, campaign) pairs first, so the rollup
+    expands pair rows rather than raw events.
+    """
+    pairs = (
+        decoded(spark, data_dir, ["click"])
+        .select(zero("publisher_id"), zero("campaign_id"), "bid")
+        .groupBy("publisher_id", "campaign_id")
+        .agg(F.sum(bid0()).alias("spend"), F.count(F.lit(1)).alias("clicks"))
+    )
+    rolled = pairs.rollup("publisher_id", "campaign_id").agg(
+        F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"), F.grouping_id().alias("gid")
     )
     level = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0).cast("int")
     return rolled.select(level.alias("level"), "publisher_id", "campaign_id", "spend", "clicks")

@@ -83,6 +83,22 @@ def job_click_spikes(
     ).select("job_id", _hour_start().alias("hour_start"), "clicks", "baseline")
 
 
+def top_k_per_group(
+    df: DataFrame, group: str, order: list[F.Column], k: int, spread_by: str, buckets: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of each ``group`` by ``order`` (a total order), ranked 1..k.
+
+    Two rounds: the top ``k`` within each (group, hash bucket of ``spread_by``),
+    then the top ``k`` of those per group. Rank windows never hold more than
+    ``buckets * k`` rows of one group, however many rows the group has.
+    """
+    bucket = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    pre = df.withColumn("_bucket", bucket).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    ranked = pre.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)).cast("int"))
+    return ranked.where(F.col("rank") <= k).drop("_bucket", "_r")
+
+
 def top_jobs_daily_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` jobs with the highest click spend on each day."""
     daily = (
@@ -91,9 +107,8 @@ def top_jobs_daily_spend(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
         .groupBy("Date", "job_id")
         .agg(F.sum(bid0()).alias("spend"), F.count(F.lit(1)).alias("clicks"))
     )
-    w = Window.partitionBy("Date").orderBy(F.desc("spend"), F.desc("clicks"), F.asc("job_id"))
-    ranked = daily.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select("Date", "rank", "job_id", "spend", "clicks")
+    order = [F.desc("spend"), F.desc("clicks"), F.asc("job_id")]
+    return top_k_per_group(daily, "Date", order, k, "job_id").select("Date", "rank", "job_id", "spend", "clicks")
 
 
 def company_weekly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:

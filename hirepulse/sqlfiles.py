@@ -1,4 +1,4 @@
-"""Access to the DuckDB reference SQL kept beside each job's code.
+"""Access to the expected-result SQL kept beside each job's code.
 
 Each ``<name>.sql`` file states in plain SQL what the job of the same name
 returns, over views named after the tables. The tests run it with DuckDB and

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark rows against DuckDB rows of the reference SQL."""
+"""Comparison helpers: Spark rows against DuckDB rows of the expected-result SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute-force Python over the same rows."""
+"""Jobs without expected-result SQL, checked against brute-force Python over the same rows."""
 
 import unicodedata
 from collections import defaultdict

@@ -1,4 +1,4 @@
-"""Every job with a reference ``.sql`` beside it returns exactly the SQL's rows.
+"""Every job with a expected-result ``.sql`` beside it returns exactly the SQL's rows.
 
 Checked on the 0.01 scale tables and on the small table copy with nulls,
 repeated rows and repeated keys.
@@ -42,7 +42,7 @@ CASES = list(_cases())
 
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 @pytest.mark.parametrize("pkg,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, request, dataset, pkg, name):
+def test_job_matches_expected_sql(spark, request, dataset, pkg, name):
     data_dir = request.getfixturevalue(dataset)
     job = getattr(importlib.import_module(pkg), name)
     assert_same(job(spark, data_dir), data_dir, load_sql(pkg, name))
