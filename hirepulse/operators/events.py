@@ -11,15 +11,10 @@ from hirepulse.functions.timeuuid import (
     date_of_seconds,
     hour_of_seconds,
     is_timeuuid,
-    timeuuid_unix_seconds,
     timeuuid_unix_seconds_unchecked,
 )
 from hirepulse.schemas import EVENT_TYPES, IDS, TRACKING_COLUMNS
 
-# Defect rules, in the order a row is tagged with the first one it breaks.
-QUARANTINE_RULES = ("bad_create_time", "null_ts", "unrecognised_type", "negative_bid")
-
-
 def _ts(value) -> Column:
     return F.lit(value).cast("timestamp")
 
@@ -45,11 +40,6 @@ def is_recognised_type(c: str = "custom_track") -> Column:
     return F.coalesce(F.col(c).isin(list(EVENT_TYPES)), F.lit(False))
 
 
-def with_event_seconds(df: DataFrame, name: str = "event_secs") -> DataFrame:
-    """Add whole Unix seconds decoded from ``create_time`` (null when malformed)."""
-    return df.withColumn(name, timeuuid_unix_seconds("create_time"))
-
-
 def attach_event_time(df: DataFrame) -> DataFrame:
     """Replace stored ``ts`` by the UUID event time and add ``Date`` and ``Hour``.
 

@@ -20,7 +20,7 @@ from hirepulse.functions.timeuuid import (
 from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.operators.events import is_recognised_type, quarantine_reason
 from hirepulse.schemas import TRACKING_COLUMNS
-from hirepulse.session import new_folder, use_utc
+from hirepulse.session import new_folder
 from hirepulse.sources.staging import write_tagged
 from hirepulse.sources.tables import read_dimension, read_tracking
 

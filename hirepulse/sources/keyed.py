@@ -72,10 +72,6 @@ def upsert(
     )
 
 
-def read_keyed(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table_dir).select(columns)
-
-
 def hash_bucket(cols: list[str], buckets: int) -> F.Column:
     """A stable bucket number for partitioning a keyed table by hashed key."""
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")

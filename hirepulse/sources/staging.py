@@ -12,7 +12,6 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirepulse.schemas import FACT, TRACKING
@@ -56,7 +55,3 @@ def write_tagged(df: DataFrame, folder: str, tag_column: str) -> None:
     instead of one scan per destination.
     """
     df.write.mode("overwrite").partitionBy(tag_column).parquet(folder)
-
-
-def fill_null_tag(c: str, value: str):
-    return F.coalesce(F.col(c), F.lit(value))
