@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 from hirepulse.functions.timeuuid import is_timeuuid
 from hirepulse.schemas import TRACKING_COLUMNS
 from hirepulse.session import new_folder, shared_dir, use_utc
-from hirepulse.sources.keyed import hash_bucket, upsert
+from hirepulse.sources.keyed import event_date_partition, upsert
 from hirepulse.sources.tables import read_dimension, read_tracking
 
 SEED_TABLES = ("job", "company", "master_publisher", "job_group", "application")
 
-# Buckets of the keyed event table; an upsert rewrites only the buckets it touches.
-EVENT_BUCKETS = 64
-
-
 def import_seed_tables(spark: SparkSession, data_dir: str, database: str = "hiring") -> DataFrame:
     """Write each hiring dimension to a typed catalog table of the same name.
 
@@ -64,7 +60,8 @@ def ingest_tracking(spark: SparkSession, data_dir: str, root: str | None = None)
 
     Rows whose ``create_time`` is not a version-1 UUID, or whose ``ts`` is
     null, go to the quarantine table with their reason. Good rows are upserted
-    into a bucketed event table in which a later write replaces an earlier one.
+    into an event table partitioned by event date, in which a later write
+    replaces an earlier one; an upsert rewrites only the dates it touches.
     """
     use_utc(spark)
     root = root or new_folder(spark, "tables/ingest")
@@ -79,11 +76,11 @@ def ingest_tracking(spark: SparkSession, data_dir: str, root: str | None = None)
 
     def replace_by_key(stored: DataFrame, updates: DataFrame) -> DataFrame:
         return latest_write_wins(stored.select(TRACKING_COLUMNS).unionByName(updates.select(TRACKING_COLUMNS))).withColumn(
-            "bucket", hash_bucket(["create_time"], EVENT_BUCKETS)
+            "event_date", event_date_partition()
         )
 
     upsert(
-        spark, events_dir, good.withColumn("bucket", hash_bucket(["create_time"], EVENT_BUCKETS)),
-        ["create_time"], "bucket", merge=replace_by_key,
+        spark, events_dir, good.withColumn("event_date", event_date_partition()),
+        ["create_time"], "event_date", merge=replace_by_key,
     )
     return spark.read.parquet(events_dir).select(TRACKING_COLUMNS)

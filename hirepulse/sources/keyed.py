@@ -75,3 +75,15 @@ def upsert(
 def hash_bucket(cols: list[str], buckets: int) -> F.Column:
     """A stable bucket number for partitioning a keyed table by hashed key."""
     return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+
+
+def event_date_partition(create_time: str = "create_time") -> F.Column:
+    """Partition value of an event keyed by its UUID: the UTC date of the UUID time.
+
+    A key always maps to the same partition, and newly arriving events fall in
+    recent dates, so an upsert of new events rewrites only those dates. Values
+    that are not version-1 UUIDs share the null partition.
+    """
+    from hirepulse.functions.timeuuid import date_of_seconds, timeuuid_unix_seconds
+
+    return date_of_seconds(timeuuid_unix_seconds(F.col(create_time)))

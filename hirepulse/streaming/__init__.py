@@ -24,13 +24,9 @@ from hirepulse.operators.enrich import company_key_projection
 from hirepulse.operators.events import counted_events, quarantine_reason
 from hirepulse.schemas import ADDITIVE, EVENT_TYPES, FACT, FACT_COLUMNS, KEY, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, use_utc
-from hirepulse.sources.keyed import hash_bucket, table_exists, upsert
+from hirepulse.sources.keyed import event_date_partition, table_exists, upsert
 from hirepulse.sources.tables import read_table
 
-# Buckets of keyed tables partitioned by a hash of their key.
-KEY_BUCKETS = 64
-
-
 def event_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -142,8 +138,8 @@ def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(TRACKING_COLUMNS).withColumn("bucket", hash_bucket(["create_time"], KEY_BUCKETS))
-        upsert(spark, table_dir, rows, ["create_time"], "bucket")
+        rows = batch.select(TRACKING_COLUMNS).withColumn("event_date", event_date_partition())
+        upsert(spark, table_dir, rows, ["create_time"], "event_date")
 
     run_to_end(stream, f"{root}/checkpoint", write, "update")
     if not table_exists(spark, table_dir):
