@@ -243,3 +243,29 @@ def event_hour_shift(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("Date", "Hour")
         .agg(F.count(F.lit(1)).alias("events"), F.count_if(shifted).alias("shifted"))
     )
+
+
+def publisher_latency_profile(spark: SparkSession, data_dir: str, late_after_seconds: int = 300) -> DataFrame:
+    """Per publisher: how long its events take to reach the store.
+
+    Over events with a version-1 UUID and a stored ``ts`` (null publisher as
+    0): the count, the median and 95th-percentile lag in whole seconds
+    (approximate, rank error at most 1/10000 of the count), the greatest lag
+    and the share arriving more than ``late_after_seconds`` late. Feeds that
+    deliver late are the ones whose hours keep changing after a batch ran.
+    """
+    ev = _valid_events(spark, data_dir).where(F.col("ts").isNotNull())
+    lag = floor_div(F.unix_micros("ts"), 1_000_000) - F.col("event_secs")
+    per_pub = ev.select(
+        F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"), lag.alias("lag")
+    ).groupBy("publisher_id").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.percentile_approx("lag", [0.5, 0.95], 10_000).alias("q"),
+        F.max("lag").alias("max_lag_seconds"),
+        F.count_if(F.col("lag") > late_after_seconds).alias("late"),
+    )
+    return per_pub.select(
+        "publisher_id", "events",
+        F.col("q")[0].alias("median_lag_seconds"), F.col("q")[1].alias("p95_lag_seconds"),
+        "max_lag_seconds", (F.col("late") / F.col("events")).alias("late_share"),
+    )

@@ -155,3 +155,28 @@ def test_approx_heavy_hitter_jobs(spark, request, dataset):
     for job, r in got.items():
         assert abs(r.clicks_estimate - counts[job]) <= 0.001 * n
         assert abs(r.share_estimate - r.clicks_estimate / n) < 1e-12
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_publisher_latency_profile(spark, request, dataset):
+    from hirepulse.plans import quality
+
+    d = request.getfixturevalue(dataset)
+    tr = _valid_events(d)
+    tr = tr[tr.ts.notna()].copy()
+    h = tr.create_time.str[15:18] + tr.create_time.str[9:13] + tr.create_time.str[0:8]
+    secs = h.map(lambda x: (int(x, 16) - 122192928000000000) // 10_000_000)
+    ts = tr.ts.dt.tz_convert("UTC") if tr.ts.dt.tz is not None else tr.ts.dt.tz_localize("UTC")
+    tr["lag"] = (ts - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(seconds=1) - secs
+    tr["publisher_id"] = tr.publisher_id.fillna(0).astype("int64")
+    got = {r.publisher_id: r for r in quality.publisher_latency_profile(spark, d).collect()}
+    assert set(got) == set(tr.publisher_id.unique())
+    for p, lags in tr.groupby("publisher_id").lag:
+        s = sorted(lags)
+        n = len(s)
+        r = got[p]
+        assert r.events == n and r.max_lag_seconds == s[-1]
+        assert abs(r.late_share - sum(1 for x in s if x > 300) / n) < 1e-12
+        for value, q in ((r.median_lag_seconds, 0.5), (r.p95_lag_seconds, 0.95)):
+            ranks = [i for i, b in enumerate(s) if b == value]
+            assert ranks and min(abs(i - q * n) for i in ranks) <= max(1, 0.01 * n) + 1
