@@ -296,21 +296,33 @@ def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = No
     return spark.table(f"{database}.result")
 
 
+def _shift(ts_text: str, seconds: int, spark: SparkSession) -> str:
+    """UTC text of ``ts_text`` moved by ``seconds`` (computed by Spark, zone-independent)."""
+    return spark.range(1).select(
+        F.date_format(
+            F.timestamp_micros(F.unix_micros(F.lit(ts_text).cast("timestamp")) + F.lit(seconds * 1_000_000)),
+            "yyyy-MM-dd HH:mm:ss",
+        )
+    ).first()[0]
+
+
 def scheduled_run(
     spark: SparkSession,
     data_dir: str,
     state_dir: str,
     n_events: int | None = None,
     seed: int = 42,
-    run_at: str | None = None,
+    window_seconds: int = 300,
 ) -> DataFrame:
     """One scheduled run over a persistent state folder.
 
     Generates events from the dimensions and appends them to the run's event
     table (read together with the source event log), extracts what was stored
     after the saved cursor, aggregates and stages the batch as CSV, loads it
-    into the text warehouse once, and saves the new cursor. Returns the rows
-    of the warehouse table.
+    into the text warehouse once, and saves the new cursor. New events are
+    stamped in the ``window_seconds`` after both the cursor and the latest
+    stored time, so every one of them is extracted by this run. Returns the
+    rows of the warehouse table.
     """
     from functools import reduce
 
@@ -324,29 +336,24 @@ def scheduled_run(
     job = read_dimension(spark, data_dir, "job")
     pubs = read_dimension(spark, data_dir, "master_publisher")
     stores = [base] + ([read_event_table(spark, appended_dir)] if table_exists(spark, appended_dir) else [])
-    store = reduce(DataFrame.unionByName, stores)
-    latest = latest_stored_ts(store) or DEFAULT_CURSOR
-    if run_at is None:
-        run_at = spark.range(1).select(
-            F.date_format(F.lit(latest).cast("timestamp") + F.expr("INTERVAL 5 MINUTES"), "yyyy-MM-dd HH:mm:ss")
-        ).first()[0]
-    n = job.count() if n_events is None else n_events
-    start = spark.range(1).select(
-        F.date_format(F.lit(run_at).cast("timestamp") - F.expr("INTERVAL 5 MINUTES"), "yyyy-MM-dd HH:mm:ss")
-    ).first()[0]
-    node_offset = zlib.crc32(f"{run_at}|{seed}".encode()) << 8
-    append_events(generate_tracking_events(spark, job, pubs, n, seed, start, 300, node_offset), appended_dir)
-    store = base.unionByName(read_event_table(spark, appended_dir))
+    latest = latest_stored_ts(reduce(DataFrame.unionByName, stores)) or DEFAULT_CURSOR
     lo = (
         spark.read.parquet(cursor_dir).agg(F.date_format(F.max("hi"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
         if table_exists(spark, cursor_dir)
         else DEFAULT_CURSOR
     )
+    window_start = _shift(max(latest, lo), 1, spark)
+    hi = _shift(window_start, window_seconds - 1, spark)
+    n = job.count() if n_events is None else n_events
+    node_offset = zlib.crc32(f"{hi}|{seed}".encode()) << 8
+    events = generate_tracking_events(spark, job, pubs, n, seed, window_start, window_seconds, node_offset)
+    append_events(events, appended_dir)
+    store = base.unionByName(read_event_table(spark, appended_dir))
     database = "warehouse_" + re.sub(r"[^0-9a-z]", "", state_dir.lower())[-24:]
     create_warehouse(spark, database, f"{state_dir}/warehouse")
-    run_batch(spark, store, read_table(spark, data_dir, "company"), f"{state_dir}/staging", lo, run_at)
+    run_batch(spark, store, read_table(spark, data_dir, "company"), f"{state_dir}/staging", lo, hi)
     load_staged_batches(spark, f"{state_dir}/staging", database)
-    spark.createDataFrame([(run_at,)], "hi string").select(F.col("hi").cast("timestamp")).write.mode(
+    spark.createDataFrame([(hi,)], "hi string").select(F.col("hi").cast("timestamp")).write.mode(
         "append"
     ).parquet(cursor_dir)
     return spark.table(f"{database}.result")

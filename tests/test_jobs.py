@@ -309,3 +309,17 @@ def test_sample_keys_are_drawn_with_replacement(spark, sf001):
     assert keys.count() == 5000
     assert keys.select("job_id").distinct().count() < 5000
     assert not math.isnan(keys.agg(F.avg("publisher_id")).first()[0])
+
+
+def _events_in(table) -> int:
+    return sum(int(r.clicks) + int(r.conversion) + int(r.qualified) + int(r.unqualified) for r in table.collect())
+
+
+def test_scheduled_runs_advance_the_cursor(spark, odd, scratch):
+    after_first = _events_in(incremental.scheduled_run(spark, odd, scratch, n_events=50, seed=1))
+    after_second = _events_in(incremental.scheduled_run(spark, odd, scratch, n_events=30, seed=2))
+    cursors = sorted(r.hi for r in spark.read.parquet(f"{scratch}/cursor").collect())
+    assert len(cursors) == 2 and cursors[1] > cursors[0]
+    # the second run loads exactly the 30 events stored after the first run's cursor
+    assert after_second - after_first == 30
+    assert spark.read.parquet(f"{scratch}/tracking_appended").count() == 80
