@@ -51,3 +51,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A folder name under the shared folder that no earlier run has used."""
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
     return f"{shared_dir(spark)}/hirepulse/{purpose}/{stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(target_partition_mb: int = 256) -> dict[str, str]:
+    """Spark settings the jobs are designed around for large event volumes.
+
+    Adaptive execution sizes shuffle partitions from runtime statistics and
+    splits skewed partitions (a hot job or all-zero key), so the static
+    partition count only needs to be large enough for the biggest stage.
+    Apply with ``SparkSession.builder.config(map=cluster_settings())``.
+    """
+    size = f"{target_partition_mb}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.shuffle.partitions": "4000",
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    }
