@@ -200,18 +200,18 @@ def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minute
     return spark.read.parquet(table_dir).select(columns)
 
 
-def streaming_late_watermark(
-    spark: SparkSession, data_dir: str, delay: str = "2 hours"
-) -> DataFrame:
-    """The streaming hourly fact with a watermark: an hour is final once the watermark passes it.
+def run_watermarked_fact(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, delay: str = "2 hours",
+    glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+) -> None:
+    """Emit each finished hour of the fact once, to an append-only Parquet sink.
 
-    Events whose hour is already final when they arrive are dropped, and each
-    hour is emitted once (append mode) to a file sink. Hours not yet final
-    when the stream stops stay in state.
+    The watermark trails the greatest event time seen by ``delay``; an hour is
+    final (written, and its state dropped) once the watermark passes its end,
+    and events for a final hour are dropped as late.
     """
     use_utc(spark)
-    root = new_folder(spark, "streams/late_watermark")
-    events = counted_events(event_stream(spark, data_dir, "tracking.parquet")).withColumn(
+    events = counted_events(event_stream(spark, source_dir, glob, max_files_per_trigger)).withColumn(
         "event_time", F.timestamp_seconds("event_secs")
     )
     hourly = (
@@ -222,19 +222,35 @@ def streaming_late_watermark(
     q = (
         hourly.writeStream.outputMode("append")
         .format("parquet")
-        .option("path", f"{root}/hours")
-        .option("checkpointLocation", f"{root}/checkpoint")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
     q.awaitTermination()
-    if not table_exists(spark, f"{root}/hours"):
+
+
+def read_watermarked_fact(spark: SparkSession, out_dir: str, company: DataFrame) -> DataFrame:
+    """The finished hours written by ``run_watermarked_fact`` as fact rows."""
+    if not table_exists(spark, out_dir):
         return spark.createDataFrame([], FACT)
-    final = spark.read.parquet(f"{root}/hours")
+    final = spark.read.parquet(out_dir)
     secs = F.unix_seconds(F.col("w.start"))
     measures = final.select(
         "job_id", "publisher_id", "campaign_id", "group_id",
         date_of_seconds(secs).alias("Date"), (F.pmod(secs, F.lit(86400)) / 3600).cast("int").alias("Hour"),
         *ADDITIVE,
     )
-    return metrics.finish_fact(measures, company_key_projection(read_table(spark, data_dir, "company")))
+    return metrics.finish_fact(measures, company_key_projection(company))
+
+
+def streaming_late_watermark(spark: SparkSession, data_dir: str, delay: str = "2 hours") -> DataFrame:
+    """The streaming hourly fact with a watermark: an hour is final once the watermark passes it.
+
+    Events whose hour is already final when they arrive are dropped, and each
+    hour is emitted once (append mode) to a file sink. Hours not yet final
+    when the stream stops stay in state.
+    """
+    root = new_folder(spark, "streams/late_watermark")
+    run_watermarked_fact(spark, data_dir, f"{root}/hours", f"{root}/checkpoint", delay, glob="tracking.parquet")
+    return read_watermarked_fact(spark, f"{root}/hours", read_table(spark, data_dir, "company"))

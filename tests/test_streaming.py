@@ -87,3 +87,26 @@ def test_streaming_dedup_keeps_first_arrival_across_restarts(spark, odd, scratch
         streaming.run_to_end(stream, ck, write, "update")
     got = {r.create_time: r.ts for r in spark.read.parquet(table).collect()}
     assert got == first_ts
+
+
+def test_watermark_finalises_hours_and_drops_late_events(spark, scratch):
+    import datetime as dt
+
+    from test_jobs import ev, v1
+
+    landing, out, ck = f"{scratch}/landing", f"{scratch}/hours", f"{scratch}/ck"
+    h10 = dt.datetime(2026, 3, 5, 10, 15)
+    h16 = dt.datetime(2026, 3, 5, 16, 15)
+
+    def land(rows):
+        spark.createDataFrame(rows, TRACKING).coalesce(1).write.mode("append").parquet(landing)
+
+    # first file: two clicks at 10:15 and one at 16:15, which moves the watermark past 11:00
+    land([ev(v1(h10, 1), ts=h10), ev(v1(h10, 2), ts=h10), ev(v1(h16, 3), ts=h16)])
+    streaming.run_watermarked_fact(spark, landing, out, ck, "2 hours", max_files_per_trigger=1)
+    # second file: a click for the already final 10:00 hour arrives six hours late
+    land([ev(v1(h10, 4), ts=h16)])
+    streaming.run_watermarked_fact(spark, landing, out, ck, "2 hours", max_files_per_trigger=1)
+    company = spark.createDataFrame([], "id long")
+    rows = streaming.read_watermarked_fact(spark, out, company).collect()
+    assert [(r.Hour, r.clicks) for r in rows] == [(10, 2)]
