@@ -323,3 +323,33 @@ def test_scheduled_runs_advance_the_cursor(spark, odd, scratch):
     # the second run loads exactly the 30 events stored after the first run's cursor
     assert after_second - after_first == 30
     assert spark.read.parquet(f"{scratch}/tracking_appended").count() == 80
+
+
+def test_fused_fact_equals_merged_per_type_aggregates(spark, odd):
+    merged = fact.merge_metrics_full_outer(spark, odd).fillna(0)
+    fused = fact.hourly_performance_by_job_company(spark, odd)
+    cols = ["job_id", "publisher_id", "campaign_id", "group_id", "Date", "Hour"]
+    want = {tuple(r[c] for c in cols): (round(r.spend_hour, 9), r.clicks, r.conversion, r.qualified, r.unqualified)
+            for r in fused.collect()}
+    got = {tuple(r[c] for c in cols): (round(r.spend_hour, 9), r.clicks, r.conversion, r.qualified, r.unqualified)
+           for r in merged.collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_fact_invariants(spark, request, dataset):
+    d = request.getfixturevalue(dataset)
+    rows = fact.hourly_performance_by_job_company(spark, d).collect()
+    keys = [(r.job_id, r.publisher_id, r.campaign_id, r.group_id, r.Date, r.Hour) for r in rows]
+    assert len(keys) == len(set(keys))
+    for r in rows:
+        assert None not in (r.spend_hour, r.clicks, r.bid_set, r.conversion, r.qualified, r.unqualified)
+        assert r.spend_hour == pytest.approx(r.clicks * r.bid_set, abs=1e-9)
+        assert r.clicks + r.conversion + r.qualified + r.unqualified > 0
+    counted = (
+        spark.read.parquet(f"{d}/tracking.parquet")
+        .where(F.col("custom_track").isin("click", "conversion", "qualified", "unqualified"))
+        .where(timeuuid_to_timestamp("create_time").isNotNull())
+        .count()
+    )
+    assert sum(r.clicks + r.conversion + r.qualified + r.unqualified for r in rows) == counted
