@@ -58,21 +58,27 @@ def hourly_performance(spark: SparkSession, data_dir: str, staging_dir: str | No
     The company is matched by id: a fact row gets ``company_id = job_id`` when
     a company with that id exists (``hourly_performance_by_job_company`` uses
     the job's owning company instead). The number
-    of rows skipped for a malformed ``create_time`` is logged after the write.
+    of rows skipped for a malformed ``create_time`` is counted during the same
+    scan, logged, and kept as a one-row table beside the staging folder.
     """
     use_utc(spark)
     tracking, obs = observe_malformed(read_tracking(spark, data_dir), "hourly_performance")
     fact = build_hourly_fact(tracking, _company_keys(read_table(spark, data_dir, "company")))
     staging_dir = staging_dir or new_folder(spark, "staging/hourly_performance")
     write_staged_csv(fact, staging_dir, "full")
-    metrics_seen = observed_metrics(obs)
-    log.warning(
-        "hourly_performance: %s rows scanned, %s with a malformed create_time left out",
-        metrics_seen.get("rows"), metrics_seen.get("malformed_create_time"),
-    )
+    report_scan(spark, observed_metrics(obs), f"{staging_dir.rstrip('/')}__report")
     return read_staged_csv(spark, staging_dir, batch_id="full")
 
 
+def report_scan(spark: SparkSession, seen: dict, report_dir: str) -> None:
+    """Log the scan's row and malformed-UUID counts and keep them as a one-row table."""
+    rows, malformed = seen.get("rows"), seen.get("malformed_create_time")
+    log.warning("hourly fact: %s rows scanned, %s with a malformed create_time left out", rows, malformed)
+    spark.createDataFrame(
+        [(rows, malformed)], "rows_scanned long, malformed_create_time long"
+    ).write.mode("overwrite").parquet(report_dir)
+
+
 def staged_fact_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the fact to an empty staging folder under one batch id and read it back."""
     use_utc(spark)

@@ -353,3 +353,10 @@ def test_fact_invariants(spark, request, dataset):
         .count()
     )
     assert sum(r.clicks + r.conversion + r.qualified + r.unqualified for r in rows) == counted
+
+
+def test_hourly_performance_reports_malformed_rows(spark, scratch):
+    d = write_tables(spark, f"{scratch}/in", [ev(v1(T0)), ev("{" + v1(T0, 2) + "}"), ev(" " + v1(T0, 3))])
+    fact.hourly_performance(spark, d, staging_dir=f"{scratch}/staging").collect()
+    report = spark.read.parquet(f"{scratch}/staging__report").first()
+    assert (report.rows_scanned, report.malformed_create_time) == (3, 2)
