@@ -345,3 +345,23 @@ __all__ = [
     "company_daily_spend", "publisher_share_of_job_clicks", "applications_vs_tracked_funnel",
     "company_application_status", "company_job_inventory", "title_demand_by_country",
 ]
+
+
+def job_group_click_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per job group and UTC day, each job's clicks, spend and share of the group's clicks.
+
+    Over click events with a version-1 UUID and a non-null group and job;
+    repeats count and null bids count 0. A job taking most of a shared
+    group's clicks is the one draining the group's budget. The share window
+    runs over (group, day, job) rows, bounded by the jobs of one group.
+    """
+    per_job = (
+        with_date(decoded(spark, data_dir, ["click"]))
+        .where(F.col("group_id").isNotNull() & F.col("job_id").isNotNull())
+        .groupBy("group_id", "Date", "job_id")
+        .agg(F.count(F.lit(1)).alias("clicks"), F.sum(bid0()).alias("spend"))
+    )
+    group_clicks = F.sum("clicks").over(Window.partitionBy("group_id", "Date"))
+    return per_job.withColumn("group_clicks", group_clicks).withColumn(
+        "share", F.col("clicks") / F.col("group_clicks")
+    )
