@@ -8,17 +8,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirepulse.functions.timeuuid import is_timeuuid
-from hirepulse.schemas import TRACKING_COLUMNS
+from hirepulse.schemas import DIMENSIONS, TRACKING_COLUMNS
 from hirepulse.session import new_folder, shared_dir, use_utc
 from hirepulse.sources.keyed import event_date_partition, upsert
-from hirepulse.sources.tables import read_dimension, read_tracking
+from hirepulse.sources.tables import read_csv_dimension, read_dimension, read_tracking
 
 SEED_TABLES = ("job", "company", "master_publisher", "job_group", "application")
 
-def import_seed_tables(spark: SparkSession, data_dir: str, database: str = "hiring") -> DataFrame:
+def read_seed(spark: SparkSession, data_dir: str, name: str, source_format: str) -> DataFrame:
+    """One seed table: ``<name>.parquet``, or a headered ``<name>.csv`` parsed with the declared schema."""
+    if source_format == "csv":
+        return read_csv_dimension(spark, f"{data_dir.rstrip('/')}/{name}.csv", DIMENSIONS[name])
+    return read_dimension(spark, data_dir, name)
+
+
+def import_seed_tables(
+    spark: SparkSession, data_dir: str, database: str = "hiring", source_format: str = "parquet"
+) -> DataFrame:
     """Write each hiring dimension to a typed catalog table of the same name.
 
-    Tables are replaced on a rerun, never appended to. A database created here
+    Sources are the Parquet tables in ``data_dir`` or, with
+    ``source_format="csv"``, headered CSV exports (keys such as ``1430.0``
+    parse to integers). Tables are replaced on a rerun, never appended to. A database created here
     lives in a folder named after the application, so a session with a
     throw-away catalog never meets files left by an earlier one. Returns one row per table
     with the number of rows the written table holds.
@@ -27,7 +38,7 @@ def import_seed_tables(spark: SparkSession, data_dir: str, database: str = "hiri
     location = f"{shared_dir(spark)}/hirepulse/catalog/{spark.sparkContext.applicationId}/{database}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     for name in SEED_TABLES:
-        read_dimension(spark, data_dir, name).write.mode("overwrite").format("parquet").saveAsTable(
+        read_seed(spark, data_dir, name, source_format).write.mode("overwrite").format("parquet").saveAsTable(
             f"{database}.{name}"
         )
     counts = [

@@ -91,16 +91,14 @@ def scan_company_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The company dimension exported as headered CSV and read back typed.
 
     The CSV is what an object-store hand-off looks like: quoted fields with
-    doubled quotes, empty fields for nulls, microsecond timestamps. Reading it
-    back with the declared schema gives the stored rows.
+    doubled quotes, empty fields for nulls, microsecond timestamps, edge
+    spaces kept. Reading it back with the declared schema gives the stored rows.
     """
     from hirepulse.session import new_folder, use_utc
+    from hirepulse.sources.staging import csv_writer
     from hirepulse.sources.tables import read_csv_dimension
 
     use_utc(spark)
     folder = new_folder(spark, "exports/company_csv")
-    (
-        read_dimension(spark, data_dir, "company").write.option("header", True).option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(folder)
-    )
+    csv_writer(read_dimension(spark, data_dir, "company").write).csv(folder)
     return read_csv_dimension(spark, folder, DIMENSIONS["company"])

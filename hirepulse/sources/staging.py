@@ -11,13 +11,28 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from hirepulse.schemas import FACT, TRACKING
 from hirepulse.sources.tables import conform
 
 
+def csv_writer(writer: DataFrameWriter) -> DataFrameWriter:
+    """Headered CSV that keeps text exactly: quotes doubled, edge spaces kept.
+
+    Spark's CSV writer trims leading and trailing white space unless told
+    otherwise; a name stored as ``" Acme"`` must read back as written.
+    """
+    return (
+        writer.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    )
+
+
 def batch_folder(staging_dir: str, batch_id: str) -> str:
     safe = re.sub(r"[^0-9A-Za-z_.-]", "_", batch_id)
     return f"{staging_dir.rstrip('/')}/batch_id={safe}"
@@ -26,7 +41,7 @@ def batch_folder(staging_dir: str, batch_id: str) -> str:
 def write_staged_csv(df: DataFrame, staging_dir: str, batch_id: str) -> str:
     """Write one batch as headered CSV under its own id; a rerun replaces it."""
     folder = batch_folder(staging_dir, batch_id)
-    df.write.mode("overwrite").option("header", True).csv(folder)
+    csv_writer(df.write.mode("overwrite")).csv(folder)
     return folder
 
 

@@ -15,6 +15,7 @@ from hirepulse.functions.timeuuid import GREGORIAN_OFFSET_TICKS, timestamp_to_ti
 from hirepulse.operators.synth import generate_tracking_events
 from hirepulse.plans import catalog, events, fact, incremental, synth
 from hirepulse.schemas import DIMENSIONS, FACT_COLUMNS, TRACKING
+from hirepulse.sources.staging import csv_writer
 from hirepulse.sources.tables import read_csv_dimension
 
 
@@ -360,3 +361,15 @@ def test_hourly_performance_reports_malformed_rows(spark, scratch):
     fact.hourly_performance(spark, d, staging_dir=f"{scratch}/staging").collect()
     report = spark.read.parquet(f"{scratch}/staging__report").first()
     assert (report.rows_scanned, report.malformed_create_time) == (3, 2)
+
+
+def test_import_seed_tables_from_csv_exports(spark, odd, scratch):
+    from hirepulse.schemas import DIMENSIONS
+
+    for name in catalog.SEED_TABLES:
+        csv_writer(spark.read.parquet(f"{odd}/{name}.parquet").write).csv(f"{scratch}/{name}.csv")
+    counts = {r.table_name: r.row_count for r in catalog.import_seed_tables(spark, scratch, "seed_csv", "csv").collect()}
+    for name in catalog.SEED_TABLES:
+        source = spark.read.parquet(f"{odd}/{name}.parquet").select(DIMENSIONS[name].fieldNames())
+        assert counts[name] == source.count()
+        assert spark.table(f"seed_csv.{name}").exceptAll(source).count() == 0
