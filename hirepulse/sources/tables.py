@@ -91,3 +91,44 @@ def read_jdbc_table(
             upperBound=upper_bound, numPartitions=num_partitions, properties=properties,
         )
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def read_job_lookup_jdbc(
+    spark: SparkSession, url: str, properties: dict[str, str], lower_bound: int, upper_bound: int,
+    num_partitions: int,
+) -> DataFrame:
+    """The job lookup (job_id, campaign_id, group_id, company_id) from a database's ``job`` table.
+
+    The read is split into ``num_partitions`` ranges of ``id`` between the
+    bounds, so executors fetch in parallel; only the four columns are selected.
+    """
+    job = read_jdbc_table(spark, url, "job", properties, "id", lower_bound, upper_bound, num_partitions)
+    return job.select(
+        F.col("id").cast("long").alias("job_id"),
+        F.col("campaign_id").cast("long").alias("campaign_id"),
+        F.col("group_id").cast("long").alias("group_id"),
+        F.col("company_id").cast("long").alias("company_id"),
+    )
+
+
+def read_distinct_publishers_jdbc(spark: SparkSession, url: str, properties: dict[str, str]) -> DataFrame:
+    """Distinct publisher ids, with the DISTINCT evaluated by the database."""
+    query = "(SELECT DISTINCT id AS publisher_id FROM master_publisher) publishers"
+    return spark.read.jdbc(url, query, properties=properties).select(
+        F.col("publisher_id").cast("long").alias("publisher_id")
+    )
+
+
+def write_jdbc_text_table(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append rows to a database table whose columns are all ``VARCHAR(255)``.
+
+    When the table does not exist it is created with those column types.
+    Spark commits JDBC writes per partition, so a failed load may leave part
+    of a batch; file and catalog sinks are the ones that replace atomically.
+    """
+    types = ", ".join(f"{c} VARCHAR(255)" for c in df.columns)
+    (
+        df.write.mode("append")
+        .option("createTableColumnTypes", types)
+        .jdbc(url, table, properties=properties)
+    )
