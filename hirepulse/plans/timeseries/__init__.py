@@ -17,7 +17,7 @@ from hirepulse.functions.timeuuid import (
 )
 from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.plans.reports import bid0, decoded, zero
-from hirepulse.session import use_utc
+from hirepulse.session import new_folder, use_utc
 from hirepulse.sources.tables import read_dimension
 
 _UNBOUNDED = Window.unboundedPreceding
@@ -191,6 +191,10 @@ def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     clicks = clicks.withColumn("run_sec", F.sum("bid").over(in_sec)).withColumn(
         "n_sec", F.count(F.lit(1)).over(in_sec)
     )
+    # Both later levels read these rows: write them once to the shared folder.
+    staged = new_folder(spark, "staging/budget_clicks")
+    clicks.write.parquet(staged)
+    clicks = spark.read.parquet(staged)
     secs = clicks.groupBy("group_id", "budget_group", "hour", "sec").agg(
         F.sum("bid").alias("sec_total"), F.max("run_sec").alias("sec_peak"), F.count(F.lit(1)).alias("sec_n")
     )
