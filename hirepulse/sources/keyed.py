@@ -42,15 +42,15 @@ def upsert(
     Without ``merge`` a new row replaces the stored row with the same key.
     ``merge(stored, updates)`` may instead combine them (for example summing
     measures); it receives only the stored rows of the touched partitions.
-    The updates are computed once: they are written to a fresh folder beside
-    the table and every later step reads that copy.
+    The updates are computed once: a first write goes straight into the
+    table; a merge writes them to a fresh folder beside the table and every
+    later step reads that copy.
     """
     columns = updates.columns
-    run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
-    exists = table_exists(spark, table_dir)
-    updates.write.parquet(f"{run_dir}/updates")
-    updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
-    if exists:
+    if table_exists(spark, table_dir):
+        run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
+        updates.write.parquet(f"{run_dir}/updates")
+        updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
         touched = updates.select(partition_col).distinct()
         stored = (
             spark.read.parquet(table_dir)
