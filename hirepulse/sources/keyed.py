@@ -1,7 +1,7 @@
 """Keyed tables with upserts, stored as partitioned Parquet.
 
 An upsert touches only the partitions its rows fall in: it reads those
-partitions (dynamic partition pruning on the partition column), merges the new
+partitions (a static filter on the touched partition values), merges the new
 rows by key, writes the merged rows to a fresh folder beside the table (which
 cuts the lineage from the files about to be replaced) and overwrites just
 those partitions from there. Rewriting one day of the fact, not the
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from hirepulse.operators.enrich import bounded_broadcast
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -29,6 +28,22 @@ def table_exists(spark: SparkSession, table_dir: str) -> bool:
     return True
 
 
+def in_partitions(updates: DataFrame, partition_col: str) -> F.Column:
+    """A static filter on the partition values present in ``updates``.
+
+    The values (one per touched day or bucket, a short list) are brought to
+    the driver so the filter prunes partitions at planning time; a join
+    against the updates would leave runtime pruning to chance and could read
+    the whole table.
+    """
+    values = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    present = [v for v in values if v is not None]
+    cond = F.col(partition_col).isin(present) if present else F.lit(False)
+    if len(present) < len(values):
+        cond = cond | F.col(partition_col).isNull()
+    return cond
+
+
 def upsert(
     spark: SparkSession,
     table_dir: str,
@@ -51,12 +66,7 @@ def upsert(
         run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
         updates.write.parquet(f"{run_dir}/updates")
         updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
-        touched = updates.select(partition_col).distinct()
-        stored = (
-            spark.read.parquet(table_dir)
-            .join(bounded_broadcast(touched), partition_col, "left_semi")
-            .select(columns)
-        )
+        stored = spark.read.parquet(table_dir).where(in_partitions(updates, partition_col)).select(columns)
         if merge is None:
             kept = stored.join(updates.select(key).distinct(), key, "left_anti")
             merged = kept.unionByName(updates)
