@@ -245,3 +245,46 @@ __all__ = [
     "campaign_cumulative_spend", "rolling_24h_job_spend", "job_click_spikes", "top_jobs_daily_spend",
     "company_weekly_spend_change", "group_budget_utilization", "group_budget_exhaustion",
 ]
+
+
+def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int = 7) -> DataFrame:
+    """Each job group's spend so far, recent daily run rate and projected budget exhaustion.
+
+    Clicks are version-1 UUID events of type ``click`` (null bids as 0),
+    attributed by tracked ``group_id``. ``as_of`` is the latest click date in
+    the data. ``run_rate`` is the group's click spend over the ``trailing_days``
+    days ending at ``as_of``, per day. ``days_left`` is the remaining budget
+    over the run rate (0 once the budget is spent; null without a budget or
+    without recent spend), and ``projected_exhaustion`` is ``as_of`` plus
+    ``days_left`` rounded up. One row per job group.
+    """
+    daily = (
+        decoded(spark, data_dir, ["click"])
+        .where(F.col("group_id").isNotNull())
+        .select("group_id", date_of_seconds(F.col("event_secs")).alias("Date"), bid0().alias("bid"))
+        .groupBy("group_id", "Date")
+        .agg(F.sum("bid").alias("spend"))
+    )
+    as_of = daily.agg(F.max("Date")).first()[0]
+    recent = F.col("Date") > F.date_sub(F.lit(as_of), trailing_days) if as_of else F.lit(False)
+    per_group = daily.groupBy("group_id").agg(
+        F.sum("spend").alias("spend_to_date"),
+        F.sum(F.when(recent, F.col("spend")).otherwise(F.lit(0.0))).alias("recent_spend"),
+    )
+    groups = read_dimension(spark, data_dir, "job_group").select(F.col("id").alias("group_id"), "budget_group")
+    out = groups.join(per_group, "group_id", "left").fillna({"spend_to_date": 0.0, "recent_spend": 0.0})
+    run_rate = F.col("recent_spend") / F.lit(float(trailing_days))
+    remaining = F.col("budget_group") - F.col("spend_to_date")
+    days_left = (
+        F.when(F.col("budget_group").isNull(), F.lit(None))
+        .when(remaining <= 0, F.lit(0.0))
+        .when(run_rate > 0, remaining / run_rate)
+    )
+    out = out.select(
+        "group_id", "budget_group", "spend_to_date", run_rate.alias("run_rate"),
+        remaining.alias("remaining"), days_left.cast("double").alias("days_left"),
+    )
+    exhaustion = F.date_add(F.lit(as_of).cast("date"), F.ceil("days_left").cast("int")) if as_of else F.lit(None)
+    return out.withColumn("as_of", F.lit(as_of).cast("date")).withColumn(
+        "projected_exhaustion", F.when(F.col("days_left").isNotNull(), exhaustion).cast("date")
+    )
