@@ -136,52 +136,48 @@ def merged_batch_ids(spark: SparkSession, ledger_dir: str) -> set[str]:
     return {r[0] for r in spark.read.parquet(ledger_dir).select("batch_id").distinct().collect()}
 
 
+def daily_batches(first_lo: str, first_hi: str, last_hi: dt.datetime) -> list[tuple[str, str]]:
+    """``(lo, hi]`` ranges: one opening range, then one per UTC day up to ``last_hi``."""
+    ranges = [(first_lo, first_hi)]
+    lo = dt.datetime.fromisoformat(first_hi)
+    while lo < last_hi:
+        hi = min(lo + dt.timedelta(days=1), last_hi)
+        ranges.append((lo.isoformat(sep=" "), hi.isoformat(sep=" ")))
+        lo = hi
+    return ranges
+
+
 def merge_batches(
-    spark: SparkSession, table_dir: str, ledger_dir: str, measures: DataFrame, company_lookup: DataFrame | None
+    spark: SparkSession, tracking: DataFrame, company: DataFrame, table_dir: str, ledger_dir: str,
+    batches: list[tuple[str, str]],
 ) -> list[str]:
-    """Upsert batches of hourly measures into the Date-partitioned keyed fact, each batch once.
-
-    ``measures`` holds ``batch_id``, the six key columns and the additive
-    measures of one or more batches. Batches recorded in the ledger are
-    skipped, so re-merging changes nothing; the pending ones are summed per key
-    and merged in one upsert that rewrites only the dates they touch (new keys
-    inserted, existing keys summed, ``bid_set`` recomputed). Returns the ids
-    merged.
+    """Merge the stored-time batches ``(lo, hi]`` not merged before into the keyed fact.
+
+    The pending batches are read in one scan (an OR of their ``ts`` ranges,
+    pushed to the source), aggregated as the hourly fact and upserted by key:
+    new keys are inserted, existing keys get their additive measures summed and
+    ``bid_set`` recomputed; only the Date partitions touched are rewritten.
+    Summing per-batch facts equals the fact of their union, so merging several
+    pending batches at once is the same as merging them one by one. Each batch
+    id is then recorded in the ledger, and a recorded batch is never merged
+    again. Returns the ids merged.
     """
-    ids = {r[0] for r in measures.select("batch_id").distinct().collect()}
-    pending = sorted(ids - merged_batch_ids(spark, ledger_dir))
+    done = merged_batch_ids(spark, ledger_dir)
+    pending = [(lo, hi) for lo, hi in batches if batch_id(lo, hi) not in done]
     if not pending:
         return []
-    rows = measures.where(F.col("batch_id").isin(pending))
-    updates = metrics.finish_fact(metrics.rollup_fact(rows, KEY), company_lookup)
-    upsert(spark, table_dir, updates, KEY, "Date", merge=_add_measures)
+    in_pending = None
+    for lo, hi in pending:
+        cond = (F.col("ts") > F.lit(lo).cast("timestamp")) & (F.col("ts") <= F.lit(hi).cast("timestamp"))
+        in_pending = cond if in_pending is None else in_pending | cond
+    fact = build_hourly_fact(tracking.where(in_pending), company_key_projection(company))
+    upsert(spark, table_dir, fact, KEY, "Date", merge=_add_measures)
+    ids = [batch_id(lo, hi) for lo, hi in pending]
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(b, now) for b in pending], "batch_id string, merged_at timestamp").write.mode(
+    spark.createDataFrame([(b, now) for b in ids], "batch_id string, merged_at timestamp").write.mode(
         "append"
     ).parquet(ledger_dir)
-    return pending
-
-
-def daily_batch_start(first_lo: str, first_hi: str, last_hi: str) -> F.Column:
-    """Start (Unix microseconds) of the ``(lo, hi]`` stored-time batch holding each row.
-
-    One opening batch ``(first_lo, first_hi]``, then one batch per UTC day,
-    the last one ending at ``last_hi``; null outside ``(first_lo, last_hi]``.
-    """
-    day = 86_400_000_000
-    us = F.unix_micros("ts")
-    lo0, hi0, end = (F.unix_micros(F.lit(v).cast("timestamp")) for v in (first_lo, first_hi, last_hi))
-    lo = F.when(us <= hi0, lo0).otherwise(hi0 + floor_div(us - hi0 - F.lit(1), day) * F.lit(day))
-    return F.when((us > lo0) & (us <= end), lo)
-
-
-def daily_batch_id(lo: F.Column, first_lo: str, first_hi: str, last_hi: str) -> F.Column:
-    """The batch id ``<lo>_<hi>`` of a batch start produced by ``daily_batch_start``."""
-    day = 86_400_000_000
-    lo0, hi0, end = (F.unix_micros(F.lit(v).cast("timestamp")) for v in (first_lo, first_hi, last_hi))
-    hi = F.when(lo == lo0, hi0).otherwise(F.least(lo + F.lit(day), end))
-    fmt = "yyyyMMddHHmmssSSSSSS"
-    return F.concat(F.date_format(F.timestamp_micros(lo), fmt), F.lit("_"), F.date_format(F.timestamp_micros(hi), fmt))
+    return ids
 
 
 def merge_fact_upsert(
@@ -190,28 +186,16 @@ def merge_fact_upsert(
 ) -> DataFrame:
     """Merge the daily stored-time batches into a keyed fact table, adding to existing keys.
 
-    All batches are aggregated in one pass (key plus batch id) and staged,
-    partitioned by batch id; the pending ones are merged in one upsert, as a
-    catch-up run would, and a scheduled run merges its single new batch the
-    same way.
+    Batches are an opening range ``(first_lo, first_hi]`` and then one per UTC
+    day up to the latest stored ``ts``; rows with a null ``ts`` belong to none.
     """
     use_utc(spark)
     root = table_dir or new_folder(spark, "tables/fact_upsert")
     fact_dir, ledger_dir = f"{root}/fact", f"{root}/merged_batches"
     tracking = read_tracking(spark, data_dir)
     last = latest_stored_ts(tracking) or first_hi
-    batched = tracking.withColumn("batch_lo", daily_batch_start(first_lo, first_hi, last)).where(
-        F.col("batch_lo").isNotNull()
-    )
-    measures = metrics.hourly_measures(counted_events(batched, keep=["batch_lo"]), KEY + ["batch_lo"])
-    measures = measures.withColumn("batch_id", daily_batch_id(F.col("batch_lo"), first_lo, first_hi, last)).drop(
-        "batch_lo"
-    )
-    staged_dir = new_folder(spark, "staging/fact_batches")
-    measures.write.partitionBy("batch_id").parquet(staged_dir)
-    companies = company_key_projection(read_table(spark, data_dir, "company"))
-    if table_exists(spark, staged_dir):
-        merge_batches(spark, fact_dir, ledger_dir, spark.read.parquet(staged_dir), companies)
+    batches = daily_batches(first_lo, first_hi, dt.datetime.fromisoformat(last))
+    merge_batches(spark, tracking, read_table(spark, data_dir, "company"), fact_dir, ledger_dir, batches)
     if not table_exists(spark, fact_dir):
         return spark.createDataFrame([], FACT)
     return spark.read.schema(FACT).parquet(fact_dir).select(FACT_COLUMNS)
