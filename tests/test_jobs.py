@@ -373,3 +373,19 @@ def test_import_seed_tables_from_csv_exports(spark, odd, scratch):
         source = spark.read.parquet(f"{odd}/{name}.parquet").select(DIMENSIONS[name].fieldNames())
         assert counts[name] == source.count()
         assert spark.table(f"seed_csv.{name}").exceptAll(source).count() == 0
+
+
+def test_merging_batches_in_two_runs_equals_one_run(spark, odd, scratch):
+    tracking = spark.read.schema(TRACKING).parquet(f"{odd}/tracking.parquet")
+    company = spark.read.parquet(f"{odd}/company.parquet")
+    last = incremental.latest_stored_ts(tracking)
+    batches = incremental.daily_batches("2000-01-01 00:00:00", "2026-03-03 00:00:00", dt.datetime.fromisoformat(last))
+    half = len(batches) // 2
+    split_dir, whole_dir = f"{scratch}/split", f"{scratch}/whole"
+    first = incremental.merge_batches(spark, tracking, company, f"{split_dir}/fact", f"{split_dir}/ledger", batches[:half])
+    second = incremental.merge_batches(spark, tracking, company, f"{split_dir}/fact", f"{split_dir}/ledger", batches)
+    assert len(first) == half and len(second) == len(batches) - half
+    incremental.merge_batches(spark, tracking, company, f"{whole_dir}/fact", f"{whole_dir}/ledger", batches)
+    split = _measures(spark.read.parquet(f"{split_dir}/fact").collect())
+    whole = _measures(spark.read.parquet(f"{whole_dir}/fact").collect())
+    assert split == whole
