@@ -50,6 +50,11 @@ def latest_application_per_candidate_job(spark: SparkSession, data_dir: str) ->
     )
 
 
+def _label_sum() -> F.Column:
+    """Sum of all labels, exact at any size; labels only decrease, so an unchanged sum means no change."""
+    return F.sum(F.col("label").cast("decimal(38,0)"))
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Smallest node id of each node's component in a bipartite node-key graph.
 
@@ -63,7 +68,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     ensure_checkpoint_dir(spark)
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    total = labels.agg(F.sum("label")).first()[0]
+    total = labels.agg(_label_sum()).first()[0]
     for _ in range(max_rounds):
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
@@ -72,7 +77,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
             .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
             .checkpoint()
         )
-        new_total = labels.agg(F.sum("label")).first()[0]
+        new_total = labels.agg(_label_sum()).first()[0]
         if new_total == total:
             return labels
         total = new_total
