@@ -55,33 +55,39 @@ def _label_sum() -> F.Column:
     return F.sum(F.col("label").cast("decimal(38,0)"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Smallest node id of each node's component in a bipartite node-key graph.
 
     ``edges`` holds ``(node, key)`` pairs and ``nodes`` every ``node``. Labels
-    start as the node id and repeatedly take the least label seen through any
-    shared key, until a round changes nothing; each round's labels are
-    checkpointed to the shared folder so lineage stays short and a lost
-    executor never replays earlier rounds.
+    start as the node id. Each round a node takes the least label seen through
+    any shared key, then the label of its label (pointer jumping, valid because
+    a label is itself a node of the same component with a label no greater),
+    which shortens long chains to about logarithmically many rounds. Labels
+    never grow, so the loop ends when a round leaves their sum unchanged. Each
+    round's labels are checkpointed to the shared folder, so lineage stays
+    short and a lost executor never replays earlier rounds.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("node", "key").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     total = labels.agg(_label_sum()).first()[0]
-    for _ in range(max_rounds):
+    while True:
         key_min = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
         node_min = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("nl"))
+        stepped = labels.join(node_min, "node", "left").select(
+            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        )
+        hops = stepped.select(F.col("node").alias("label"), F.col("label").alias("hop"))
         labels = (
-            labels.join(node_min, "node", "left")
-            .select("node", F.least("label", F.coalesce("nl", "label")).alias("label"))
+            stepped.join(hops, "label", "left")
+            .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
             .checkpoint()
         )
         new_total = labels.agg(_label_sum()).first()[0]
         if new_total == total:
             return labels
         total = new_total
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 
 def applicant_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,3 +52,13 @@ def test_weighted_category_follows_the_mix(spark):
         assert abs(counts[name] / 100_000 - w / total) < 0.01
     bids = {r.bid for r in rows.select("bid").distinct().collect()}
     assert bids == {0.0, 1.0}
+
+
+def test_connected_components_on_a_chain_of_two_hundred(spark):
+    # a path 1 - 2 - ... - 200 through shared keys, which plain propagation needs ~200 rounds for
+    n = 200
+    edges = [(i, f"k{i}") for i in range(1, n)] + [(i + 1, f"k{i}") for i in range(1, n)]
+    e = spark.createDataFrame(edges, "node long, key string")
+    nodes = spark.createDataFrame([(i,) for i in range(1, n + 1)], "node long")
+    labels = {r.label for r in connected_components(e, nodes).collect()}
+    assert labels == {1}
