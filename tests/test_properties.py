@@ -1,4 +1,4 @@
-"""Property tests of the time-UUID codec against Python's uuid module."""
+"""Property tests: the time-UUID codec against Python's uuid module, and plain decimal text."""
 
 import datetime as dt
 import uuid
@@ -45,3 +45,14 @@ def test_decode_any_version1_uuid(spark, items):
     ).collect()
     for r in got:
         assert r.secs == (r.ticks - GREGORIAN_OFFSET_TICKS) // 10_000_000
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.floats(allow_nan=False, allow_infinity=False), min_size=1, max_size=300))
+def test_plain_decimal_text_round_trips_any_double(spark, values):
+    from hirepulse.functions.formatting import plain_decimal_text
+
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", plain_decimal_text(F.col("x")).alias("t")).collect():
+        assert "E" not in r.t and "e" not in r.t
+        assert float(r.t) == r.x
