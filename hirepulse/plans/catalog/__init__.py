@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirepulse.functions.timeuuid import is_timeuuid
-from hirepulse.schemas import DIMENSIONS, TRACKING_COLUMNS
+from hirepulse.schemas import DIMENSIONS, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, shared_dir, use_utc
-from hirepulse.sources.keyed import event_date_partition, upsert
+from hirepulse.sources.keyed import event_date_partition, table_exists, upsert
 from hirepulse.sources.tables import read_csv_dimension, read_dimension, read_tracking
 
 SEED_TABLES = ("job", "company", "master_publisher", "job_group", "application")
@@ -94,4 +94,6 @@ def ingest_tracking(spark: SparkSession, data_dir: str, root: str | None = None)
         spark, events_dir, good.withColumn("event_date", event_date_partition()),
         ["create_time"], "event_date", merge=replace_by_key,
     )
+    if not table_exists(spark, events_dir):
+        return spark.createDataFrame([], TRACKING)
     return spark.read.parquet(events_dir).select(TRACKING_COLUMNS)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirepulse.functions.timeuuid import (
     date_of_seconds,
@@ -19,7 +20,7 @@ from hirepulse.functions.timeuuid import (
 )
 from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.operators.events import is_recognised_type, quarantine_reason
-from hirepulse.schemas import TRACKING_COLUMNS
+from hirepulse.schemas import TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder
 from hirepulse.sources.staging import write_tagged
 from hirepulse.sources.tables import read_dimension, read_tracking
@@ -79,7 +80,8 @@ def quarantine_bad_events(spark: SparkSession, data_dir: str, out_dir: str | Non
         "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
     write_tagged(tagged, out_dir, "route")
-    return spark.read.parquet(out_dir).select(*TRACKING_COLUMNS, "reason")
+    schema = T.StructType(TRACKING.fields + [T.StructField("reason", T.StringType()), T.StructField("route", T.StringType())])
+    return spark.read.schema(schema).parquet(out_dir).select(*TRACKING_COLUMNS, "reason")
 
 
 def _min_by_arrival(c: str) -> F.Column:

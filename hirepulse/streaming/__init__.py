@@ -197,6 +197,10 @@ def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minute
         upsert(spark, table_dir, rows, ["publisher_id", "window_start", "custom_track"], "Date")
 
     run_to_end(counts, f"{root}/checkpoint", write, "update")
+    if not table_exists(spark, table_dir):
+        return spark.createDataFrame(
+            [], "publisher_id long, window_start timestamp, custom_track string, events long, spend double"
+        )
     return spark.read.parquet(table_dir).select(columns)
 
 
