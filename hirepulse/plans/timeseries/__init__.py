@@ -256,7 +256,7 @@ def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int =
     days ending at ``as_of``, per day. ``days_left`` is the remaining budget
     over the run rate (0 once the budget is spent; null without a budget or
     without recent spend), and ``projected_exhaustion`` is ``as_of`` plus
-    ``days_left`` rounded up. One row per job group.
+    ``days_left`` rounded up (after rounding to 9 decimals). One row per job group.
     """
     daily = (
         decoded(spark, data_dir, ["click"])
@@ -284,7 +284,9 @@ def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int =
         "group_id", "budget_group", "spend_to_date", run_rate.alias("run_rate"),
         remaining.alias("remaining"), days_left.cast("double").alias("days_left"),
     )
-    exhaustion = F.date_add(F.lit(as_of).cast("date"), F.ceil("days_left").cast("int")) if as_of else F.lit(None)
+    # rounded first, so a float sum landing a hair above a whole day does not add a day
+    whole_days = F.ceil(F.round("days_left", 9)).cast("int")
+    exhaustion = F.date_add(F.lit(as_of).cast("date"), whole_days) if as_of else F.lit(None)
     return out.withColumn("as_of", F.lit(as_of).cast("date")).withColumn(
         "projected_exhaustion", F.when(F.col("days_left").isNotNull(), exhaustion).cast("date")
     )

@@ -15,5 +15,5 @@ k AS (SELECT *, budget_group - spend_to_date AS remaining,
                   WHEN run_rate > 0 THEN (budget_group - spend_to_date) / run_rate END AS days_left
       FROM j)
 SELECT group_id, budget_group, spend_to_date, run_rate, remaining, days_left, (SELECT as_of FROM a) AS as_of,
-       CASE WHEN days_left IS NOT NULL THEN CAST((SELECT as_of FROM a) + CAST(ceil(days_left) AS INTEGER) AS DATE) END AS projected_exhaustion
+       CASE WHEN days_left IS NOT NULL THEN CAST((SELECT as_of FROM a) + CAST(ceil(round(days_left, 9)) AS INTEGER) AS DATE) END AS projected_exhaustion
 FROM k

@@ -6,7 +6,6 @@ import datetime as dt
 import glob
 import math
 import os
-from collections import Counter
 
 import duckdb
 
@@ -51,23 +50,45 @@ def canon(v, digits: int = 6):
     return v
 
 
-def rows_multiset(rows, digits: int = 6) -> Counter:
-    return Counter(tuple(canon(v, digits) for v in r) for r in rows)
-
-
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(df, data_dir: str, sql: str, digits: int = 6) -> None:
+def _split(row):
+    """Exact part (everything but doubles) and the doubles of one canonical row."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float) and not math.isnan(v):
+            exact.append("<double>")
+            floats.append(v)
+        else:
+            exact.append(canon(v))
+    return tuple(exact), tuple(floats)
+
+
+def _close(a: tuple, b: tuple) -> bool:
+    return all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9) for x, y in zip(a, b))
+
+
+def assert_same(df, data_dir: str, sql: str) -> None:
+    """Same rows as the SQL: exact on every value but doubles, which may differ in the last bits."""
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(data_dir, sql)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    got, want = rows_multiset(s_rows, digits), rows_multiset(d_rows, digits)
-    if got != want:
-        extra = list((got - want).elements())[:5]
-        missing = list((want - got).elements())[:5]
-        raise AssertionError(
-            f"{sum(got.values())} rows vs {sum(want.values())} expected;"
-            f" unexpected {extra}; missing {missing}"
-        )
+    got, want = {}, {}
+    for rows, into in ((s_rows, got), (d_rows, want)):
+        for r in rows:
+            exact, floats = _split(r)
+            into.setdefault(exact, []).append(floats)
+    assert sum(map(len, got.values())) == sum(map(len, want.values())), (
+        f"{sum(map(len, got.values()))} rows vs {sum(map(len, want.values()))} expected"
+    )
+    extra = [k for k in got if k not in want][:5]
+    missing = [k for k in want if k not in got][:5]
+    assert not extra and not missing, f"unexpected {extra}; missing {missing}"
+    for key, floats in want.items():
+        mine = sorted(got[key])
+        theirs = sorted(floats)
+        assert len(mine) == len(theirs), (key, len(mine), len(theirs))
+        bad = [(m, t) for m, t in zip(mine, theirs) if not _close(m, t)]
+        assert not bad, (key, bad[:3])
