@@ -1,0 +1 @@
+"""Column expressions: the time-UUID codec, text keys and number formatting."""

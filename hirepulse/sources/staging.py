@@ -34,6 +34,7 @@ def csv_writer(writer: DataFrameWriter) -> DataFrameWriter:
 
 
 def batch_folder(staging_dir: str, batch_id: str) -> str:
+    """The folder of one batch, ``<staging_dir>/batch_id=<id>`` (id made file-name safe)."""
     safe = re.sub(r"[^0-9A-Za-z_.-]", "_", batch_id)
     return f"{staging_dir.rstrip('/')}/batch_id={safe}"
 
@@ -60,6 +61,7 @@ def append_events(df: DataFrame, table_dir: str) -> None:
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """An event table written by ``append_events``, with the declared schema."""
     return spark.read.schema(TRACKING).parquet(table_dir)
 
 

@@ -21,6 +21,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -85,6 +85,7 @@ def run_streaming_fact(
 
 
 def read_fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed fact table as 14 typed columns (empty when nothing was written yet)."""
     if not table_exists(spark, table_dir):
         return spark.createDataFrame([], FACT)
     return spark.read.schema(FACT).parquet(table_dir).select(FACT_COLUMNS)
