@@ -389,3 +389,21 @@ def test_merging_batches_in_two_runs_equals_one_run(spark, odd, scratch):
     split = _measures(spark.read.parquet(f"{split_dir}/fact").collect())
     whole = _measures(spark.read.parquet(f"{whole_dir}/fact").collect())
     assert split == whole
+
+
+def test_staged_csv_has_header_and_empty_null_company(spark, scratch):
+    import glob
+
+    d = write_tables(spark, f"{scratch}/in", [ev(v1(T0), job=5), ev(v1(T0, 2), job=187)], company_ids=[187])
+    fact.hourly_performance(spark, d, staging_dir=f"{scratch}/staging").collect()
+    lines = []
+    for path in glob.glob(f"{scratch}/staging/batch_id=full/*.csv"):
+        with open(path) as f:
+            lines += f.read().splitlines()
+    header = "job_id,publisher_id,campaign_id,group_id,Date,Hour,spend_hour,clicks,bid_set,conversion,qualified,unqualified,sources,company_id"
+    body = sorted(line for line in lines if line != header)
+    assert header in lines
+    assert body == [
+        "187,1,1,1,2026-03-05,10,1.0,1,1.0,0,0,0,Cassandra,187",
+        "5,1,1,1,2026-03-05,10,1.0,1,1.0,0,0,0,Cassandra,",
+    ]
