@@ -318,8 +318,11 @@ def company_job_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_demand_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and applications per normalised job title and country."""
-    jobs = read_dimension(spark, data_dir, "job").select(
-        F.col("id").alias("job_id"), text_key("title").alias("title_key"), "country"
+    jobs = read_dimension(spark, data_dir, "job").select(F.col("id").alias("job_id"), "title", "country")
+    # Titles repeat across jobs: normalise each distinct title once, then join the keys back.
+    keys = jobs.select("title").distinct().withColumn("title_key", text_key("title"))
+    jobs = jobs.join(bounded_broadcast(keys), jobs["title"].eqNullSafe(keys["title"])).select(
+        "job_id", "title_key", "country"
     )
     clicks = (
         read_tracking(spark, data_dir)
