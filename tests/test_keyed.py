@@ -43,3 +43,20 @@ def test_upsert_with_a_merge_rule_adds_measures(spark, scratch):
     upsert(spark, table, spark.createDataFrame([(1, d1, 5), (2, d1, 7)], rows), ["k"], "Date", merge=add)
     got = sorted((r.k, r.v) for r in spark.read.parquet(table).collect())
     assert got == [(1, 15), (2, 7)]
+
+
+def test_append_never_rewrites_earlier_files(spark, odd, scratch):
+    from pyspark.sql import functions as F
+
+    from hirepulse.sources.staging import append_events, read_event_table
+
+    table = os.path.join(scratch, "events")
+    src = spark.read.parquet(f"{odd}/tracking.parquet")
+    early = src.where(F.col("ts") < F.lit("2026-03-16").cast("timestamp"))
+    late = src.where(~F.coalesce(F.col("ts") < F.lit("2026-03-16").cast("timestamp"), F.lit(False)))
+    append_events(early, table)
+    before = _files(table)
+    append_events(late, table)
+    after = _files(table)
+    assert {p: after[p] for p in before} == before and len(after) > len(before)
+    assert read_event_table(spark, table).count() == src.count()
