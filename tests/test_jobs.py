@@ -407,3 +407,12 @@ def test_staged_csv_has_header_and_empty_null_company(spark, scratch):
         "187,1,1,1,2026-03-05,10,1.0,1,1.0,0,0,0,Cassandra,187",
         "5,1,1,1,2026-03-05,10,1.0,1,1.0,0,0,0,Cassandra,",
     ]
+
+
+def test_ingest_keys_are_unique_and_lower_case(spark, odd, scratch):
+    out = catalog.ingest_tracking(spark, odd, root=scratch)
+    n = out.count()
+    assert out.select("create_time").distinct().count() == n
+    assert out.where(F.col("create_time") != F.lower("create_time")).count() == 0
+    quarantined = spark.read.parquet(f"{scratch}/quarantine").groupBy("reason").count().collect()
+    assert {r.reason for r in quarantined} <= {"bad_create_time", "null_ts"}
