@@ -110,3 +110,14 @@ def test_watermark_finalises_hours_and_drops_late_events(spark, scratch):
     company = spark.createDataFrame([], "id long")
     rows = streaming.read_watermarked_fact(spark, out, company).collect()
     assert [(r.Hour, r.clicks) for r in rows] == [(10, 2)]
+
+
+def test_streaming_quarantine_routes_every_row_once(spark, odd):
+    bad = streaming.streaming_quarantine(spark, odd)
+    src = spark.read.schema(TRACKING).parquet(f"{odd}/tracking.parquet")
+    n_bad = bad.count()
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert 0 < n_bad < src.count()
+    from hirepulse.operators.events import quarantine_reason
+
+    assert quarantine_reason(src).where(F.col("reason").isNotNull()).count() == n_bad
