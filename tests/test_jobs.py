@@ -416,3 +416,12 @@ def test_ingest_keys_are_unique_and_lower_case(spark, odd, scratch):
     assert out.where(F.col("create_time") != F.lower("create_time")).count() == 0
     quarantined = spark.read.parquet(f"{scratch}/quarantine").groupBy("reason").count().collect()
     assert {r.reason for r in quarantined} <= {"bad_create_time", "null_ts"}
+
+
+def test_batch_windows_cover_every_stored_row(spark, odd):
+    out = incremental.batch_windows(spark, odd).collect()
+    stored = spark.read.parquet(f"{odd}/tracking.parquet").where(F.col("ts").isNotNull()).count()
+    assert sum(r.rows for r in out) == stored
+    for r in out:
+        assert r.next_cursor - r.window_start == dt.timedelta(minutes=5)
+        assert r.window_start < r.first_ts <= r.last_ts <= r.next_cursor
