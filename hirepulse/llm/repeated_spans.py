@@ -148,7 +148,7 @@ def sample_splitters(docs: DataFrame, buckets: int, rows: int) -> np.ndarray:
 def covered(places: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and stops of the maximal stretches that repeated strings cover."""
     starts = np.array([p["at"] for p in places], np.int64)
-    stops = np.minimum(starts + np.array([p["n"] for p in places], np.int64) + SPAN - 1, length)
+    stops = np.minimum(starts + np.maximum(1, [p["n"] for p in places]) + SPAN - 1, length)
     order = np.argsort(starts)
     starts, stops = starts[order], np.maximum.accumulate(stops[order])
     new = np.concatenate([[True], starts[1:] > stops[:-1]])
@@ -159,42 +159,46 @@ _RESULT = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept
 
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Remove the repeats from texts that have no undecided strings; pass on the others with these strings' hashes."""
-    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))]
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "strings", "starts", "places"]
+    """Remove the repeats from texts that have no undecided strings; pass on the others as they are."""
+    place = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("undecided", pa.bool_())])
+    kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.list_(place)]
+    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "places"]
     for batch in batches:
         rows = []
         for doc_id, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places"))):
             doc_id, data, places = doc_id.as_py(), (text.as_py() or "").encode(), places.as_py() or []
             places = [p for p in places if p["at"] + SPAN <= len(data)]
-            decided = [p for p in places if not p["undecided"]]
-            if len(decided) < len(places):
-                starts = np.concatenate([np.arange(p["at"], min(p["at"] + p["n"], len(data) - SPAN + 1)) for p in places if p["undecided"]])
-                strings = Stretches(np.frombuffer(data, np.uint8)).hash(starts, starts + SPAN).view(np.int64)
-                rows.append((doc_id, len(data), None, None, None, text.as_py(), strings, starts, [{"at": p["at"], "n": p["n"]} for p in decided]))
+            if any(p["undecided"] for p in places):
+                rows.append((doc_id, len(data), None, None, None, text.as_py(), places))
                 continue
-            begins, ends = covered(decided, len(data)) if decided else ((), ())
+            begins, ends = covered(places, len(data)) if places else ((), ())
             kept = hashlib.sha256(b"".join(data[a:b] for a, b in zip([0, *ends], [*begins, len(data)])))
             removed = int(sum(ends) - sum(begins))
-            rows.append((doc_id, len(data), removed, len(begins), kept.hexdigest(), None, None, None, None))
+            rows.append((doc_id, len(data), removed, len(begins), kept.hexdigest(), None, None))
         columns = list(zip(*rows)) or [()] * len(names)
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
 
-_CUT = _RESULT + ", text string, strings array<bigint>, starts array<int>, places array<struct<at:int,n:int>>"
+_CUT = _RESULT + ", text string, places array<struct<at:int,n:int,undecided:boolean>>"
 
 
 def deal_strings(pending: DataFrame, buckets: int) -> DataFrame:
-    """The second array: undecided strings, each its own surroundings."""
+    """The second array: every undecided string as a suffix of its own."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            strings, starts = batch.column("strings").flatten().to_numpy(), batch.column("starts").flatten().to_numpy()
-            doc = np.repeat(batch.column("doc_id").to_numpy(), np.diff(batch.column("strings").offsets.to_numpy()))
-            bucket = (mix(strings.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-            yield deal(bucket, strings, strings, doc, starts, np.ones(len(strings), np.int32))
+            strings, doc, at = [], [], []
+            for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
+                starts = np.concatenate([np.arange(p["at"], p["at"] + p["n"]) for p in places if p["undecided"]])
+                strings.append(Stretches(np.frombuffer(text.encode(), np.uint8)).hash(starts, starts + SPAN))
+                doc.append(np.full(len(starts), doc_id))
+                at.append(starts)
+            if strings:
+                strings, same = np.concatenate(strings), np.zeros(sum(map(len, at)), np.int64)
+                bucket = (mix(strings) % np.uint64(buckets)).astype(np.int64)
+                yield deal(bucket, strings.view(np.int64), same, np.concatenate(doc), np.concatenate(at), same)
 
-    return pending.select("doc_id", "strings", "starts").mapInArrow(dealt, _DEALT)
+    return pending.select("doc_id", "text", "places").mapInArrow(dealt, _DEALT)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -211,14 +215,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     marks = repeats(deal_suffixes(named, sample_splitters(named, buckets, size["rows"])), buckets)
     once = stored(docs.join(marks, docs["doc_id"] == marks["doc"], "left").select("doc_id", "text", "places").mapInArrow(cut, _CUT), "repeats-cut")
 
-    pending = once.where("strings is not null")
+    pending = once.where("text is not null")
     more = repeats(deal_strings(pending, buckets), buckets).select("doc", F.col("places").alias("more"))
-    decided = F.lit(False).alias("undecided")
-    known = F.transform("places", lambda p: F.struct(p["at"].alias("at"), p["n"].alias("n"), decided))
+    known = F.filter("places", lambda p: ~p["undecided"])
     found = F.coalesce("more", F.array().cast("array<struct<at:int,n:int,undecided:boolean>>"))
     twice = pending.join(more, pending["doc_id"] == more["doc"], "left").select("doc_id", "text", F.concat(known, found).alias("places"))
     columns = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    return once.where("strings is null").select(columns).union(twice.mapInArrow(cut, _CUT).select(columns))
+    return once.where("text is null").select(columns).union(twice.mapInArrow(cut, _CUT).select(columns))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
