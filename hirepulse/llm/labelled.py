@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 #: One document in so many is held out of all training.
 FOLDS = 5
 #: Labelled documents that a model is fitted on at most, half of each class where there are enough.
-SAMPLE_DOCS = 6000
+SAMPLE_DOCS = 3000
 #: Characters of a training text that are used, from a place drawn by its id. Scoring reads whole texts.
 SAMPLE_CHARS = 20_000
 

@@ -5,10 +5,11 @@ bands, give the candidates; the same samples folded into a parity bitmap (an odd
 tell from the number of differing bits which candidates are worth reading; these are
 confirmed on their full sets. Documents with equal sets are one node from the start.
 
-Candidates of a band are not paired with each other. All are compared with the band's
-smallest document first. Only documents that this leaves outside that document's group
-are then compared with the others of their band, so a group of near copies costs as
-many comparisons as it has members, and still no link between different groups is lost.
+Candidates that share a band key are not paired with each other. All are compared with
+one of them first, drawn anew for every band, so a member of a large group of near copies
+meets some two dozen of the others. Only documents that this leaves outside the drawn
+one's group are then compared with everything that shares the key. So the comparisons grow
+with the number of members, and still no link between different groups is lost.
 
 Two sets at the threshold meet in some band with a probability of 0.99998.
 """
@@ -149,13 +150,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     nodes = stored(sets, "shingle-sets")
     keys = nodes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"))
-    shared = keys.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    drawn = F.min_by("doc_id", F.xxhash64("doc_id", "band"))
+    shared = keys.groupBy("band").agg(drawn.alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(keys.join(shared, "band"), "shared-bands")
     sketches = nodes.select(F.col("first_id").alias("doc_id"), "sketch").join(members.select("doc_id").distinct(), "doc_id")
     texts = docs.select("doc_id", "text").where("doc_id is not null").join(sketches, "doc_id")
     candidates = stored(texts.dropDuplicates(["doc_id"]), "candidates")
 
-    to_head = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
+    to_head = members.where("doc_id <> head").select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
     links = confirmed_links(to_head, candidates)
     groups = components(links)
 

@@ -114,7 +114,7 @@ def deal_suffixes(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-            for block in blocks(batch.column("text"), 4 << 20):
+            for block in blocks(batch.column("text")):
                 at, first, last, stretches = suffixes(block.data, block.offsets)
                 if not len(at):
                     continue
@@ -145,6 +145,12 @@ def sample_splitters(docs: DataFrame, buckets: int, rows: int) -> np.ndarray:
     return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, for work that builds Python objects from them."""
+    for batch in batches:
+        yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
+
 def covered(places: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and stops of the maximal stretches that repeated strings cover."""
     starts = np.array([p["at"] for p in places], np.int64)
@@ -163,7 +169,7 @@ def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place = pa.struct([("at", pa.int32()), ("n", pa.int32()), ("undecided", pa.bool_())])
     kinds = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.list_(place)]
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text", "places"]
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for doc_id, text, places in zip(*(batch.column(c) for c in ("doc_id", "text", "places"))):
             doc_id, data, places = doc_id.as_py(), (text.as_py() or "").encode(), places.as_py() or []
@@ -186,7 +192,7 @@ def deal_strings(pending: DataFrame, buckets: int) -> DataFrame:
     """The second array: every undecided string as a suffix of its own."""
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             strings, doc, at = [], [], []
             for doc_id, text, places in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "places"))):
                 starts = np.concatenate([np.arange(p["at"], p["at"] + p["n"]) for p in places if p["undecided"]])
