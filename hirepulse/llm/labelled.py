@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,25 +23,30 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def training_texts(
-    docs: DataFrame, labels: DataFrame, label: str, limit: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS
-) -> tuple[list[str], np.ndarray]:
-    """A bounded sample of labelled texts outside the held-out part, and their labels.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, build: Callable, limit: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS):
+    """Fit ``build(texts, labels, share of label 1)`` on a bounded sample outside the held-out part.
 
-    Documents come in an order drawn from their ids, so a rerun takes the same ones.
+    The fit runs in one task, so that the driver only ever holds the finished model. Documents
+    are drawn by their ids; a rerun takes the same ones in the same order.
     """
     drawn = F.xxhash64(F.lit(label), "doc_id")
     open_labels = labels.where(F.col(label).isin(0, 1) & ~held_out() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("y"))
     halves = [open_labels.where(F.col("y") == y).orderBy(drawn, "doc_id").limit(limit // 2) for y in (0, 1)]
     start = 1 + F.pmod(drawn, F.greatest(F.lit(1), F.length("text") - chars))
-    rows = (
+    sample = (
         docs.select("doc_id", "text").where("text is not null")
         .join(F.broadcast(halves[0].union(halves[1])), "doc_id")
-        .select("doc_id", "y", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
-        .collect()
+        .select("doc_id", drawn.alias("turn"), "y", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
     )
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return [r["text"] for r in rows], np.array([r["y"] for r in rows], float)
+    share = share_of_ones(labels, label)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((r["turn"], r["doc_id"], r["text"], r["y"]) for b in batches for r in b.to_pylist())
+        model = build([r[2] for r in rows], np.array([r[3] for r in rows], float), share)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else build([], np.zeros(0), share)
 
 
 class Calibration:

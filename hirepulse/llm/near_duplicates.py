@@ -5,11 +5,10 @@ bands, give the candidates; the same samples folded into a parity bitmap (an odd
 tell from the number of differing bits which candidates are worth reading; these are
 confirmed on their full sets. Documents with equal sets are one node from the start.
 
-Candidates that share a band key are not paired with each other. All are compared with
-one of them first, drawn anew for every band, so a member of a large group of near copies
-meets some two dozen of the others. Only documents that this leaves outside the drawn
-one's group are then compared with everything that shares the key. So the comparisons grow
-with the number of members, and still no link between different groups is lost.
+Candidates that share a band key are not paired with each other. All are compared with the
+smallest document among them first. Only those not linked to it are then compared with the
+others that share the key, by sketch within the join. So a group of near copies costs about
+as many comparisons as it has members, and still no link between documents is lost.
 
 Two sets at the threshold meet in some band with a probability of 0.99998.
 """
@@ -30,16 +29,19 @@ from hirepulse.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-SKETCH_BITS = 512
+#: Samples of a set: the first go into the bands, all into the sketch.
+SAMPLES = 2 * BANDS * ROWS
+SKETCH_BITS = 1024
 #: Linked when the intersection is at least so many hundredths of the union.
 LINK_PERCENT = 85
-#: Sketches of linked sets differ in 40 bits on average and in more than this many practically never.
-MOST_DIFFERING_BITS = 95
+#: Sketches of sets at the threshold differ in 79 bits on average, with a deviation of 11. Sets that share
+#: two thirds of their union differ in 160.
+MOST_DIFFERING_BITS = 134
 
 _RNG = np.random.default_rng(5)
-_SLOPES = _RNG.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
-_SALTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
+_SLOPES = _RNG.integers(0, 1 << 31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RNG.integers(0, 1 << 32, (SAMPLES, 1), dtype=np.uint32)
+_SALTS = _RNG.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
 _FEATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
 
 
@@ -65,7 +67,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def sample(shingles: np.ndarray) -> np.ndarray:
     """One MinHash sample per hash function."""
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, (1 << 32) - 1, np.uint32)
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, (1 << 32) - 1, np.uint32)
     for at in range(0, len(short), 4096):
         np.minimum(least, (short[None, at : at + 4096] * _SLOPES + _SHIFTS).min(1), out=least)
     return least
@@ -85,7 +87,7 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in shingle_sets(batch.column("text")):
             if len(s):
                 samples = sample(s).astype(np.uint64)
-                keys = mix((samples * (_SALTS | np.uint64(1))).reshape(BANDS, ROWS).sum(1) + band)
+                keys = mix((samples * (_SALTS | np.uint64(1)))[: BANDS * ROWS].reshape(BANDS, ROWS).sum(1) + band)
                 rows.append((len(s), s.sum().view(np.int64), mix(s ^ _SALTS[0]).sum().view(np.int64), keys.view(np.int64), odd_sketch(samples)))
             else:
                 rows.append((0, None, None, None, None))
@@ -150,27 +152,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     nodes = stored(sets, "shingle-sets")
     keys = nodes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"))
-    drawn = F.min_by("doc_id", F.xxhash64("doc_id", "band"))
-    shared = keys.groupBy("band").agg(drawn.alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = keys.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(keys.join(shared, "band"), "shared-bands")
     sketches = nodes.select(F.col("first_id").alias("doc_id"), "sketch").join(members.select("doc_id").distinct(), "doc_id")
     texts = docs.select("doc_id", "text").where("doc_id is not null").join(sketches, "doc_id")
     candidates = stored(texts.dropDuplicates(["doc_id"]), "candidates")
 
-    to_head = members.where("doc_id <> head").select(F.least("doc_id", "head").alias("a"), F.greatest("doc_id", "head").alias("b")).distinct()
+    to_head = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     links = confirmed_links(to_head, candidates)
-    groups = components(links)
-
-    group = F.coalesce("component", "doc_id")
-    placed = members.join(groups, "doc_id", "left").select("band", "doc_id", "head", group.alias("of"))
-    heads = placed.where("doc_id = head").select("band", F.col("of").alias("head_of"))
-    placed = placed.join(heads, "band").where("doc_id <> head").join(candidates.select("doc_id", "sketch"), "doc_id")
-    strays = placed.where("of <> head_of").select("band", F.col("doc_id").alias("a"), F.col("of").alias("of_a"), F.col("sketch").alias("sketch_a"))
-    apart = (F.col("of") != F.col("of_a")) & (differing_bits("sketch", "sketch_a") <= MOST_DIFFERING_BITS)
-    others = strays.join(placed.withColumnRenamed("band", "at"), (F.col("band") == F.col("at")) & apart)
-    more = confirmed_links(others.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct(), candidates)
-    if not more.isEmpty():
-        groups = components(links.union(more))
+
+    rest = members.where("doc_id <> head").join(candidates.select("doc_id", "sketch"), "doc_id")
+    strays = rest.join(links.toDF("doc_id", "head"), ["doc_id", "head"], "left_anti").select("band", F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
+    near = (F.col("doc_id") != F.col("a")) & (differing_bits("sketch", "sketch_a") <= MOST_DIFFERING_BITS)
+    others = strays.join(rest.select(F.col("band").alias("at"), "doc_id", "sketch"), (F.col("band") == F.col("at")) & near)
+    pairs = others.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
+    groups = components(links.union(confirmed_links(pairs, candidates)))
 
     found = nodes.select("set_a", "set_b", F.col("first_id").alias("doc_id")).join(groups, "doc_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")

@@ -17,7 +17,7 @@ import zstandard as zstd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirepulse.llm.labelled import Calibration, held_out, share_of_ones, training_texts
+from hirepulse.llm.labelled import Calibration, fit_on_sample, held_out
 from hirepulse.sources.tables import read_table
 
 PIECE_BYTES = 1024
@@ -72,8 +72,7 @@ class CompressionModel:
 
 def train(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Fit on a bounded sample of the labelled documents outside the held-out part."""
-    texts, y = training_texts(docs, labels, "quality")
-    return CompressionModel(texts, y, share_of_ones(labels, "quality"))
+    return fit_on_sample(docs, labels, "quality", CompressionModel)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirepulse.llm.buffers import LOWER, Stretches, blocks
-from hirepulse.llm.labelled import Calibration, held_out, share_of_ones, training_texts
+from hirepulse.llm.labelled import Calibration, fit_on_sample, held_out
 from hirepulse.sources.tables import read_table
 
 #: Bytes of a character sequence.
@@ -114,8 +114,7 @@ class ToxicityModel:
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of the labelled documents outside the held-out part."""
-    texts, y = training_texts(docs, labels, "toxic")
-    return ToxicityModel(texts, y, share_of_ones(labels, "toxic"))
+    return fit_on_sample(docs, labels, "toxic", ToxicityModel)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
