@@ -7,7 +7,7 @@ confirmed on their full sets. Documents with equal sets are one node from the st
 
 Candidates that share a band key are not paired with each other. All are compared with the
 smallest document among them first. Only those not linked to it are then compared with the
-others that share the key, by sketch within the join. So a group of near copies costs about
+others that share the key and aren't linked to the same document, by sketch within the join. So a group of near copies costs about
 as many comparisons as it has members, and still no link between documents is lost.
 
 Two sets at the threshold meet in some band with a probability of 0.99998.
@@ -161,10 +161,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     to_head = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     links = confirmed_links(to_head, candidates)
 
-    rest = members.where("doc_id <> head").join(candidates.select("doc_id", "sketch"), "doc_id")
-    strays = rest.join(links.toDF("doc_id", "head"), ["doc_id", "head"], "left_anti").select("band", F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"))
-    near = (F.col("doc_id") != F.col("a")) & (differing_bits("sketch", "sketch_a") <= MOST_DIFFERING_BITS)
-    others = strays.join(rest.select(F.col("band").alias("at"), "doc_id", "sketch"), (F.col("band") == F.col("at")) & near)
+    # documents linked to the same one need no comparison: root is the smallest that each is linked to
+    roots = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))
+    traits = candidates.select("doc_id", "sketch").join(roots, "doc_id", "left").select("doc_id", "sketch", F.coalesce("root", "doc_id").alias("root"))
+    rest = members.where("doc_id <> head").join(traits, "doc_id")
+    strays = rest.join(links.toDF("doc_id", "head"), ["doc_id", "head"], "left_anti").where("root <> head").select(
+        "band", F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("root").alias("root_a")
+    )
+    near = (F.col("root") != F.col("root_a")) & (differing_bits("sketch", "sketch_a") <= MOST_DIFFERING_BITS)
+    others = strays.join(rest.select(F.col("band").alias("at"), "doc_id", "sketch", "root"), (F.col("band") == F.col("at")) & near)
     pairs = others.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
     groups = components(links.union(confirmed_links(pairs, candidates)))
 
