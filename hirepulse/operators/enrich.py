@@ -1,8 +1,7 @@
 """Dimension lookups and the joins that attach them to events and facts.
 
-Dimension sides are broadcast only after a bounded count proves they are
-small; above the bound the join stays a shuffle join (and adaptive execution
-may still pick a broadcast from runtime statistics).
+The joins carry no hints: Spark broadcasts a lookup when its size in bytes is
+below the session's threshold, and adaptive execution decides again at run time.
 """
 
 from __future__ import annotations
@@ -10,20 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup of up to this many rows is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The count stops after ``max_rows + 1`` rows, so a large table costs only a
-    bounded read before the plan falls back to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def company_key_projection(company: DataFrame) -> DataFrame:
     """Each company id twice, as ``job_id`` and ``company_id``.
@@ -51,4 +36,4 @@ def attach_company(fact: DataFrame, lookup: DataFrame) -> DataFrame:
     one_per_job = lookup.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(
         F.max("company_id").alias("company_id")
     )
-    return fact.join(bounded_broadcast(one_per_job), "job_id", "left")
+    return fact.join(one_per_job, "job_id", "left")

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirepulse.functions.timeuuid import timestamp_to_timeuuid
-from hirepulse.operators.enrich import bounded_broadcast
 
 # Event mix of generated traffic: type -> weight.
 EVENT_MIX = {"click": 70, "conversion": 10, "qualified": 10, "unqualified": 10}
@@ -77,7 +76,7 @@ def sample_from_pool(df: DataFrame, pool: DataFrame, value: str, out: str, seed:
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("long"))
     keyed = df.withColumn("_idx", draw_index(seed, out, n))
-    side = bounded_broadcast(indexed.select(F.col("idx").alias("_idx"), F.col(value).alias(out)))
+    side = indexed.select(F.col("idx").alias("_idx"), F.col(value).alias(out))
     return keyed.join(side, "_idx").drop("_idx")
 
 

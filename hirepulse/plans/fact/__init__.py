@@ -66,7 +66,11 @@ def hourly_performance(spark: SparkSession, data_dir: str, staging_dir: str | No
     fact = build_hourly_fact(tracking, _company_keys(read_table(spark, data_dir, "company")))
     staging_dir = staging_dir or new_folder(spark, "staging/hourly_performance")
     write_staged_csv(fact, staging_dir, "full")
-    report_scan(spark, observed_metrics(obs), f"{staging_dir.rstrip('/')}__report")
+    seen = observed_metrics(obs)
+    if seen.get("rows") is None:  # no valid row, so the scan was planned away
+        malformed = F.count_if(~is_timeuuid("create_time")).alias("malformed_create_time")
+        seen = read_tracking(spark, data_dir).agg(F.count(F.lit(1)).alias("rows"), malformed).first().asDict()
+    report_scan(spark, seen, f"{staging_dir.rstrip('/')}__report")
     return read_staged_csv(spark, staging_dir, batch_id="full")
 
 

@@ -18,7 +18,6 @@ from hirepulse.functions.timeuuid import (
     is_timeuuid,
     timeuuid_unix_seconds_unchecked,
 )
-from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.operators.events import is_recognised_type, quarantine_reason
 from hirepulse.schemas import TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder
@@ -141,7 +140,7 @@ def orphan_job_events(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     jobs = read_dimension(spark, data_dir, "job").select(F.col("id").alias("job_id"))
-    return per_job.join(bounded_broadcast(jobs), "job_id", "left_anti")
+    return per_job.join(jobs, "job_id", "left_anti")
 
 
 def dimension_mismatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +151,7 @@ def dimension_mismatch_events(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = read_dimension(spark, data_dir, "job").select(
         F.col("id").alias("job_id"), F.col("campaign_id").alias("j_campaign"), F.col("group_id").alias("j_group")
     )
-    joined = combos.join(bounded_broadcast(jobs), "job_id")
+    joined = combos.join(jobs, "job_id")
     campaign_off = F.col("campaign_id").isNotNull() & ~F.col("campaign_id").eqNullSafe(F.col("j_campaign"))
     group_off = ~F.col("group_id").eqNullSafe(F.col("j_group"))
     out = joined.groupBy("job_id").agg(
@@ -179,7 +178,7 @@ def unknown_publisher_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     pubs = read_dimension(spark, data_dir, "master_publisher").select(
         F.col("id").alias("publisher_id"), "is_active", "publisher_status", F.lit(True).alias("known")
     )
-    joined = daily.join(bounded_broadcast(pubs), "publisher_id", "left")
+    joined = daily.join(pubs, "publisher_id", "left")
     status = (
         F.when(F.col("known").isNull(), F.lit("unknown"))
         .when(F.col("is_active") == 0, F.lit("inactive"))
@@ -205,7 +204,7 @@ def bid_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
     pubs = read_dimension(spark, data_dir, "master_publisher").select(
         F.col("id").alias("publisher_id"), "min_bid", "max_bid"
     )
-    joined = per_bid.join(bounded_broadcast(pubs), "publisher_id")
+    joined = per_bid.join(pubs, "publisher_id")
     return joined.groupBy("publisher_id").agg(
         F.first("min_bid").alias("min_bid"),
         F.first("max_bid").alias("max_bid"),

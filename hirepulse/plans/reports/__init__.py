@@ -18,7 +18,6 @@ from hirepulse.functions.timeuuid import (
     is_timeuuid,
     timeuuid_unix_seconds_unchecked,
 )
-from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.schemas import EVENT_TYPES
 from hirepulse.session import use_utc
 from hirepulse.sources.tables import read_dimension, read_tracking
@@ -71,7 +70,7 @@ def inactive_job_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("clicks"), F.sum(bid0()).alias("spend")
     )
     inactive = _jobs(spark, data_dir, "is_active", "last_modified_date").where(F.col("is_active") == 0)
-    return daily.join(bounded_broadcast(inactive), "job_id").select(
+    return daily.join(inactive, "job_id").select(
         "job_id", "Date", "clicks", "spend", "last_modified_date"
     )
 
@@ -152,7 +151,7 @@ def job_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("active_hours"),
     )
     known = _jobs(spark, data_dir).withColumn("in_job_table", F.lit(True)).dropDuplicates(["job_id"])
-    return per_job.join(bounded_broadcast(known), "job_id", "left").select(
+    return per_job.join(known, "job_id", "left").select(
         "job_id", "first_event", "last_event", "events", "active_hours",
         F.coalesce(F.col("in_job_table"), F.lit(False)).alias("in_job_table"),
     )
@@ -180,7 +179,7 @@ def publisher_company_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     per_job = decoded(spark, data_dir, EVENT_TYPES).groupBy("publisher_id", "job_id").agg(*funnel_aggs())
     owners = _jobs(spark, data_dir, "company_id")
     by_company = (
-        per_job.join(bounded_broadcast(owners), "job_id", "left")
+        per_job.join(owners, "job_id", "left")
         .groupBy("publisher_id", "company_id")
         .agg(*sum_funnel())
     )
@@ -190,8 +189,8 @@ def publisher_company_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     companies = read_dimension(spark, data_dir, "company").select(
         F.col("id").alias("company_id"), F.col("name").alias("company_name")
     )
-    out = by_company.join(bounded_broadcast(pubs), "publisher_id", "left").join(
-        bounded_broadcast(companies), "company_id", "left"
+    out = by_company.join(pubs, "publisher_id", "left").join(
+        companies, "company_id", "left"
     )
     return out.select(
         "publisher_id", "company_id", "publisher_name", "company_name",
@@ -211,7 +210,7 @@ def publisher_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("publisher_id"), "publisher_name"
     )
     has_clicks = F.col("clicks") > 0
-    return daily.join(bounded_broadcast(pubs), "publisher_id", "left").select(
+    return daily.join(pubs, "publisher_id", "left").select(
         "publisher_id", "Date", "publisher_name", "spend", "clicks", "conversion", "qualified", "unqualified",
         F.when(has_clicks, F.col("spend") / F.col("clicks")).alias("cpc"),
         F.when(has_clicks, F.col("conversion") / F.col("clicks")).alias("conversion_rate"),
@@ -223,7 +222,7 @@ def company_daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     per_job = with_date(decoded(spark, data_dir, EVENT_TYPES)).groupBy("job_id", "Date").agg(*funnel_aggs())
     owners = _jobs(spark, data_dir, "company_id")
     return (
-        per_job.join(bounded_broadcast(owners), "job_id", "left")
+        per_job.join(owners, "job_id", "left")
         .groupBy("company_id", "Date")
         .agg(*sum_funnel(), F.count("job_id").alias("jobs"))
     )
@@ -285,7 +284,7 @@ def company_application_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     owners = _jobs(spark, data_dir, "company_id").where(F.col("job_id").isNotNull())
     out = (
-        per_job.join(bounded_broadcast(owners), "job_id", "left")
+        per_job.join(owners, "job_id", "left")
         .groupBy("company_id", "status")
         .agg(
             F.sum("applications").alias("applications"), F.sum("matched").alias("matched"),
@@ -321,7 +320,7 @@ def title_demand_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs = read_dimension(spark, data_dir, "job").select(F.col("id").alias("job_id"), "title", "country")
     # Titles repeat across jobs: normalise each distinct title once, then join the keys back.
     keys = jobs.select("title").distinct().withColumn("title_key", text_key("title"))
-    jobs = jobs.join(bounded_broadcast(keys), jobs["title"].eqNullSafe(keys["title"])).select(
+    jobs = jobs.join(keys, jobs["title"].eqNullSafe(keys["title"])).select(
         "job_id", "title_key", "country"
     )
     clicks = (

@@ -15,7 +15,6 @@ from hirepulse.functions.timeuuid import (
     floor_div,
     timeuuid_ticks,
 )
-from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.plans.reports import bid0, decoded, zero
 from hirepulse.session import new_folder, use_utc
 from hirepulse.sources.tables import read_dimension
@@ -99,16 +98,22 @@ def top_k_per_group(
     return ranked.where(F.col("rank") <= k).drop("_bucket", "_r")
 
 
+def money(amount: F.Column) -> F.Column:
+    """An amount as a decimal, so that sums are exact and equal sums tie."""
+    return amount.cast("decimal(20,6)")
+
+
 def top_jobs_daily_spend(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` jobs with the highest click spend on each day."""
     daily = (
         decoded(spark, data_dir, ["click"])
         .select(zero("job_id"), date_of_seconds(F.col("event_secs")).alias("Date"), "bid")
         .groupBy("Date", "job_id")
-        .agg(F.sum(bid0()).alias("spend"), F.count(F.lit(1)).alias("clicks"))
+        .agg(F.sum(money(bid0())).alias("spend"), F.count(F.lit(1)).alias("clicks"))
     )
     order = [F.desc("spend"), F.desc("clicks"), F.asc("job_id")]
-    return top_k_per_group(daily, "Date", order, k, "job_id").select("Date", "rank", "job_id", "spend", "clicks")
+    top = top_k_per_group(daily, "Date", order, k, "job_id")
+    return top.select("Date", "rank", "job_id", F.col("spend").cast("double").alias("spend"), "clicks")
 
 
 def company_weekly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +128,7 @@ def company_weekly_spend_change(spark: SparkSession, data_dir: str) -> DataFrame
     )
     owners = read_dimension(spark, data_dir, "job").select(F.col("id").alias("job_id"), "company_id")
     weekly = (
-        per_job.join(bounded_broadcast(owners), "job_id")
+        per_job.join(owners, "job_id")
         .where(F.col("company_id").isNotNull())
         .groupBy("company_id", "week_start")
         .agg(F.sum("spend").alias("spend"), F.sum("clicks").alias("clicks"))
@@ -158,7 +163,7 @@ def group_budget_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each group whose click spend passes its budget, the click that took it over.
+    """For each group whose total click spend exceeds its budget, the click that first took it over.
 
     Clicks are ordered per group by 100 ns event time, then lower-cased
     ``create_time``, then stored ``ts`` (nulls last). The crossing is located
@@ -172,16 +177,16 @@ def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = (
         read_dimension(spark, data_dir, "job_group")
         .where(F.col("budget_group").isNotNull())
-        .select(F.col("id").alias("group_id"), "budget_group")
+        .select(F.col("id").alias("group_id"), money(F.col("budget_group")).alias("budget_group"))
         .dropDuplicates(["group_id"])
     )
     clicks = (
         decoded(spark, data_dir, ["click"])
-        .join(bounded_broadcast(groups), "group_id")
+        .join(groups, "group_id")
         .select(
             "group_id", "budget_group", F.col("event_secs").alias("sec"),
             floor_div(F.col("event_secs"), 3600).alias("hour"),
-            ticks.alias("ticks"), F.lower("create_time").alias("ct"), "ts", bid0().alias("bid"),
+            ticks.alias("ticks"), F.lower("create_time").alias("ct"), "ts", money(bid0()).alias("bid"),
         )
     )
     # Level 1: order clicks within one second of one group.
@@ -200,7 +205,7 @@ def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Level 2: seconds within one hour.
     before = Window.partitionBy("group_id", "hour").orderBy("sec").rowsBetween(_UNBOUNDED, -1)
-    secs = secs.withColumn("pre_sec", F.coalesce(F.sum("sec_total").over(before), F.lit(0.0))).withColumn(
+    secs = secs.withColumn("pre_sec", F.coalesce(F.sum("sec_total").over(before), F.lit(0))).withColumn(
         "pre_sec_n", F.coalesce(F.sum("sec_n").over(before), F.lit(0))
     )
     hours = secs.groupBy("group_id", "budget_group", "hour").agg(
@@ -210,11 +215,14 @@ def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Level 3: hours within the group.
     before_h = Window.partitionBy("group_id").orderBy("hour").rowsBetween(_UNBOUNDED, -1)
-    hours = hours.withColumn("pre_hour", F.coalesce(F.sum("hour_total").over(before_h), F.lit(0.0))).withColumn(
+    hours = hours.withColumn("pre_hour", F.coalesce(F.sum("hour_total").over(before_h), F.lit(0))).withColumn(
         "pre_hour_n", F.coalesce(F.sum("hour_n").over(before_h), F.lit(0))
     )
+    spent = Window.partitionBy("group_id")
     crossing_hour = (
-        hours.where(F.col("pre_hour") + F.col("hour_peak") > F.col("budget_group"))
+        hours.withColumn("total", F.sum("hour_total").over(spent))
+        .where(F.col("total") > F.col("budget_group"))
+        .where(F.col("pre_hour") + F.col("hour_peak") > F.col("budget_group"))
         .groupBy("group_id")
         .agg(F.min(F.struct("hour", "pre_hour", "pre_hour_n")).alias("h"))
         .select("group_id", "h.hour", "h.pre_hour", "h.pre_hour_n")
@@ -234,9 +242,9 @@ def group_budget_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(F.struct("n_sec", spend_at.alias("spend"), "sec", "pre_hour_n", "pre_sec_n")).alias("c"))
     )
     return first.select(
-        "group_id", "budget_group",
+        "group_id", F.col("budget_group").cast("double").alias("budget_group"),
         F.timestamp_seconds("c.sec").alias("exhausted_at"),
-        F.col("c.spend").alias("spend_at_exhaustion"),
+        F.col("c.spend").cast("double").alias("spend_at_exhaustion"),
         (F.col("c.pre_hour_n") + F.col("c.pre_sec_n") + F.col("c.n_sec") - 1).alias("clicks_before"),
     )
 
@@ -269,7 +277,7 @@ def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int =
     recent = F.col("Date") > F.date_sub(F.lit(as_of), trailing_days) if as_of else F.lit(False)
     per_group = daily.groupBy("group_id").agg(
         F.sum("spend").alias("spend_to_date"),
-        F.sum(F.when(recent, F.col("spend")).otherwise(F.lit(0.0))).alias("recent_spend"),
+        F.sum(F.when(recent, F.col("spend")).otherwise(F.lit(0))).alias("recent_spend"),
     )
     groups = read_dimension(spark, data_dir, "job_group").select(F.col("id").alias("group_id"), "budget_group")
     out = groups.join(per_group, "group_id", "left").fillna({"spend_to_date": 0.0, "recent_spend": 0.0})
@@ -277,7 +285,7 @@ def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int =
     remaining = F.col("budget_group") - F.col("spend_to_date")
     days_left = (
         F.when(F.col("budget_group").isNull(), F.lit(None))
-        .when(remaining <= 0, F.lit(0.0))
+        .when(remaining <= 0, F.lit(0))
         .when(run_rate > 0, remaining / run_rate)
     )
     out = out.select(

@@ -55,8 +55,8 @@ def read_csv_dimension(spark: SparkSession, path: str, schema: T.StructType | No
     """Read a headered CSV dimension; quotes inside fields are doubled (``""``).
 
     Without a schema every column is text, as in a plain CSV export. With a
-    schema, keys written as ``1430.0`` are parsed through double so they still
-    become integers.
+    schema, keys written as ``1430.0`` are parsed as decimals, so they
+    become integers and large ids keep their value.
     """
     df = (
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
@@ -68,7 +68,7 @@ def read_csv_dimension(spark: SparkSession, path: str, schema: T.StructType | No
     for f in schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            c = c.cast("double").cast(f.dataType)
+            c = c.cast("decimal(38,1)").cast(f.dataType)
         else:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))

@@ -25,7 +25,8 @@ from hirepulse.operators.events import counted_events, quarantine_reason
 from hirepulse.schemas import ADDITIVE, EVENT_TYPES, FACT, FACT_COLUMNS, KEY, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, use_utc
 from hirepulse.sources.keyed import event_date_partition, table_exists, upsert
-from hirepulse.sources.tables import read_table
+from hirepulse.sources.tables import read_table, read_tracking, table_path
+
 
 def event_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
@@ -37,6 +38,13 @@ def event_stream(
     return reader.parquet(source_dir).select(TRACKING_COLUMNS)
 
 
+def tracking_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """Folder and name pattern of the event log's files, whether it is stored as one file or as a folder of parts."""
+    path = table_path(data_dir, "tracking")
+    single = any(f.endswith("/tracking.parquet") for f in spark.read.schema(TRACKING).parquet(path).inputFiles())
+    return (data_dir, "tracking.parquet") if single else (path, "*.parquet")
+
+
 def run_to_end(query_builder, checkpoint_dir: str, sink: Callable[[DataFrame, int], None], mode: str) -> None:
     """Process everything available now (``availableNow``), then stop."""
     q = (
@@ -94,26 +102,25 @@ def read_fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
 def streaming_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly fact maintained by a stream over the event log, read after it caught up."""
     root = new_folder(spark, "streams/hourly_fact")
-    run_streaming_fact(
-        spark, data_dir, read_table(spark, data_dir, "company"), f"{root}/fact", f"{root}/checkpoint",
-        glob="tracking.parquet",
-    )
+    folder, glob = tracking_files(spark, data_dir)
+    run_streaming_fact(spark, folder, read_table(spark, data_dir, "company"), f"{root}/fact", f"{root}/checkpoint", glob=glob)
     return read_fact_table(spark, f"{root}/fact")
 
 
-def streaming_restart_resume(spark: SparkSession, data_dir: str, restarts: int = 2) -> DataFrame:
-    """Run the streaming fact, stop it, and restart it from the same checkpoint several times.
+def streaming_restart_resume(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
+    """The streaming fact over a log that arrives in slices, stopped after each and resumed from its checkpoint.
 
-    Each run reads at most one new file per micro-batch and resumes from the
-    committed offsets; the final table equals the uninterrupted result.
+    Events land in the order in which they were stored. Every run reads one new file per
+    micro-batch from the committed offsets on; the final table equals the uninterrupted result.
     """
     root = new_folder(spark, "streams/restart")
-    company = read_table(spark, data_dir, "company")
-    for _ in range(restarts + 1):
-        run_streaming_fact(
-            spark, data_dir, company, f"{root}/fact", f"{root}/checkpoint",
-            glob="tracking.parquet", max_files_per_trigger=1,
-        )
+    company, tracking = read_table(spark, data_dir, "company"), read_tracking(spark, data_dir)
+    stored = F.coalesce(F.unix_seconds("ts"), F.lit(0))
+    cuts = tracking.select(stored.alias("s")).approxQuantile("s", [i / slices for i in range(1, slices)], 0.01)
+    for lo, hi in zip([None, *cuts], [*cuts, None]):
+        part = tracking if lo is None else tracking.where(stored > lo)
+        (part if hi is None else part.where(stored <= hi)).write.mode("append").parquet(f"{root}/landing")
+        run_streaming_fact(spark, f"{root}/landing", company, f"{root}/fact", f"{root}/checkpoint", max_files_per_trigger=1)
     return read_fact_table(spark, f"{root}/fact")
 
 
@@ -134,7 +141,7 @@ def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "streams/dedup")
     table_dir = f"{root}/events"
     others = [c for c in TRACKING_COLUMNS if c != "create_time"]
-    stream = event_stream(spark, data_dir, "tracking.parquet").groupBy("create_time").agg(
+    stream = event_stream(spark, *tracking_files(spark, data_dir)).groupBy("create_time").agg(
         *[_first_arrival(c) for c in others]
     )
 
@@ -156,7 +163,7 @@ def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     root = new_folder(spark, "streams/quarantine")
     sink_dir = f"{root}/routed"
-    stream = quarantine_reason(event_stream(spark, data_dir, "tracking.parquet")).withColumn(
+    stream = quarantine_reason(event_stream(spark, *tracking_files(spark, data_dir))).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
 
@@ -176,7 +183,7 @@ def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minute
     root = new_folder(spark, "streams/publisher_windows")
     table_dir = f"{root}/counts"
     width = minutes * 60
-    ev = event_stream(spark, data_dir, "tracking.parquet").where(
+    ev = event_stream(spark, *tracking_files(spark, data_dir)).where(
         F.col("custom_track").isin(list(EVENT_TYPES)) & is_timeuuid("create_time")
     )
     start = floor_div(timeuuid_unix_seconds_unchecked("create_time"), width) * F.lit(width)
@@ -257,5 +264,6 @@ def streaming_late_watermark(spark: SparkSession, data_dir: str, delay: str = "2
     when the stream stops stay in state.
     """
     root = new_folder(spark, "streams/late_watermark")
-    run_watermarked_fact(spark, data_dir, f"{root}/hours", f"{root}/checkpoint", delay, glob="tracking.parquet")
+    folder, glob = tracking_files(spark, data_dir)
+    run_watermarked_fact(spark, folder, f"{root}/hours", f"{root}/checkpoint", delay, glob=glob)
     return read_watermarked_fact(spark, f"{root}/hours", read_table(spark, data_dir, "company"))

@@ -1,28 +1,11 @@
-"""Building blocks: size-checked broadcast, pool numbering, components, category draws."""
+"""Building blocks: pool numbering, components, category draws."""
 
 from pyspark.sql import functions as F
 
-from hirepulse.operators.enrich import bounded_broadcast
 from hirepulse.operators.synth import EVENT_MIX, assign_weighted_category, index_pool
 from hirepulse.plans.applicants import connected_components
 
 
-def _plan(capsys, df):
-    df.explain()
-    return capsys.readouterr().out
-
-
-def test_bounded_broadcast_only_below_the_bound(spark, capsys):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in _plan(capsys, big.join(bounded_broadcast(small, max_rows=10), "k"))
-        assert "BroadcastHashJoin" not in _plan(capsys, big.join(bounded_broadcast(small, max_rows=9), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_index_pool_is_dense_and_independent_of_partitioning(spark):
     pool = spark.range(2500).select((F.col("id") % 700).alias("value"), F.col("id").alias("src"))
     a, n = index_pool(pool.repartition(1), ["src", "value"])

@@ -24,3 +24,11 @@ def test_csv_dimension_without_schema_is_all_text(spark, odd, scratch):
     assert all(t == "string" for _, t in text.dtypes)
     names = {r.name for r in text.select("name").collect()}
     assert names == {r.name for r in spark.read.parquet(f"{odd}/company.parquet").select("name").collect()}
+
+
+def test_csv_ids_beyond_double_precision_keep_their_value(spark, scratch):
+    from pyspark.sql import types as T
+
+    spark.createDataFrame([("9007199254740993",), ("1430.0",)], "id string").coalesce(1).write.option("header", True).csv(f"{scratch}/ids")
+    read = read_csv_dimension(spark, f"{scratch}/ids", T.StructType([T.StructField("id", T.LongType())]))
+    assert sorted(r.id for r in read.collect()) == [1430, 9007199254740993]

@@ -121,3 +121,10 @@ def test_streaming_quarantine_routes_every_row_once(spark, odd):
     from hirepulse.operators.events import quarantine_reason
 
     assert quarantine_reason(src).where(F.col("reason").isNotNull()).count() == n_bad
+
+
+def test_streams_read_a_log_stored_as_a_folder_of_parts(spark, sf001, scratch):
+    for name in ("tracking", "company"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for query in (streaming.streaming_hourly_fact, streaming.streaming_quarantine):
+        assert query(spark, scratch).count() == query(spark, sf001).count() > 0
