@@ -52,7 +52,7 @@ def propagate(nodes: DataFrame, n_shards: int) -> DataFrame:
     held = nodes.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("held"))
     groups = (
         held.groupBy("link")
-        .agg(F.sum("held").alias("members"), F.max_by("shard", F.struct("held", -F.col("shard"))).alias("best"))
+        .agg(F.sum("held").alias("members"), F.max_by("shard", F.struct("held", F.xxhash64("link", "shard"))).alias("best"))
         .where("members > 1")
         .withColumnRenamed("link", "of")
     )
