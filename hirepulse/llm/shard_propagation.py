@@ -44,15 +44,15 @@ def quotas(rows: int, n_shards: int) -> list[int]:
     return [rows // n_shards + (s < rows % n_shards) for s in range(n_shards)]
 
 
-def propagate(nodes: DataFrame, n_shards: int) -> DataFrame:
+def propagate(nodes: DataFrame, n_shards: int, turn: int) -> DataFrame:
     """One round: linked documents move to the shard of most of their neighbours, as far as it has room.
 
-    Small groups move whole; a group of more than an eighth of a shard is thinned document by document.
+    Ties and grants are drawn anew every turn, so documents refused once get other chances. Small groups move whole; a group of more than an eighth of a shard is thinned document by document.
     """
     held = nodes.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("held"))
     groups = (
         held.groupBy("link")
-        .agg(F.sum("held").alias("members"), F.max_by("shard", F.struct("held", F.xxhash64("link", "shard"))).alias("best"))
+        .agg(F.sum("held").alias("members"), F.max_by("shard", F.struct("held", F.xxhash64("link", "shard", F.lit(turn)))).alias("best"))
         .where("members > 1")
         .withColumnRenamed("link", "of")
     )
@@ -62,7 +62,7 @@ def propagate(nodes: DataFrame, n_shards: int) -> DataFrame:
     room = [q - n for q, n in zip(quota, shard_counts(wishes.where(~moving), "shard", n_shards))]
     asked = shard_counts(wishes.where(moving), "best", n_shards)
     granted = by_shard(F.col("best"), [max(0.0, min(1.0, r / a)) if a else 1.0 for r, a in zip(room, asked)])
-    ticket = F.when(F.col("members") * 8 > quota[0], share_of("link", "doc_id")).otherwise(share_of("link"))
+    ticket = F.when(F.col("members") * 8 > quota[0], share_of(F.lit(turn), "link", "doc_id")).otherwise(share_of(F.lit(turn), "link"))
     shard = F.when(moving & (ticket < granted), F.col("best")).otherwise(F.col("shard"))
     return wishes.withColumns({"shard": shard, "linked": F.col("members").isNotNull()}).drop("members", "best")
 
@@ -94,7 +94,7 @@ def settle(nodes: DataFrame, n_shards: int) -> DataFrame:
     return placed.select(*[c for c in nodes.columns if c not in ("shard", "bucket", "linked")], to.cast("int").alias("shard"), slot.cast("long").alias("slot"))
 
 
-def balance_shards(nodes: DataFrame, n_shards: int = 16, rounds: int = 3) -> DataFrame:
+def balance_shards(nodes: DataFrame, n_shards: int = 16, rounds: int = 6) -> DataFrame:
     """Add shard (0 to n_shards - 1) and slot (gapless from 0 in each shard) to rows of doc_id, link, size.
 
     A null link links with nothing. Repeated rows are rows of their own, and rows alike in
@@ -102,8 +102,8 @@ def balance_shards(nodes: DataFrame, n_shards: int = 16, rounds: int = 3) -> Dat
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), F.lit(n_shards)).cast("int"))
-    for _ in range(rounds):
-        nodes = propagate(nodes.select("doc_id", "link", "size", "text_crc32", "shard"), n_shards)
+    for turn in range(rounds):
+        nodes = propagate(nodes.select("doc_id", "link", "size", "text_crc32", "shard"), n_shards, turn)
     return settle(nodes.checkpoint(), n_shards)
 
 
