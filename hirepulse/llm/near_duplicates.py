@@ -1,14 +1,16 @@
 """Near-duplicate documents: MinHash bands, odd sketches, then full sets.
 
 Every text becomes the set of its five-word shingles. MinHash samples of a set, cut into
-bands, give the candidates; the same samples folded into a parity bitmap (an odd sketch)
-tell from the number of differing bits which candidates are worth reading; these are
-confirmed on their full sets. Documents with equal sets are one node from the start.
+bands, give the candidates. Further samples, the least shingle hash of each of 1024 ranges,
+are folded into a parity bitmap (an odd sketch). The number of bits in which two bitmaps
+differ tells which candidates are worth reading; these are confirmed on their full sets.
+Documents with equal sets are one node from the start.
 
 Candidates that share a band key are not paired with each other. All are compared with the
-smallest document among them first. Only those not linked to it are then compared with the
-others that share the key and aren't linked to the same document, by sketch within the join. So a group of near copies costs about
-as many comparisons as it has members, and still no link between documents is lost.
+smallest document among them first, and the links found are joined into groups. Where
+documents of several groups share a key, those outside the key's largest group are then
+compared with all documents there that aren't in their own. So a group of near copies costs
+about as many comparisons as it has members, and still no link that changes a group is lost.
 
 Two sets at the threshold meet in some band with a probability of 0.99998.
 """
@@ -29,19 +31,15 @@ from hirepulse.sources.tables import read_table
 
 SHINGLE = 5
 BANDS, ROWS = 24, 6
-#: Samples of a set: the first go into the bands, all into the sketch.
-SAMPLES = 2 * BANDS * ROWS
+#: Bits of a sketch, and ranges of hashes that give it one sample each.
 SKETCH_BITS = 1024
 #: Linked when the intersection is at least so many hundredths of the union.
 LINK_PERCENT = 85
-#: Sketches of sets at the threshold differ in 79 bits on average, with a deviation of 11. Sets that share
-#: two thirds of their union differ in 160.
-MOST_DIFFERING_BITS = 134
 
 _RNG = np.random.default_rng(5)
-_SLOPES = _RNG.integers(0, 1 << 31, (SAMPLES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, (SAMPLES, 1), dtype=np.uint32)
-_SALTS = _RNG.integers(0, 1 << 63, SAMPLES, dtype=np.uint64)
+_SLOPES = _RNG.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RNG.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
+_SALTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
 _FEATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
 
 
@@ -67,15 +65,17 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def sample(shingles: np.ndarray) -> np.ndarray:
     """One MinHash sample per hash function."""
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(SAMPLES, (1 << 32) - 1, np.uint32)
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, (1 << 32) - 1, np.uint32)
     for at in range(0, len(short), 4096):
         np.minimum(least, (short[None, at : at + 4096] * _SLOPES + _SHIFTS).min(1), out=least)
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity bitmap: every sample flips one bit, so equal samples of two sketches cancel out."""
-    bits = mix(samples + _SALTS) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parity bitmap of a sorted set's samples: each flips one bit, so equal samples of two sketches cancel out."""
+    shift = np.uint64(64 - SKETCH_BITS.bit_length() + 1)
+    _, least = np.unique(shingles >> shift, return_index=True)
+    bits = mix(shingles[least] * (_SALTS[1] | np.uint64(1)) + _SALTS[2]) >> shift
     return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
@@ -87,8 +87,8 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for s in shingle_sets(batch.column("text")):
             if len(s):
                 samples = sample(s).astype(np.uint64)
-                keys = mix((samples * (_SALTS | np.uint64(1)))[: BANDS * ROWS].reshape(BANDS, ROWS).sum(1) + band)
-                rows.append((len(s), s.sum().view(np.int64), mix(s ^ _SALTS[0]).sum().view(np.int64), keys.view(np.int64), odd_sketch(samples)))
+                keys = mix((samples * (_SALTS | np.uint64(1))).reshape(BANDS, ROWS).sum(1) + band)
+                rows.append((len(s), s.sum().view(np.int64), mix(s ^ _SALTS[0]).sum().view(np.int64), keys.view(np.int64), odd_sketch(s)))
             else:
                 rows.append((0, None, None, None, None))
         columns = list(zip(*rows)) or [()] * 5
@@ -116,23 +116,51 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def differing_bits(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+def most_differing_bits(total: Column) -> Column:
+    """Bits in which the sketches of two sets just alike enough differ at most, given the sum of their sizes.
+
+    A hash range that holds one shingle of the union flips a bit if only one set has it. A range
+    that holds more flips two if its least shingle isn't shared. The bound lies five deviations
+    and two bits above the expected number.
+    """
+    apart, ranges = 1 - LINK_PERCENT / 100, SKETCH_BITS
+    load = total / (2 - apart) / ranges
+    single = load * F.exp(-load)
+    several = 1 - F.exp(-load) - single
+    flips = apart * ranges * (single + 2 * several)
+    left = F.exp(-4 * flips / SKETCH_BITS)
+    variance = SKETCH_BITS / 4 * (1 - left) - flips * left + 4 * apart * (1 - apart) * ranges * several * left
+    return SKETCH_BITS / 2 * (1 - F.sqrt(left)) + 5 * F.sqrt(F.greatest(variance, F.lit(0))) + 2
+
+
+def may_link(a: str, b: str) -> Column:
+    """Whether two documents can be alike enough, by the sizes of their sets and by their sketches."""
+    sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
+    bits = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
+    return (100 * F.least(*sizes) >= LINK_PERCENT * F.greatest(*sizes)) & (bits <= most_differing_bits(sizes[0] + sizes[1]))
 
 
 def confirmed_links(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Links among pairs (a, b), by sketch first and then by the documents' sets."""
-    sketches, texts = candidates.select("doc_id", "sketch"), candidates.select("doc_id", "text")
-    near = (
-        pairs.join(sketches.toDF("a", "sketch_a"), "a")
-        .join(sketches.toDF("b", "sketch_b"), "b")
-        .where(differing_bits("sketch_a", "sketch_b") <= MOST_DIFFERING_BITS)
-        .select("a", "b")
-    )
-    both = near.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    """Links among pairs (a, b), by the documents' full sets."""
+    texts = candidates.select("doc_id", "text")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint"), "links")
 
 
+def pairs_across_groups(members: DataFrame, traits: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs (a, b) that share a band key, may be linked and aren't in one group yet; each pair once."""
+    grouped = traits.join(components(links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    rows = stored(members.select("band", "doc_id").join(grouped, "doc_id"), "grouped-bands")
+    sizes = rows.groupBy("band", "component").agg(F.count("*").alias("n"))
+    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("groups"))
+    mixed = rows.join(largest.where("groups > 1"), "band").withColumn("outside", F.col("component") != F.col("largest"))
+    x, y = mixed.where("outside").alias("x"), mixed.alias("y")
+    across = (F.col("x.component") != F.col("y.component")) & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id")))
+    first_shared = F.filter(F.zip_with("x.bands", "y.bands", lambda i, j: F.when(i == j, i)), lambda i: i.isNotNull())[0]
+    found = x.join(y, (F.col("x.band") == F.col("y.band")) & across & may_link("x", "y") & (first_shared == F.col("x.band")))
+    return found.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Smallest document of each linked one's group: columns doc_id, component."""
     edges = links.select(F.col("a").alias("node"), F.explode(F.array("a", "b")).alias("key")).union(links.select("b", "b"))
@@ -148,30 +176,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     features = stored(docs.select("doc_id", "text").mapInArrow(describe, _FEATURES), "shingle-features")
     sets = features.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
     )
     nodes = stored(sets, "shingle-sets")
     keys = nodes.select(F.explode("bands").alias("band"), F.col("first_id").alias("doc_id"))
     shared = keys.groupBy("band").agg(F.min("doc_id").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = stored(keys.join(shared, "band"), "shared-bands")
-    sketches = nodes.select(F.col("first_id").alias("doc_id"), "sketch").join(members.select("doc_id").distinct(), "doc_id")
-    texts = docs.select("doc_id", "text").where("doc_id is not null").join(sketches, "doc_id")
+    traits = nodes.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch", "bands").join(members.select("doc_id").distinct(), "doc_id")
+    texts = docs.select("doc_id", "text").where("doc_id is not null").join(traits, "doc_id")
     candidates = stored(texts.dropDuplicates(["doc_id"]), "candidates")
+    traits = candidates.drop("text")
 
     to_head = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
-    links = confirmed_links(to_head, candidates)
-
-    # documents linked to the same one need no comparison: root is the smallest that each is linked to
-    roots = links.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("root"))
-    traits = candidates.select("doc_id", "sketch").join(roots, "doc_id", "left").select("doc_id", "sketch", F.coalesce("root", "doc_id").alias("root"))
-    rest = members.where("doc_id <> head").join(traits, "doc_id")
-    strays = rest.join(links.toDF("doc_id", "head"), ["doc_id", "head"], "left_anti").where("root <> head").select(
-        "band", F.col("doc_id").alias("a"), F.col("sketch").alias("sketch_a"), F.col("root").alias("root_a")
+    near = to_head.join(traits.alias("x"), F.col("a") == F.col("x.doc_id")).join(
+        traits.alias("y"), (F.col("b") == F.col("y.doc_id")) & may_link("x", "y")
     )
-    near = (F.col("root") != F.col("root_a")) & (differing_bits("sketch", "sketch_a") <= MOST_DIFFERING_BITS)
-    others = strays.join(rest.select(F.col("band").alias("at"), "doc_id", "sketch", "root"), (F.col("band") == F.col("at")) & near)
-    pairs = others.select(F.least("a", "doc_id").alias("a"), F.greatest("a", "doc_id").alias("b")).distinct()
-    groups = components(links.union(confirmed_links(pairs, candidates)))
+    links = confirmed_links(near.select("a", "b"), candidates)
+    groups = components(links.union(confirmed_links(pairs_across_groups(members, traits, links), candidates)))
 
     found = nodes.select("set_a", "set_b", F.col("first_id").alias("doc_id")).join(groups, "doc_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")

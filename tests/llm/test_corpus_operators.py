@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from hirepulse.llm import (
@@ -169,3 +170,17 @@ def test_empty_tables(spark, no_rows):
         toxicity.score_toxicity(no_rows, toxicity.train(no_rows, labels)), quality_compression.score_quality(no_rows, quality_compression.train(no_rows, labels)),
     ]
     assert [r.count() for r in results] == [0] * 10
+
+
+def test_sketches_never_rule_out_sets_at_the_threshold(spark):
+    """Random sets of many sizes, whose intersection is 85 hundredths of their union."""
+    rng, pairs = np.random.default_rng(11), []
+    for union in (20, 40, 100, 180, 400, 1000, 4000, 20000):
+        for only_first in (0, union * 3 // 40, union * 3 // 20) * 25:
+            values = rng.integers(0, 1 << 63, union, dtype=np.uint64) * np.uint64(2)
+            apart = union * 3 // 20
+            sets = np.sort(np.concatenate([values[:only_first], values[apart:]])), np.sort(values[only_first:])
+            pairs.append([(len(s), near_duplicates.odd_sketch(s).tolist()) for s in sets])
+    side = "struct<n_shingles: bigint, sketch: array<bigint>>"
+    sketches = spark.createDataFrame(pairs, f"x {side}, y {side}")
+    assert sketches.where(~near_duplicates.may_link("x", "y")).count() == 0
