@@ -51,15 +51,17 @@ def run_batch(
     Staging overwrites the batch's own folder, so rerunning a batch leaves the
     staging area as after one run.
     """
-    batch = extract_since(tracking, lo, hi)
-    fact = build_hourly_fact(batch, company_key_projection(company)).withColumn(
-        "next_cursor", F.lit(str(hi)).cast("timestamp")
-    )
     bid = batch_id(lo, hi)
-    write_staged_csv(fact, staging_dir, bid)
+    stage_events(extract_since(tracking, lo, hi), company, staging_dir, bid, hi)
     return read_staged_csv(spark, staging_dir, STAGED_BATCH, bid), str(hi)
 
 
+def stage_events(events: DataFrame, company: DataFrame, staging_dir: str, bid: str, next_cursor) -> None:
+    """Aggregate extracted events and stage their fact rows under a batch id, replacing an earlier try."""
+    fact = build_hourly_fact(events, company_key_projection(company))
+    write_staged_csv(fact.withColumn("next_cursor", F.lit(str(next_cursor)).cast("timestamp")), staging_dir, bid)
+
+
 def incremental_batch(
     spark: SparkSession, data_dir: str, lo: str = DEFAULT_CURSOR, hi: str = "2026-03-16 00:00:00",
     staging_dir: str | None = None,
@@ -208,8 +210,8 @@ def backfill_date_range(
     """Recompute the fact for event dates in ``[first_date, last_date]`` and replace those partitions.
 
     Only the partitions of the range are rewritten (dynamic partition
-    overwrite); the others stay as they were. Running it twice gives the same
-    table.
+    overwrite); the others stay as they were. Dates of the range that no longer
+    have events lose their old rows. Running it twice gives the same table.
     """
     use_utc(spark)
     table_dir = table_dir or new_folder(spark, "tables/fact_by_date")
@@ -217,6 +219,13 @@ def backfill_date_range(
     fact = build_hourly_fact(
         read_tracking(spark, data_dir), company_key_projection(read_table(spark, data_dir, "company"))
     ).where(in_range)
+    if table_exists(spark, table_dir):
+        staged = new_folder(spark, "staging/backfill")
+        fact.write.parquet(staged)
+        fact = spark.read.schema(FACT).parquet(staged)
+        stored = spark.read.schema(FACT).parquet(table_dir).where(in_range).select("Date").distinct()
+        for (date,) in stored.join(fact.select("Date").distinct(), "Date", "left_anti").collect():
+            fact.limit(0).drop("Date").write.mode("overwrite").parquet(f"{table_dir}/Date={date}")
     (
         fact.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -242,29 +251,43 @@ def fact_as_text(fact: DataFrame) -> DataFrame:
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str) -> None:
-    """Create the text-typed ``result`` table and its load ledger unless they exist."""
+    """Create the text-typed ``result`` table and its load ledger unless they exist.
+
+    ``result`` reads every folder below its own, one for each loaded batch.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     columns = ", ".join(f"`{c}` STRING" for c in FACT_COLUMNS)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.result ({columns}) USING parquet")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {database}.result ({columns}) USING parquet "
+        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}/result'"
+    )
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {database}.result_loads (batch_id STRING, loaded_at TIMESTAMP) USING parquet"
     )
 
 
-def load_staged_batches(spark: SparkSession, staging_dir: str, database: str) -> list[str]:
-    """Load every staged batch not loaded before into ``result``, by position; returns loaded ids."""
-    staged = spark.read.schema(STAGED_BATCH).option("header", True).csv(staging_dir)
-    ids = [r[0] for r in staged.select("batch_id").distinct().collect()]
-    done = {r[0] for r in spark.table(f"{database}.result_loads").select("batch_id").collect()}
-    loaded = []
-    for bid in sorted(set(ids) - done):
-        batch = staged.where(F.col("batch_id") == bid).select(FACT_COLUMNS)
-        fact_as_text(batch).write.insertInto(f"{database}.result")
+def load_staged_batches(
+    spark: SparkSession, staging_dir: str, database: str, batch_ids: list[str] | None = None
+) -> list[str]:
+    """Load staged batches not loaded before into ``result``, by position; returns loaded ids.
+
+    Without ``batch_ids`` all staged batches are considered. Each batch has a folder of its own in the table,
+    so a load repeated after a crash replaces its rows and never doubles them.
+    """
+    if batch_ids is None:
+        staged = spark.read.schema(STAGED_BATCH).option("header", True).csv(staging_dir)
+        batch_ids = [r[0] for r in staged.select("batch_id").distinct().collect()]
+    ledger = spark.table(f"{database}.result_loads").where(F.col("batch_id").isin(batch_ids))
+    pending = sorted(set(batch_ids) - {r[0] for r in ledger.select("batch_id").collect()})
+    location = spark.catalog.getDatabase(database).locationUri
+    for bid in pending:
+        batch = read_staged_csv(spark, staging_dir, STAGED_BATCH, bid).select(FACT_COLUMNS)
+        fact_as_text(batch).write.mode("overwrite").parquet(f"{location}/result/{bid}")
+        spark.catalog.refreshTable(f"{database}.result")
         spark.createDataFrame(
             [(bid, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], "batch_id string, loaded_at timestamp"
         ).write.insertInto(f"{database}.result_loads")
-        loaded.append(bid)
-    return loaded
+    return pending
 
 
 def warehouse_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -301,48 +324,71 @@ def scheduled_run(
     """One scheduled run over a persistent state folder.
 
     Generates events from the dimensions and appends them to the run's event
-    table (read together with the source event log), extracts what was stored
-    after the saved cursor, aggregates and stages the batch as CSV, loads it
-    into the text warehouse once, and saves the new cursor. New events are
-    stamped in the ``window_seconds`` after both the cursor and the latest
-    stored time, so every one of them is extracted by this run. Returns the
-    rows of the warehouse table.
+    table, extracts what that table and the source event log stored since the
+    last run, aggregates and stages the batch as CSV, loads it into the text
+    warehouse once, and saves the new cursors. Returns the rows of the
+    warehouse table.
+
+    The two logs have a cursor each. That of the source log never passes its
+    latest stored time, so what is stored later is always extracted later. New
+    events are stamped in the ``window_seconds`` after all earlier ones. A run
+    writes down its bounds first; one that died is repeated with the same
+    bounds, and each of its writes replaces that of the first try.
     """
-    from functools import reduce
-
     from hirepulse.operators.synth import generate_tracking_events
-    from hirepulse.sources.staging import append_events, read_event_table
+    from hirepulse.sources.staging import read_event_table
     from hirepulse.sources.tables import read_dimension
 
     use_utc(spark)
-    appended_dir, cursor_dir = f"{state_dir}/tracking_appended", f"{state_dir}/cursor"
+    appended_dir, cursor_dir, plan_dir = (f"{state_dir}/{name}" for name in ("tracking_appended", "cursor", "planned"))
     base = read_tracking(spark, data_dir)
     job = read_dimension(spark, data_dir, "job")
     pubs = read_dimension(spark, data_dir, "master_publisher")
-    stores = [base] + ([read_event_table(spark, appended_dir)] if table_exists(spark, appended_dir) else [])
-    latest = latest_stored_ts(reduce(DataFrame.unionByName, stores)) or DEFAULT_CURSOR
-    lo = (
-        spark.read.parquet(cursor_dir).agg(F.date_format(F.max("hi"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-        if table_exists(spark, cursor_dir)
-        else DEFAULT_CURSOR
+    done, plan = _latest_run(spark, cursor_dir), _latest_run(spark, plan_dir)
+    if plan is None or (done is not None and done["hi"] == plan["hi"]):
+        lo, source_lo = (done["hi"], done["source_hi"]) if done else (DEFAULT_CURSOR, DEFAULT_CURSOR)
+        source_hi = max(latest_stored_ts(base) or source_lo, source_lo)
+        window_start = _shift(max(source_hi, lo), 1, spark)
+        plan = {
+            "lo": lo, "hi": _shift(window_start, window_seconds - 1, spark), "source_lo": source_lo,
+            "source_hi": source_hi, "window_start": window_start, "window_seconds": window_seconds,
+            "n_events": job.count() if n_events is None else n_events, "seed": seed,
+        }
+        _save_run(spark, plan, plan_dir)
+    bid = batch_id(plan["lo"], plan["hi"])
+    node_offset = zlib.crc32(f"{plan['hi']}|{plan['seed']}".encode()) << 8
+    events = generate_tracking_events(
+        spark, job, pubs, plan["n_events"], plan["seed"], plan["window_start"], plan["window_seconds"], node_offset
     )
-    window_start = _shift(max(latest, lo), 1, spark)
-    hi = _shift(window_start, window_seconds - 1, spark)
-    n = job.count() if n_events is None else n_events
-    node_offset = zlib.crc32(f"{hi}|{seed}".encode()) << 8
-    events = generate_tracking_events(spark, job, pubs, n, seed, window_start, window_seconds, node_offset)
-    append_events(events, appended_dir)
-    store = base.unionByName(read_event_table(spark, appended_dir))
+    run_events = f"{appended_dir}/run={bid}"
+    events.write.mode("overwrite").parquet(run_events)
+    batch = extract_since(base, plan["source_lo"], plan["source_hi"]).unionByName(read_event_table(spark, run_events))
     database = "warehouse_" + re.sub(r"[^0-9a-z]", "", state_dir.lower())[-24:]
     create_warehouse(spark, database, f"{state_dir}/warehouse")
-    run_batch(spark, store, read_table(spark, data_dir, "company"), f"{state_dir}/staging", lo, hi)
-    load_staged_batches(spark, f"{state_dir}/staging", database)
-    spark.createDataFrame([(hi,)], "hi string").select(F.col("hi").cast("timestamp")).write.mode(
-        "append"
-    ).parquet(cursor_dir)
+    stage_events(batch, read_table(spark, data_dir, "company"), f"{state_dir}/staging", bid, plan["hi"])
+    load_staged_batches(spark, f"{state_dir}/staging", database, [bid])
+    _save_run(spark, plan, cursor_dir)
     return spark.table(f"{database}.result")
 
 
+RUN = (
+    "lo string, hi string, source_lo string, source_hi string, window_start string, window_seconds int, "
+    "n_events bigint, seed bigint"
+)
+
+
+def _latest_run(spark: SparkSession, folder: str) -> dict | None:
+    """The bounds of the latest run written down in a folder, or None."""
+    if not table_exists(spark, folder):
+        return None
+    row = spark.read.schema(RUN).parquet(folder).orderBy(F.desc("hi")).first()
+    return row and row.asDict()
+
+
+def _save_run(spark: SparkSession, run: dict, folder: str) -> None:
+    spark.createDataFrame([run], RUN).write.mode("append").parquet(folder)
+
+
 def end_to_end_run(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """One scheduled run from a fresh state folder: generate, append, extract, aggregate, stage, load."""
     return scheduled_run(spark, data_dir, new_folder(spark, "runs/scheduled"), seed=seed)

@@ -326,6 +326,65 @@ def test_scheduled_runs_advance_the_cursor(spark, odd, scratch):
     assert spark.read.parquet(f"{scratch}/tracking_appended").count() == 80
 
 
+def _copy_tables(spark, source, target, tracking):
+    for name in ("job", "master_publisher", "company"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    tracking.write.parquet(f"{target}/tracking.parquet")
+
+
+def test_scheduled_run_takes_up_events_stored_soon_after_the_last_ones(spark, odd, scratch):
+    tracking = spark.read.parquet(f"{odd}/tracking.parquet")
+    _copy_tables(spark, odd, f"{scratch}/data", tracking)
+    before = _events_in(incremental.scheduled_run(spark, f"{scratch}/data", f"{scratch}/state", n_events=20, seed=1))
+    latest = tracking.agg(F.max("ts")).first()[0]
+    late = incremental.extract_since(tracking, "2000-01-01 00:00:00").where("custom_track = 'click'")
+    late = late.where(incremental.is_timeuuid("create_time")).limit(1).withColumn("ts", F.lit(latest) + F.expr("interval 60 seconds"))
+    late.write.mode("append").parquet(f"{scratch}/data/tracking.parquet")
+    after = _events_in(incremental.scheduled_run(spark, f"{scratch}/data", f"{scratch}/state", n_events=20, seed=2))
+    assert after - before == 21
+
+
+@pytest.mark.parametrize("step", ["stage_events", "load_staged_batches", "_save_run"])
+def test_a_scheduled_run_that_died_is_repeated_without_doubling(spark, odd, scratch, monkeypatch, step):
+    want = _events_in(incremental.scheduled_run(spark, odd, f"{scratch}/whole", n_events=20, seed=1))
+    real = getattr(incremental, step)
+
+    def dies(*args):
+        if step != "_save_run" or args[-1].endswith("planned"):
+            real(*args)
+        if step != "_save_run" or args[-1].endswith("cursor"):
+            raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, step, dies)
+        with pytest.raises(RuntimeError):
+            incremental.scheduled_run(spark, odd, f"{scratch}/died", n_events=20, seed=1)
+    assert _events_in(incremental.scheduled_run(spark, odd, f"{scratch}/died", n_events=20, seed=9)) == want
+
+
+def test_a_load_repeated_without_its_ledger_entry_replaces_its_rows(spark, odd, scratch):
+    incremental.create_warehouse(spark, "wh_retry_test", f"{scratch}/wh")
+    incremental.run_batch(
+        spark, spark.read.parquet(f"{odd}/tracking.parquet"), spark.read.parquet(f"{odd}/company.parquet"),
+        f"{scratch}/staging", "2000-01-01 00:00:00", "2026-03-10 00:00:00",
+    )
+    incremental.load_staged_batches(spark, f"{scratch}/staging", "wh_retry_test")
+    once = spark.table("wh_retry_test.result").count()
+    spark.sql("TRUNCATE TABLE wh_retry_test.result_loads")
+    assert incremental.load_staged_batches(spark, f"{scratch}/staging", "wh_retry_test")
+    assert spark.table("wh_retry_test.result").count() == once > 0
+
+
+def test_backfill_empties_dates_that_no_longer_have_events(spark, sf001, scratch):
+    tracking = spark.read.parquet(f"{sf001}/tracking.parquet")
+    incremental.backfill_date_range(spark, sf001, table_dir=f"{scratch}/fact")
+    event_date = F.to_date(incremental.timeuuid_unix_seconds_unchecked("create_time").cast("timestamp"))
+    valid = tracking.where(incremental.is_timeuuid("create_time"))
+    _copy_tables(spark, sf001, f"{scratch}/data", valid.where(event_date != "2026-03-11"))
+    left = incremental.backfill_date_range(spark, f"{scratch}/data", table_dir=f"{scratch}/fact")
+    assert {str(r.Date) for r in left.select("Date").distinct().collect()} == {f"2026-03-{d:02}" for d in (9, 10, 12, 13, 14, 15)}
+
+
 def test_fused_fact_equals_merged_per_type_aggregates(spark, odd):
     merged = fact.merge_metrics_full_outer(spark, odd).fillna(0)
     fused = fact.hourly_performance_by_job_company(spark, odd)
