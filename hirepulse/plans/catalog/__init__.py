@@ -81,7 +81,10 @@ def ingest_tracking(spark: SparkSession, data_dir: str, root: str | None = None)
         F.col("ts").isNull(), F.lit("null_ts")
     )
     tagged = raw.withColumn("reason", reason)
-    tagged.where(F.col("reason").isNotNull()).write.mode("append").parquet(f"{root}/quarantine")
+    bad, quarantine_dir = tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine"
+    if table_exists(spark, quarantine_dir):  # a rerun adds only what isn't there yet
+        bad = bad.exceptAll(spark.read.parquet(quarantine_dir).select(bad.columns))
+    bad.write.mode("append").parquet(quarantine_dir)
     good = latest_write_wins(tagged.where(F.col("reason").isNull()).select(TRACKING_COLUMNS))
     events_dir = f"{root}/events"
 

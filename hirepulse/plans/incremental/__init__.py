@@ -12,6 +12,8 @@ import datetime as dt
 import re
 import uuid
 import zlib
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from hirepulse.operators.events import counted_events, extract_since
 from hirepulse.plans.fact import build_hourly_fact
 from hirepulse.schemas import DEFAULT_CURSOR, FACT, FACT_COLUMNS, KEY
 from hirepulse.session import new_folder, shared_dir, use_utc
-from hirepulse.sources.keyed import table_exists, upsert
+from hirepulse.sources.keyed import merged_copy, replace_partitions, table_exists
 from hirepulse.sources.staging import read_staged_csv, write_staged_csv
 from hirepulse.sources.tables import read_table, read_tracking
 
@@ -149,37 +151,50 @@ def daily_batches(first_lo: str, first_hi: str, last_hi: dt.datetime) -> list[tu
     return ranges
 
 
+MERGE_PLAN = "copy string, batch_ids array<string>"
+
+
+def _finish_merge(spark: SparkSession, table_dir: str, ledger_dir: str, copy: str, ids: list[str]) -> None:
+    """Put a merged copy in place and record its batches; repeating it after a crash gives the same table."""
+    replace_partitions(spark.read.schema(FACT).parquet(copy).select(FACT_COLUMNS), table_dir, "Date")
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(b, now) for b in ids], "batch_id string, merged_at timestamp").write.mode("append").parquet(ledger_dir)
+
+
 def merge_batches(
     spark: SparkSession, tracking: DataFrame, company: DataFrame, table_dir: str, ledger_dir: str,
-    batches: list[tuple[str, str]],
+    batches: list[tuple[str, str]], at_once: int = 400,
 ) -> list[str]:
     """Merge the stored-time batches ``(lo, hi]`` not merged before into the keyed fact.
 
-    The pending batches are read in one scan (an OR of their ``ts`` ranges,
-    pushed to the source), aggregated as the hourly fact and upserted by key:
-    new keys are inserted, existing keys get their additive measures summed and
-    ``bid_set`` recomputed; only the Date partitions touched are rewritten.
-    Summing per-batch facts equals the fact of their union, so merging several
-    pending batches at once is the same as merging them one by one. Each batch
-    id is then recorded in the ledger, and a recorded batch is never merged
-    again. Returns the ids merged.
+    The first pending batch is merged alone and the others ``at_once`` at a time. Each
+    group is read in one scan (an OR of its ``ts`` ranges, pushed to the source),
+    aggregated as the hourly fact and merged by key: new keys are inserted, existing keys
+    get their additive measures summed and ``bid_set`` recomputed; only the Date partitions
+    touched are rewritten. Returns the ids merged, a recorded batch is never merged again.
+
+    The merged partitions are first written beside the table, then noted down together with
+    their batch ids, and only then put in place. A run that finds such a note without its
+    batches in the ledger finishes that merge from the copy, so a crash at any point
+    neither loses nor doubles a batch.
     """
-    done = merged_batch_ids(spark, ledger_dir)
-    pending = [(lo, hi) for lo, hi in batches if batch_id(lo, hi) not in done]
-    if not pending:
-        return []
-    in_pending = None
-    for lo, hi in pending:
-        cond = (F.col("ts") > F.lit(lo).cast("timestamp")) & (F.col("ts") <= F.lit(hi).cast("timestamp"))
-        in_pending = cond if in_pending is None else in_pending | cond
-    fact = build_hourly_fact(tracking.where(in_pending), company_key_projection(company))
-    upsert(spark, table_dir, fact, KEY, "Date", merge=_add_measures)
-    ids = [batch_id(lo, hi) for lo, hi in pending]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(b, now) for b in ids], "batch_id string, merged_at timestamp").write.mode(
-        "append"
-    ).parquet(ledger_dir)
-    return ids
+    done, plans_dir = merged_batch_ids(spark, ledger_dir), f"{ledger_dir.rstrip('/')}__planned"
+    finished = []
+    if table_exists(spark, plans_dir):
+        for plan in spark.read.schema(MERGE_PLAN).parquet(plans_dir).where(~F.arrays_overlap("batch_ids", F.array(*map(F.lit, sorted(done) or [""])))).collect():
+            _finish_merge(spark, table_dir, ledger_dir, plan["copy"], plan["batch_ids"])
+            finished += plan["batch_ids"]
+    pending = [(lo, hi) for lo, hi in batches if batch_id(lo, hi) not in done.union(finished)]
+    for group in [pending[:1], *(pending[at : at + at_once] for at in range(1, len(pending), at_once))]:
+        if not group:
+            continue
+        ranges = [(F.col("ts") > F.lit(lo).cast("timestamp")) & (F.col("ts") <= F.lit(hi).cast("timestamp")) for lo, hi in group]
+        fact = build_hourly_fact(tracking.where(reduce(or_, ranges)), company_key_projection(company))
+        copy, ids = merged_copy(spark, table_dir, fact, KEY, "Date", merge=_add_measures), [batch_id(lo, hi) for lo, hi in group]
+        spark.createDataFrame([(copy, ids)], MERGE_PLAN).coalesce(1).write.mode("append").parquet(plans_dir)
+        _finish_merge(spark, table_dir, ledger_dir, copy, ids)
+        finished += ids
+    return finished
 
 
 def merge_fact_upsert(

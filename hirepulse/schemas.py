@@ -94,6 +94,9 @@ DIMENSIONS: dict[str, T.StructType] = {
         ("name", _S), ("budget_group", _D), ("status", _I), ("company_id", _L),
         ("campaign_id", _L), ("number_of_pacing", _I),
     ),
+    "campaign": _with_audit(
+        ("name", _S), ("budget", _D), ("status", _I), ("company_id", _L), ("start_date", _TS), ("end_date", _TS),
+    ),
     "application": _with_audit(
         ("first_name", _S), ("last_name", _S), ("phone_number", _S), ("city", _S),
         ("postal_code", _S), ("status", _I), ("cv_url", _S), ("is_review", _I), ("is_match", _I),

@@ -44,6 +44,36 @@ def in_partitions(updates: DataFrame, partition_col: str) -> F.Column:
     return cond
 
 
+def merged_copy(
+    spark: SparkSession,
+    table_dir: str,
+    updates: DataFrame,
+    key: list[str],
+    partition_col: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+) -> str:
+    """Write the touched partitions as they will be after an upsert to a fresh folder; the table stays as it is."""
+    columns = updates.columns
+    run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
+    if not table_exists(spark, table_dir):
+        updates.write.parquet(f"{run_dir}/merged")
+        return f"{run_dir}/merged"
+    updates.write.parquet(f"{run_dir}/updates")
+    updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
+    stored = spark.read.parquet(table_dir).where(in_partitions(updates, partition_col)).select(columns)
+    if merge is None:
+        merged = stored.join(updates.select(key).distinct(), key, "left_anti").unionByName(updates)
+    else:
+        merged = merge(stored, updates).select(columns)
+    merged.write.parquet(f"{run_dir}/merged")
+    return f"{run_dir}/merged"
+
+
+def replace_partitions(rows: DataFrame, table_dir: str, partition_col: str) -> None:
+    """Overwrite just the partitions that the rows fall in. Doing it again changes nothing."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_dir)
+
+
 def upsert(
     spark: SparkSession,
     table_dir: str,
@@ -61,25 +91,9 @@ def upsert(
     table; a merge writes them to a fresh folder beside the table and every
     later step reads that copy.
     """
-    columns = updates.columns
     if table_exists(spark, table_dir):
-        run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
-        updates.write.parquet(f"{run_dir}/updates")
-        updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
-        stored = spark.read.parquet(table_dir).where(in_partitions(updates, partition_col)).select(columns)
-        if merge is None:
-            kept = stored.join(updates.select(key).distinct(), key, "left_anti")
-            merged = kept.unionByName(updates)
-        else:
-            merged = merge(stored, updates).select(columns)
-        merged.write.parquet(f"{run_dir}/merged")
-        updates = spark.read.parquet(f"{run_dir}/merged").select(columns)
-    (
-        updates.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(table_dir)
-    )
+        updates = spark.read.parquet(merged_copy(spark, table_dir, updates, key, partition_col, merge)).select(updates.columns)
+    replace_partitions(updates, table_dir, partition_col)
 
 
 def hash_bucket(cols: list[str], buckets: int) -> F.Column:

@@ -45,6 +45,15 @@ def tracking_files(spark: SparkSession, data_dir: str) -> tuple[str, str]:
     return (data_dir, "tracking.parquet") if single else (path, "*.parquet")
 
 
+def intake(spark: SparkSession, data_dir: str, source_dir: str | None) -> DataFrame:
+    """Events that land in ``source_dir``, or those of the stored event log without one.
+
+    Jobs that also get a ``root`` keep their checkpoint and tables there, so the next run
+    with the same two folders takes up only new files.
+    """
+    return event_stream(spark, source_dir) if source_dir else event_stream(spark, *tracking_files(spark, data_dir))
+
+
 def run_to_end(query_builder, checkpoint_dir: str, sink: Callable[[DataFrame, int], None], mode: str) -> None:
     """Process everything available now (``availableNow``), then stop."""
     q = (
@@ -131,17 +140,19 @@ def _first_arrival(c: str) -> F.Column:
     return F.min(ordered).getField("d").alias(c)
 
 
-def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_dedup_events(
+    spark: SparkSession, data_dir: str, source_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Each event's earliest arrival, keyed by ``create_time`` as stored, kept across restarts.
 
     The state store holds one running minimum per ``create_time`` (the set of
     events seen so far); each micro-batch upserts the changed keys.
     """
     use_utc(spark)
-    root = new_folder(spark, "streams/dedup")
+    root = root or new_folder(spark, "streams/dedup")
     table_dir = f"{root}/events"
     others = [c for c in TRACKING_COLUMNS if c != "create_time"]
-    stream = event_stream(spark, *tracking_files(spark, data_dir)).groupBy("create_time").agg(
+    stream = intake(spark, data_dir, source_dir).groupBy("create_time").agg(
         *[_first_arrival(c) for c in others]
     )
 
@@ -155,15 +166,17 @@ def streaming_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(TRACKING_COLUMNS)
 
 
-def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_quarantine(
+    spark: SparkSession, data_dir: str, source_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Route bad events to a quarantine sink and clean events to a clean sink as they arrive.
 
     Each micro-batch is written once, split by route, under its own epoch
     folder; a replayed epoch overwrites its own folder. Returns the quarantine sink.
     """
-    root = new_folder(spark, "streams/quarantine")
+    root = root or new_folder(spark, "streams/quarantine")
     sink_dir = f"{root}/routed"
-    stream = quarantine_reason(event_stream(spark, *tracking_files(spark, data_dir))).withColumn(
+    stream = quarantine_reason(intake(spark, data_dir, source_dir)).withColumn(
         "route", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
     )
 
@@ -177,13 +190,15 @@ def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.where(F.col("route") == "quarantine").select(*TRACKING_COLUMNS, "reason")
 
 
-def streaming_publisher_window_counts(spark: SparkSession, data_dir: str, minutes: int = 5) -> DataFrame:
+def streaming_publisher_window_counts(
+    spark: SparkSession, data_dir: str, minutes: int = 5, source_dir: str | None = None, root: str | None = None
+) -> DataFrame:
     """Events and spend per publisher, five-minute event-time window and type; nothing dropped as late."""
     use_utc(spark)
-    root = new_folder(spark, "streams/publisher_windows")
+    root = root or new_folder(spark, "streams/publisher_windows")
     table_dir = f"{root}/counts"
     width = minutes * 60
-    ev = event_stream(spark, *tracking_files(spark, data_dir)).where(
+    ev = intake(spark, data_dir, source_dir).where(
         F.col("custom_track").isin(list(EVENT_TYPES)) & is_timeuuid("create_time")
     )
     start = floor_div(timeuuid_unix_seconds_unchecked("create_time"), width) * F.lit(width)

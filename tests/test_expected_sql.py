@@ -22,6 +22,7 @@ PACKAGES = [
     "hirepulse.plans.applicants",
     "hirepulse.plans.incremental",
     "hirepulse.plans.catalog",
+    "hirepulse.plans.campaigns",
     "hirepulse.streaming",
 ]
 

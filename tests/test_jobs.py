@@ -450,6 +450,28 @@ def test_merging_batches_in_two_runs_equals_one_run(spark, odd, scratch):
     assert split == whole
 
 
+@pytest.mark.parametrize("step", ["replace_partitions", "_finish_merge", "after replacing"])
+def test_merge_that_dies_between_writes_is_finished_by_the_next_run(spark, scratch, monkeypatch, step):
+    d = write_tables(spark, f"{scratch}/in", [ev(v1(T0), job=5), ev(v1(T0, 2), job=5), ev(v1(T0, 3), job=6)], company_ids=[5])
+    tracking, company = spark.read.schema(TRACKING).parquet(f"{d}/tracking.parquet"), spark.read.parquet(f"{d}/company.parquet")
+    run = lambda: incremental.merge_batches(
+        spark, tracking, company, f"{scratch}/fact", f"{scratch}/ledger", [("2000-01-01 00:00:00", "2100-01-01 00:00:00")]
+    )
+    replace = incremental.replace_partitions
+
+    def die(*args):
+        if step == "after replacing":
+            replace(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "replace_partitions" if step == "after replacing" else step, die)
+        with pytest.raises(RuntimeError):
+            run()
+    assert len(run()) == 1 and run() == []
+    assert {r.job_id: r.clicks for r in spark.read.parquet(f"{scratch}/fact").collect()} == {5: 2, 6: 1}
+
+
 def test_staged_csv_has_header_and_empty_null_company(spark, scratch):
     import glob
 
@@ -475,6 +497,8 @@ def test_ingest_keys_are_unique_and_lower_case(spark, odd, scratch):
     assert out.where(F.col("create_time") != F.lower("create_time")).count() == 0
     quarantined = spark.read.parquet(f"{scratch}/quarantine").groupBy("reason").count().collect()
     assert {r.reason for r in quarantined} <= {"bad_create_time", "null_ts"}
+    catalog.ingest_tracking(spark, odd, root=scratch)
+    assert sum(r["count"] for r in quarantined) == spark.read.parquet(f"{scratch}/quarantine").count()
 
 
 def test_batch_windows_cover_every_stored_row(spark, odd):

@@ -128,3 +128,15 @@ def test_streams_read_a_log_stored_as_a_folder_of_parts(spark, sf001, scratch):
         spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     for query in (streaming.streaming_hourly_fact, streaming.streaming_quarantine):
         assert query(spark, scratch).count() == query(spark, sf001).count() > 0
+
+
+def test_intake_resumes_from_a_callers_folder(spark, odd, scratch):
+    rows = spark.read.schema(TRACKING).parquet(f"{odd}/tracking.parquet")
+    early = F.coalesce(F.col("ts") < "2026-03-10", F.lit(True))
+    for part in (rows.where(early), rows.where(~early)):
+        part.write.mode("append").parquet(f"{scratch}/landing")
+        counts = streaming.streaming_publisher_window_counts(spark, odd, source_dir=f"{scratch}/landing", root=f"{scratch}/windows")
+        bad = streaming.streaming_quarantine(spark, odd, source_dir=f"{scratch}/landing", root=f"{scratch}/quarantine")
+    whole = streaming.streaming_publisher_window_counts(spark, odd).drop("spend")
+    assert counts.drop("spend").exceptAll(whole).isEmpty() and whole.exceptAll(counts.drop("spend")).isEmpty()
+    assert bad.count() == streaming.streaming_quarantine(spark, odd).count()
