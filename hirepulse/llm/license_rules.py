@@ -10,7 +10,7 @@ ranking kind, or of the same kind but longer, is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirepulse.llm.text import WORD_CHARS, alnum_words, count_words, fold_case
@@ -98,6 +98,31 @@ def phrase_places(words: str) -> str:
     return f"concat({', '.join(parts)})"
 
 
+def match_places(text: str, pattern: str, matches: str) -> str:
+    """SQL: array of (start, stop) of all matches, from the lengths of the matches and of the text between them."""
+    return (
+        f"if(size({matches}) > 0, aggregate("
+        f"zip_with({matches}, slice(split({text}, {pattern}), 1, size({matches})), (found, gap) -> struct(found, gap)),"
+        " struct(1 as at, cast(array() as array<struct<start:int,stop:int>>) as places),"
+        " (done, m) -> struct(done.at + length(m.gap) + length(m.found) as at, concat(done.places, array(struct("
+        "done.at + length(m.gap) as start, done.at + length(m.gap) + length(m.found) as stop))) as places),"
+        " done -> done.places), null)"
+    )
+
+
+def inside_another() -> Column:
+    """Whether a match lies inside one of a higher rank, or inside a longer one of its own rank, in the same document."""
+    starts = Window.partitionBy("doc_id", "twin").orderBy("start")
+    before = starts.rangeBetween(Window.unboundedPreceding, -1)
+    inside = F.lit(False)
+    for rank in range(1, len(STATEMENTS) + 1):
+        stop = F.when(F.col("rank") == rank, F.col("stop"))
+        reached, reached_before = F.max(stop).over(starts), F.max(stop).over(before)
+        same = (F.col("rank") == rank) & ((reached > F.col("stop")) | F.coalesce(reached_before >= F.col("stop"), F.lit(False)))
+        inside |= F.coalesce(((F.col("rank") < rank) & (reached >= F.col("stop"))) | same, F.lit(False))
+    return inside
+
+
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row a document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, detections.
 
@@ -116,32 +141,27 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     tried = gated.select(
         "*", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(found, F.array().cast("array<string>")))).alias("word")
     ).join(F.broadcast(rule_table(docs.sparkSession)), F.col("word") == F.col("keyword"), "left")
-    matches = F.array_distinct(F.regexp_extract_all("text", F.col("pattern"), F.lit(0)))
     base = F.when(F.col("word").isNull() & F.col("text").isNotNull(), F.expr(phrase_places("words")))
-    rows = (
+    hits = (
         tried.withColumn("words", F.when(F.col("word").isNull() & F.col("text").isNotNull(), alnum_words(fold_case(F.col("text")))))
         .withColumn("places", base)
-        .withColumn("matches", F.when(F.col("pattern").isNotNull(), matches))
+        .withColumn("matches", F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
+        .where("word is null or size(matches) > 0")
         .select(
-            "doc_id", "twin", "n_words", "places", F.col("word").isNull().alias("itself"),
-            F.expr("transform(matches, m -> struct(locate(m, text) as start, locate(m, text) + length(m) as stop, label, rank, sure))").alias("hits"),
+            "doc_id", "twin", "n_words", "places", F.col("word").isNull().alias("itself"), "label", "rank", "sure",
+            F.explode_outer(F.expr(match_places("text", "pattern", "matches"))).alias("place"),
         )
-        .where("itself or size(hits) > 0")
+        .select("*", "place.start", "place.stop")
     )
+    detection = F.when(F.col("start").isNotNull() & ~inside_another(), F.struct("start", "stop", "label", "rank", "sure"))
     return (
-        rows.groupBy("doc_id", "twin")
+        hits.withColumn("detection", detection)
+        .groupBy("doc_id", "twin")
         .agg(
             F.first("n_words").alias("n_words"), F.first("places", ignorenulls=True).alias("places"),
-            F.flatten(F.collect_list("hits")).alias("hits"), F.count_if("itself").cast("int").alias("rows"),
+            F.collect_set("detection").alias("detections"), F.count_if("itself").cast("int").alias("rows"),
         )
         .withColumn("places", F.coalesce("places", F.expr("array()").cast("array<struct<at:bigint,label:string>>")))
-        .withColumn(
-            "detections",
-            F.expr(
-                "array_distinct(filter(hits, x -> not exists(hits, y -> y.start <= x.start and y.stop >= x.stop"
-                " and (y.rank > x.rank or (y.rank = x.rank and y.stop - y.start > x.stop - x.start)))))"
-            ),
-        )
         .withColumn("rows", F.explode(F.sequence(F.lit(1), F.col("rows"))))
         .select(
             "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),

@@ -141,6 +141,20 @@ def test_licenses(corpus, rows):
     assert all(found[i].n_words == len(ALNUM.findall(fold(t))) for i, t in rows)
 
 
+def license_labels(spark, texts):
+    """Labels and score of made-up license notices."""
+    found = by_id(license_rules.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    return [(found[i].labels, found[i].score) for i in range(len(texts))]
+
+
+def test_licenses_whose_name_stands_in_an_earlier_one(spark):
+    texts = ["SPDX-License-Identifier: LGPL-3.0 OR GPL-3.0", "License: AGPL-3.0. Ünder License: GPL-3.0, GPL-3.0", "SPDX-License-Identifier: LGPL-3.0"]
+    assert license_labels(spark, texts) == [("gpl-3.0,lgpl-3.0", 1.0), ("agpl-3.0,gpl-3.0", 0.8), ("lgpl-3.0", 1.0)]
+    docs = spark.createDataFrame([(1, texts[1])] * 2, "doc_id long, text string")
+    for r in license_rules.scan_licenses(docs).collect():
+        assert sorted(texts[1][d.start - 1 : d.stop - 1] for d in r.detections) == ["GPL-3.0", "License: AGPL-3.0", "License: GPL-3.0"]
+
+
 def test_text_rules(corpus, rows):
     found = by_id(quality_divergence.apply_rules(corpus, quality_divergence.References(corpus)))
     for i, text in rows:
