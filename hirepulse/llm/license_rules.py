@@ -3,8 +3,8 @@
 Every license family comes with a keyword and the ways its name is written. Each name
 is looked for in several kinds of statement (a machine-readable tag, a grant, a notice,
 a web address, the bare name), which gives some hundreds of regular expressions. Only
-texts with a license word are looked at, and only the rules whose keyword stands in the
-text are tried. Where detections overlap, one that lies inside a detection of a higher
+the rules whose keyword stands in the text are tried. A bare name that also means other
+things counts only in texts with a license word. Where detections overlap, one that lies inside a detection of a higher
 ranking kind, or of the same kind but longer, is dropped.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirepulse.llm.text import WORD_CHARS, alnum_words, count_words, fold_case
 from hirepulse.sources.tables import read_table
 
-#: Label, keyword that every writing of the name holds, and the name as a regular expression.
+#: Label, keyword that starts a word in every writing of the name, and the name as a regular expression.
 FAMILIES = (
     ("apache-1.1", "apache", r"apache(?: software)? licen[cs]e,? ?(?:version|v)?\.? ?1\.1"),
     ("apache-2.0", "apache", r"apache(?: software)?(?:[ -]licen[cs]e)?,?[ -]?(?:version|v)?\.? ?2(?:\.0)?"),
@@ -34,7 +34,8 @@ FAMILIES = (
     ("lgpl-3.0", "lgpl", r"lgpl[ -]?v?3(?:\.0)?"),
     ("bsd-2-clause", "bsd", r"(?:(?:simplified|2-clause) bsd|bsd[ -]2-clause)(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", r"(?:(?:new|modified|3-clause) bsd|bsd[ -]3-clause)(?: licen[cs]e)?"),
-    ("0bsd", "bsd", r"(?:0bsd|zero-clause bsd)"),
+    ("0bsd", "0bsd", r"0bsd"),
+    ("0bsd", "bsd", r"zero-clause bsd"),
     ("mpl-1.1", "mozilla", r"mozilla public licen[cs]e,? (?:version|v)?\.? ?1\.1"),
     ("mpl-2.0", "mozilla", r"mozilla public licen[cs]e(?:,? (?:version|v)?\.? ?2(?:\.0)?)?"),
     ("mpl-2.0", "mpl", r"mpl[ -]?v?2(?:\.0)?"),
@@ -72,21 +73,22 @@ STATEMENTS = (
     (r"licen[cs]e ?[:=] ?[\"']?{}", 0.8),
     (r"{}", 0.5),
 )
-#: A text without any of these holds no license statement.
-GATE = r"(?i)licen[cs]e|spdx|released under|distributed under|copyright"
+#: Labels whose bare names also mean other things; these count only in a text with one of LICENSE_WORDS.
+AMBIGUOUS = {"apache-2.0", "mit", "isc", "zlib", "mpl-2.0"}
+LICENSE_WORDS = r"(?i)licen[cs]e|spdx|copyright|(?:released|distributed) under"
 #: Phrases that count wherever their words follow each other, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
 
 def rule_table(spark: SparkSession) -> DataFrame:
-    """All rules: keyword, label, rank (higher wins), sure, pattern."""
+    """All rules: keyword, label, rank (higher wins), sure, pattern, and whether the text needs a license word besides."""
     end = f"(?![{WORD_CHARS}])"
     rows = [
-        (keyword, label, len(STATEMENTS) - i, sure, f"(?i)(?<![{WORD_CHARS}])" + form.format(f"(?:{name})") + end)
+        (keyword, label, len(STATEMENTS) - i, sure, f"(?i)(?<![{WORD_CHARS}])" + form.format(f"(?:{name})") + end, form == "{}" and label in AMBIGUOUS)
         for label, keyword, name in FAMILIES
         for i, (form, sure) in enumerate(STATEMENTS)
     ]
-    return spark.createDataFrame(rows, "keyword string, label string, rank int, sure double, pattern string")
+    return spark.createDataFrame(rows, "keyword string, label string, rank int, sure double, pattern string, needs_word boolean")
 
 
 def phrase_places(words: str) -> str:
@@ -133,18 +135,20 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     keywords = "|".join(sorted({keyword for _, keyword, _ in FAMILIES}, key=len, reverse=True))
     text = F.coalesce("text", F.lit(""))
-    gated = docs.select(
-        "doc_id", F.xxhash64("text").alias("twin"), count_words(text, f"[^{WORD_CHARS}]").alias("n_words"),
-        F.when(text.rlike(GATE), text).alias("text"),
+    counted = docs.select(
+        "doc_id", F.xxhash64("text").alias("twin"), count_words(text, f"[^{WORD_CHARS}]").alias("n_words"), text.alias("text"),
+        F.array_distinct(F.regexp_extract_all(fold_case(text), F.lit(f"(?<![{WORD_CHARS}])(?:{keywords})"), F.lit(0))).alias("found"),
     )
-    found = F.array_distinct(F.regexp_extract_all(fold_case(F.col("text")), F.lit(f"(?:{keywords})"), F.lit(0)))
-    tried = gated.select(
-        "*", F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(found, F.array().cast("array<string>")))).alias("word")
-    ).join(F.broadcast(rule_table(docs.sparkSession)), F.col("word") == F.col("keyword"), "left")
-    base = F.when(F.col("word").isNull() & F.col("text").isNotNull(), F.expr(phrase_places("words")))
+    licensed = F.when(F.size("found") > 0, F.col("text").rlike(LICENSE_WORDS)).otherwise(False)
+    tried = (
+        counted.withColumn("licensed", licensed)
+        .select("*", F.explode(F.concat(F.array(F.lit(None).cast("string")), "found")).alias("word"))
+        .join(F.broadcast(rule_table(docs.sparkSession)), (F.col("word") == F.col("keyword")) & (F.col("licensed") | ~F.col("needs_word")), "left")
+    )
+    phrased = F.col("word").isNull() & F.col("text").rlike("(?i)license")
     hits = (
-        tried.withColumn("words", F.when(F.col("word").isNull() & F.col("text").isNotNull(), alnum_words(fold_case(F.col("text")))))
-        .withColumn("places", base)
+        tried.withColumn("words", F.when(phrased, alnum_words(fold_case(F.col("text")))))
+        .withColumn("places", F.when(F.col("words").isNotNull(), F.expr(phrase_places("words"))))
         .withColumn("matches", F.when(F.col("pattern").isNotNull(), F.regexp_extract_all("text", F.col("pattern"), F.lit(0))))
         .where("word is null or size(matches) > 0")
         .select(

@@ -155,6 +155,11 @@ def test_licenses_whose_name_stands_in_an_earlier_one(spark):
         assert sorted(texts[1][d.start - 1 : d.stop - 1] for d in r.detections) == ["GPL-3.0", "License: AGPL-3.0", "License: GPL-3.0"]
 
 
+def test_license_statements_need_no_license_word(spark):
+    texts = ["published under CC-BY-4.0", "Available under the terms of the GPLv3", "data: CC0-1.0", "Wir kommen mit dem Zug.", "0BSD"]
+    assert license_labels(spark, texts) == [("cc-by-4.0", 0.95), ("gpl-3.0", 0.95), ("cc0-1.0", 0.5), ("", 0.0), ("0bsd", 0.5)]
+
+
 def test_text_rules(corpus, rows):
     found = by_id(quality_divergence.apply_rules(corpus, quality_divergence.References(corpus)))
     for i, text in rows:
