@@ -76,15 +76,22 @@ STATEMENTS = (
 #: Labels whose bare names also mean other things; these count only in a text with one of LICENSE_WORDS.
 AMBIGUOUS = {"apache-2.0", "mit", "isc", "zlib", "mpl-2.0"}
 LICENSE_WORDS = r"(?i)licen[cs]e|spdx|copyright|(?:released|distributed) under"
+#: What a space in a pattern stands for: blanks, or line ends with the comment marks that open the next line.
+GAP = r"(?:[^\S\n]*+(?:\n[^\S\n]*+(?:(?:[#*;%>]++|//++|--++)[^\S\n]*+)?+)++|[^\S\n]++)"
 #: Phrases that count wherever their words follow each other, and their labels.
 PHRASES = (("mit license", "mit"), ("apache license", "apache"), ("general public license", "gpl"))
 
 
+def spaced(pattern: str) -> str:
+    """The pattern with its spaces matching any gap between words, so that wrapped notices match."""
+    return pattern.replace("[ -]", f"(?:{GAP}|-)").replace(" ", GAP)
+
+
 def rule_table(spark: SparkSession) -> DataFrame:
     """All rules: keyword, label, rank (higher wins), sure, pattern, and whether the text needs a license word besides."""
     end = f"(?![{WORD_CHARS}])"
     rows = [
-        (keyword, label, len(STATEMENTS) - i, sure, f"(?i)(?<![{WORD_CHARS}])" + form.format(f"(?:{name})") + end, form == "{}" and label in AMBIGUOUS)
+        (keyword, label, len(STATEMENTS) - i, sure, f"(?i)(?<![{WORD_CHARS}])" + spaced(form.format(f"(?:{name})")) + end, form == "{}" and label in AMBIGUOUS)
         for label, keyword, name in FAMILIES
         for i, (form, sure) in enumerate(STATEMENTS)
     ]

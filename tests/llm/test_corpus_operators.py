@@ -160,6 +160,15 @@ def test_license_statements_need_no_license_word(spark):
     assert license_labels(spark, texts) == [("cc-by-4.0", 0.95), ("gpl-3.0", 0.95), ("cc0-1.0", 0.5), ("", 0.0), ("0bsd", 0.5)]
 
 
+def test_license_notices_wrap_over_lines(spark):
+    texts = [
+        "Licensed under the Apache License,\nVersion 2.0", "GNU General Public License\r\n  version 3", "licensed  under\tthe MIT\n\nlicense",
+        "# Licensed under the Apache\n# License, Version 2.0", " * GNU Lesser General Public\n * License, version 2.1", "// under the terms of the\n//\n// GPL v2",
+    ]
+    labels = [set(found.split(",")) for found, _ in license_labels(spark, texts)]
+    assert all(label in found for label, found in zip(["apache-2.0", "gpl-3.0", "mit", "apache-2.0", "lgpl-2.1", "gpl-2.0"], labels))
+
+
 def test_text_rules(corpus, rows):
     found = by_id(quality_divergence.apply_rules(corpus, quality_divergence.References(corpus)))
     for i, text in rows:
