@@ -12,6 +12,10 @@ from hirepulse.llm import decontamination, near_duplicates, shard_propagation, s
 from hirepulse.sources.tables import read_table
 
 
+#: Documents that share so many hundredths of their shingles are near duplicates.
+NEAR_PERCENT = 80
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose ids aren't listed; those without an id stay."""
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -23,7 +27,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group stays."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
+    return without(docs, near_duplicates.near_duplicates(docs, NEAR_PERCENT).where("not kept"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

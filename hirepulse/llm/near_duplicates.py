@@ -12,12 +12,15 @@ documents of several groups share a key, those outside the key's largest group a
 compared with all documents there that aren't in their own. So a group of near copies costs
 about as many comparisons as it has members, and still no link that changes a group is lost.
 
-Two sets at the threshold meet in some band with a probability of 0.99998.
+There are as many bands as the threshold needs: two sets that are just alike enough meet in
+one with a probability of at least 0.99998.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,16 +33,14 @@ from hirepulse.session import new_folder
 from hirepulse.sources.tables import read_table
 
 SHINGLE = 5
-BANDS, ROWS = 24, 6
+#: Samples in a band, and how likely two sets at the threshold may share no band.
+ROWS, MISSED = 6, 1.2e-5
 #: Bits of a sketch, and ranges of hashes that give it one sample each.
 SKETCH_BITS = 1024
-#: Linked when the intersection is at least so many hundredths of the union.
+#: Linked when the intersection is at least so many hundredths of the union, unless the caller asks for others.
 LINK_PERCENT = 85
 
-_RNG = np.random.default_rng(5)
-_SLOPES = _RNG.integers(0, 1 << 31, (BANDS * ROWS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
-_SALTS = _RNG.integers(0, 1 << 63, BANDS * ROWS, dtype=np.uint64)
+_SALTS = np.random.default_rng(6).integers(0, 1 << 63, 3, dtype=np.uint64)
 _FEATURES = "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>, sketch array<bigint>"
 
 
@@ -63,12 +64,27 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.zeros(0, np.uint64)
 
 
-def sample(shingles: np.ndarray) -> np.ndarray:
-    """One MinHash sample per hash function."""
-    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(BANDS * ROWS, (1 << 32) - 1, np.uint32)
+def bands_needed(percent: int) -> int:
+    """Bands with which two sets alike to so many hundredths are missed no more often than MISSED."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** ROWS))
+
+
+@cache
+def hash_functions(n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Slopes and shifts of n hash functions, and a salt for the sample of each."""
+    rng = np.random.default_rng(5)
+    slopes = rng.integers(0, 1 << 31, (n, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    return slopes, rng.integers(0, 1 << 32, (n, 1), dtype=np.uint32), rng.integers(0, 1 << 63, n, dtype=np.uint64)
+
+
+def band_keys(shingles: np.ndarray, bands: int) -> np.ndarray:
+    """A key for each band of MinHash samples, one sample per hash function."""
+    slopes, shifts, salts = hash_functions(bands * ROWS)
+    short, least = (shingles >> np.uint64(32)).astype(np.uint32), np.full(bands * ROWS, (1 << 32) - 1, np.uint32)
     for at in range(0, len(short), 4096):
-        np.minimum(least, (short[None, at : at + 4096] * _SLOPES + _SHIFTS).min(1), out=least)
-    return least
+        np.minimum(least, (short[None, at : at + 4096] * slopes + shifts).min(1), out=least)
+    sums = (least.astype(np.uint64) * (salts | np.uint64(1))).reshape(bands, ROWS).sum(1)
+    return mix(sums + np.arange(bands, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019))
 
 
 def odd_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -79,15 +95,13 @@ def odd_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(bits.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)).view(np.int64)
 
 
-def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def describe(batches: Iterator[pa.RecordBatch], bands: int) -> Iterator[pa.RecordBatch]:
     """Set size, set fingerprint, band keys and sketch of each document."""
-    band = np.arange(BANDS, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)
     for batch in batches:
         rows = []
         for s in shingle_sets(batch.column("text")):
             if len(s):
-                samples = sample(s).astype(np.uint64)
-                keys = mix((samples * (_SALTS | np.uint64(1))).reshape(BANDS, ROWS).sum(1) + band)
+                keys = band_keys(s, bands)
                 rows.append((len(s), s.sum().view(np.int64), mix(s ^ _SALTS[0]).sum().view(np.int64), keys.view(np.int64), odd_sketch(s)))
             else:
                 rows.append((0, None, None, None, None))
@@ -99,11 +113,11 @@ def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose full shingle sets are alike enough."""
     for batch in batches:
         linked = [
-            100 * (shared := len(np.intersect1d(x, y, assume_unique=True))) >= LINK_PERCENT * (len(x) + len(y) - shared)
+            100 * (shared := len(np.intersect1d(x, y, assume_unique=True))) >= percent * (len(x) + len(y) - shared)
             for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")))
         ]
         yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
@@ -116,14 +130,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def most_differing_bits(total: Column) -> Column:
+def most_differing_bits(total: Column, percent: int) -> Column:
     """Bits in which the sketches of two sets just alike enough differ at most, given the sum of their sizes.
 
     A hash range that holds one shingle of the union flips a bit if only one set has it. A range
     that holds more flips two if its least shingle isn't shared. The bound lies five deviations
     and two bits above the expected number.
     """
-    apart, ranges = 1 - LINK_PERCENT / 100, SKETCH_BITS
+    apart, ranges = 1 - percent / 100, SKETCH_BITS
     load = total / (2 - apart) / ranges
     single = load * F.exp(-load)
     several = 1 - F.exp(-load) - single
@@ -133,21 +147,22 @@ def most_differing_bits(total: Column) -> Column:
     return SKETCH_BITS / 2 * (1 - F.sqrt(left)) + 5 * F.sqrt(F.greatest(variance, F.lit(0))) + 2
 
 
-def may_link(a: str, b: str) -> Column:
+def may_link(a: str, b: str, percent: int = LINK_PERCENT) -> Column:
     """Whether two documents can be alike enough, by the sizes of their sets and by their sketches."""
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
     bits = sum(F.bit_count(F.col(f"{a}.sketch")[k].bitwiseXOR(F.col(f"{b}.sketch")[k])) for k in range(SKETCH_BITS // 64))
-    return (100 * F.least(*sizes) >= LINK_PERCENT * F.greatest(*sizes)) & (bits <= most_differing_bits(sizes[0] + sizes[1]))
+    return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (bits <= most_differing_bits(sizes[0] + sizes[1], percent))
 
 
-def confirmed_links(pairs: DataFrame, candidates: DataFrame) -> DataFrame:
+def confirmed_links(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
     """Links among pairs (a, b), by the documents' full sets."""
     texts = candidates.select("doc_id", "text")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a bigint, b bigint"), "links")
+    alike = lambda batches: confirm(batches, percent)
+    return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(alike, "a bigint, b bigint"), "links")
 
 
-def pairs_across_groups(members: DataFrame, traits: DataFrame, links: DataFrame) -> DataFrame:
+def pairs_across_groups(members: DataFrame, traits: DataFrame, links: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) that share a band key, may be linked and aren't in one group yet; each pair once."""
     grouped = traits.join(components(links), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     rows = stored(members.select("band", "doc_id").join(grouped, "doc_id"), "grouped-bands")
@@ -157,7 +172,7 @@ def pairs_across_groups(members: DataFrame, traits: DataFrame, links: DataFrame)
     x, y = mixed.where("outside").alias("x"), mixed.alias("y")
     across = (F.col("x.component") != F.col("y.component")) & (~F.col("y.outside") | (F.col("x.doc_id") < F.col("y.doc_id")))
     first_shared = F.filter(F.zip_with("x.bands", "y.bands", lambda i, j: F.when(i == j, i)), lambda i: i.isNotNull())[0]
-    found = x.join(y, (F.col("x.band") == F.col("y.band")) & across & may_link("x", "y") & (first_shared == F.col("x.band")))
+    found = x.join(y, (F.col("x.band") == F.col("y.band")) & across & may_link("x", "y", percent) & (first_shared == F.col("x.band")))
     return found.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
 
 
@@ -167,14 +182,16 @@ def components(links: DataFrame) -> DataFrame:
     return connected_components(edges, edges.select("node")).toDF("doc_id", "component")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """One row a document: doc_id, n_shingles, component_id, kept.
 
+    Two documents are linked when they share at least ``percent`` hundredths of their shingles.
     ``component_id`` is the smallest doc_id that a chain of links reaches. A text without
     words (null, empty, blank) links with nothing. Rows that share an id share a component;
     a row without an id links with nothing and is kept. An empty table gives an empty result.
     """
-    features = stored(docs.select("doc_id", "text").mapInArrow(describe, _FEATURES), "shingle-features")
+    bands = bands_needed(percent)
+    features = stored(docs.select("doc_id", "text").mapInArrow(lambda batches: describe(batches, bands), _FEATURES), "shingle-features")
     sets = features.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"), F.first("n_shingles").alias("n_shingles")
     )
@@ -189,10 +206,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     to_head = members.where("doc_id <> head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     near = to_head.join(traits.alias("x"), F.col("a") == F.col("x.doc_id")).join(
-        traits.alias("y"), (F.col("b") == F.col("y.doc_id")) & may_link("x", "y")
+        traits.alias("y"), (F.col("b") == F.col("y.doc_id")) & may_link("x", "y", percent)
     )
-    links = confirmed_links(near.select("a", "b"), candidates)
-    groups = components(links.union(confirmed_links(pairs_across_groups(members, traits, links), candidates)))
+    links = confirmed_links(near.select("a", "b"), candidates, percent)
+    groups = components(links.union(confirmed_links(pairs_across_groups(members, traits, links, percent), candidates, percent)))
 
     found = nodes.select("set_a", "set_b", F.col("first_id").alias("doc_id")).join(groups, "doc_id", "left")
     component = F.coalesce("component", "first_id", "doc_id")

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from hirepulse.llm import (
     decontamination, license_rules, near_duplicates, quality_compression, quality_divergence, repeated_spans,
     shard_propagation, source_mixing, toxicity, url_reputation,
@@ -49,6 +50,16 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
 
 
+def test_the_pipeline_drops_documents_alike_to_four_fifths(spark):
+    """The texts share 82 and 78 hundredths of their shingles with the first."""
+    words = [f"w{k}" for k in range(104)]
+    texts = [words, words[:86], words[:82]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs.where("doc_id < 2"), "").collect()} == {0}
+    assert {r.doc_id for r in corpus_pipeline.remove_near_duplicates(spark, docs.where("doc_id <> 1"), "").collect()} == {0, 2}
+    assert {r.doc_id for r in near_duplicates.near_duplicates(docs.where("doc_id < 2")).where("kept").collect()} == {0, 1}
+
+
 def test_contamination_matches_a_scan(spark, corpus, rows):
     texts = [t for _, t in rows if t]
     items = [(1, " ".join(texts[7].split()[:25])), (2, "ONE"), (3, None), (4, "?!"), (5, texts[9]), (6, "license, an"), (7, texts[9])]
@@ -200,15 +211,16 @@ def test_empty_tables(spark, no_rows):
     assert [r.count() for r in results] == [0] * 10
 
 
-def test_sketches_never_rule_out_sets_at_the_threshold(spark):
-    """Random sets of many sizes, whose intersection is 85 hundredths of their union."""
+@pytest.mark.parametrize("percent", [85, 80])
+def test_sketches_never_rule_out_sets_at_the_threshold(spark, percent):
+    """Random sets of many sizes, whose intersection is so many hundredths of their union."""
     rng, pairs = np.random.default_rng(11), []
     for union in (20, 40, 100, 180, 400, 1000, 4000, 20000):
-        for only_first in (0, union * 3 // 40, union * 3 // 20) * 25:
+        for only_first in (0, union * (100 - percent) // 200, union * (100 - percent) // 100) * 25:
             values = rng.integers(0, 1 << 63, union, dtype=np.uint64) * np.uint64(2)
-            apart = union * 3 // 20
+            apart = union * (100 - percent) // 100
             sets = np.sort(np.concatenate([values[:only_first], values[apart:]])), np.sort(values[only_first:])
             pairs.append([(len(s), near_duplicates.odd_sketch(s).tolist()) for s in sets])
     side = "struct<n_shingles: bigint, sketch: array<bigint>>"
     sketches = spark.createDataFrame(pairs, f"x {side}, y {side}")
-    assert sketches.where(~near_duplicates.may_link("x", "y")).count() == 0
+    assert sketches.where(~near_duplicates.may_link("x", "y", percent)).count() == 0
