@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirepulse.llm.near_duplicates import stored
 from hirepulse.sources.tables import read_table
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -59,11 +60,7 @@ def text_rules(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Character kinds and frequent words of each language in a batch.
-
-    A word that is common in a language is common in some batch of it, or missing from a
-    sum by less than half of COMMON_SHARE; so rarer words of a batch need not be sent.
-    """
+    """Character kinds and words of each language in a batch, all counted: which words are common shows only in the sums."""
     for batch in batches:
         words, kinds = defaultdict(Counter), defaultdict(lambda: np.zeros(7, np.int64))
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist()):
@@ -71,9 +68,8 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             kinds[lang] += character_kinds(text or "")
         rows = []
         for lang, counter in words.items():
-            total = counter.total()
-            rows += [(lang, "word", w, n) for w, n in counter.items() if n >= total * COMMON_SHARE / 2]
-            rows += [(lang, "words", "", total)] + [(lang, "kind", str(k), int(n)) for k, n in enumerate(kinds[lang])]
+            rows += [(lang, "word", w, n) for w, n in counter.items()]
+            rows += [(lang, "words", "", counter.total())] + [(lang, "kind", str(k), int(n)) for k, n in enumerate(kinds[lang])]
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(columns, [pa.string()] * 3 + [pa.int64()])], ["lang", "what", "name", "n"]
@@ -84,9 +80,10 @@ class References:
     """Histograms of every language of a corpus."""
 
     def __init__(self, docs: DataFrame):
-        counts = (
+        counts = stored(
             docs.where("lang is not null").select("lang", "text").mapInArrow(count_features, "lang string, what string, name string, n bigint")
-            .groupBy("lang", "what", "name").agg(F.sum("n").alias("n"))
+            .groupBy("lang", "what", "name").agg(F.sum("n").alias("n")),
+            "language-counts",
         )
         totals = counts.where("what = 'words'").select("lang", F.col("n").alias("total"))
         common = counts.join(totals, "lang").where((F.col("what") != "word") | (F.col("n") >= F.col("total") * COMMON_SHARE))

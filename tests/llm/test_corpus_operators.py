@@ -191,6 +191,14 @@ def test_text_rules(corpus, rows):
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r.base_failed and r.kept)
 
 
+def test_language_references_count_every_document(spark):
+    """'some' makes up 2 thousandths of the words of one part and 10 of the other: 6 in all."""
+    texts = [" ".join(["some"] * n + ["often"] * (1000 - n)) for n in (2, 10)]
+    docs = [spark.createDataFrame([(i, t, "xx")], "doc_id long, text string, lang string").coalesce(1) for i, t in enumerate(texts)]
+    found = quality_divergence.References(docs[0].union(docs[1]))
+    assert found.word_shares[0, found.words["some"]] == 12 and found.word_shares[0].sum() == 2000
+
+
 @pytest.mark.parametrize("score, label, least, most", [(toxicity.document_toxicity, "toxic", 0.6, 0.03), (quality_compression.document_quality, "quality", 0.97, 0.2)])
 def test_scores_tell_held_out_documents_apart(spark, score, label, least, most):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
