@@ -14,6 +14,11 @@ suffix go all strings that chose it, its surroundings:
 * the sequence has other surroundings besides, as at the ends of a repeated passage: its
   strings are compared one by one in a second, much smaller array of the same build.
 
+A suffix that equals an earlier one in surroundings too is a repeat for good, and nothing needs
+to be compared with it again. Such copies are set apart in every block of text before suffixes
+are dealt, and again while a bucket is read. So a bucket holds different suffixes only, however
+many documents share a passage.
+
 Leading bytes so common that several splitters agree on them are spread over the buckets
 between these by their surroundings; strings there are always compared one by one, which
 takes the place of a comparison across the buckets' boundaries.
@@ -23,6 +28,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +47,10 @@ BUCKET_BYTES = 16 << 20
 SAMPLE_DOCS = 2000
 #: Added to a suffix's number of strings if its leading bytes are spread over buckets.
 _SPREAD = 128
+#: Added to the number of strings of a suffix already known to be a repeat.
+_REPEAT = 256
+#: Suffixes that a bucket reads before it sets copies apart.
+READ_AHEAD = 1 << 18
 
 _DEALT = "bucket int, sequence array<bigint>, around array<bigint>, doc array<bigint>, at array<int>, n array<int>"
 _PARTS = (("sequence", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()))
@@ -73,8 +83,23 @@ def leading_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return data[at[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64)
 
 
+def set_copies_apart(sequence: np.ndarray, around: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the earliest of each group of equal suffixes, in order, and of those that stand later."""
+    order = np.lexsort((at, doc, around, sequence))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(sequence[order]) != 0) | (np.diff(around[order]) != 0)
+    head = order[new][np.cumsum(new) - 1]
+    return order[new], order[(doc[order] != doc[head]) | (at[order] != at[head])]
+
+
 def deal(bucket: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
-    """One row a bucket with the values of its suffixes."""
+    """One row a bucket with the values of its suffixes, and one with all known repeats."""
+    firsts, copies = set_copies_apart(*parts[:4])
+    chosen = np.concatenate([firsts, copies])
+    bucket, parts = bucket[chosen], [p[chosen] for p in parts]
+    if len(copies):  # these are only passed on, so any bucket will do
+        bucket[len(firsts) :] = -1 - int(mix(parts[0][:1].view(np.uint64))[0] % np.uint64(1 << 20))
+        parts[4][len(firsts) :] += _REPEAT
     order = np.argsort(bucket, kind="stable")
     ids, begins = np.unique(bucket[order], return_index=True)
     offsets = pa.array(np.append(begins, len(bucket)), pa.int32())
@@ -82,24 +107,37 @@ def deal(bucket: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), *lists], ["bucket", *(name for name, _ in _PARTS)])
 
 
+def report(suffixes: list[np.ndarray], undecided: bool) -> pa.RecordBatch:
+    _, _, doc, at, n = suffixes
+    columns = [pa.array(doc), pa.array(at), pa.array(n % _SPREAD, pa.int32()), pa.array(np.full(len(doc), undecided))]
+    return pa.RecordBatch.from_arrays(columns, ["doc", "at", "n", "undecided"])
+
+
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort a partition's suffixes and report those with repeats: doc, at, n, and whether strings remain to be compared."""
-    rows = list(batches)
-    sequence, around, doc, at, n = (np.concatenate([b.column(name).flatten().to_numpy() for b in rows] or [np.zeros(0, np.int64)]) for name, _ in _PARTS)
-    if not len(doc):
-        return
-    order = np.lexsort((at, doc, around, sequence))
-    sequence, around, doc, at, n = (x[order] for x in (sequence, around, doc, at, n))
-    new_sequence = np.concatenate([[True], sequence[1:] != sequence[:-1]])
-    new_around = new_sequence | np.concatenate([[True], around[1:] != around[:-1]])
-    group, head = np.cumsum(new_sequence) - 1, np.flatnonzero(new_around)[np.cumsum(new_around) - 1]
-    first = (doc == doc[head]) & (at == at[head])
-    several = np.bincount(group, weights=new_around)[group] > 1
-    undecided = first & (several | (n >= _SPREAD))
-    keep = ~first | undecided
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(x[keep]) for x in (doc.astype(np.int64), at.astype(np.int32), (n % _SPREAD).astype(np.int32), undecided)], ["doc", "at", "n", "undecided"]
-    )
+    held = [np.zeros(0, kind.to_pandas_dtype()) for _, kind in _PARTS]
+    waiting, size, limit = [held], 0, READ_AHEAD
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            read = [batch.column(name).flatten().to_numpy() for name, _ in _PARTS]
+            known = read[4] >= _REPEAT
+            if known.any():
+                yield report([x[known] for x in read], False)
+                read = [x[~known] for x in read]
+            waiting.append(read)
+            size += len(read[0])
+        if batch is None or size >= limit:
+            held = [np.concatenate(x) for x in zip(*waiting)]
+            firsts, copies = set_copies_apart(*held[:4])
+            if len(copies):
+                yield report([x[copies] for x in held], False)
+            held = [x[firsts] for x in held]
+            waiting, size, limit = [held], 0, max(READ_AHEAD, len(firsts))
+    same = np.diff(held[0]) == 0
+    several = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(held[0]) else np.zeros(0, bool)
+    undecided = several | (held[4] >= _SPREAD)
+    if undecided.any():
+        yield report([x[undecided] for x in held], True)
 
 
 def repeats(dealt: DataFrame, buckets: int) -> DataFrame:

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -95,6 +96,25 @@ def test_repeats_match_a_scan(corpus, rows):
         assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
 
 
+def test_copies_of_a_suffix_are_not_held(monkeypatch):
+    """One suffix in 1000 documents of each batch: repeats are reported while the bucket is still being read."""
+    monkeypatch.setattr(repeated_spans, "READ_AHEAD", 2000, raising=False)
+    read = []
+
+    def batches():
+        for k in range(50):
+            read.append(k)
+            docs = [np.arange(1000) + 1000 * (49 - k)]
+            columns = [[np.full(1000, 7)], [np.full(1000, 8)], docs, [np.full(1000, 3)], [np.full(1000, 5)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(kind)) for c, (_, kind) in zip(columns, repeated_spans._PARTS)], [name for name, _ in repeated_spans._PARTS])
+
+    found = repeated_spans.compare_neighbours(batches())
+    first = next(found)
+    assert len(read) < 5
+    docs = [d for b in [first, *found] for d in b.column("doc").to_pylist()]
+    assert sorted(docs) == list(range(1, 50000))
+
+
 def test_mix_meets_targets(corpus, rows):
     found = source_mixing.mix_documents(corpus).collect()
     assert sorted((r.doc_id, r["size"]) for r in found) == sorted((i, len(WORD.findall(t or ""))) for i, t in rows)
