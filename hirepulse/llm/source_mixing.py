@@ -35,6 +35,15 @@ def sampling_key(doc_id: Column, text: Column) -> Column:
     return -F.log(uniform) / quality_weight(text)
 
 
+def key_range(key: Column) -> Column:
+    """The range of a key; none holds more than about three in KEY_RANGES of the documents, whatever their weights.
+
+    Keys spread like exponential variables of rates from 0.1 to 1. The ranges are even for a half-and-half mix
+    of the two ends, which is never much thinner than any rate between them.
+    """
+    return F.floor((1 - (F.exp(-key) + F.exp(-key / 10)) / 2) * KEY_RANGES)
+
+
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
     """Budget of every source: columns source, source_size, target.
 
@@ -69,11 +78,10 @@ def mixing_plan(
     times, and once more if its key is at most ``last_key`` (null: none). The sample ends
     at the document that brings the source nearest to its target.
     """
-    fraction = (1 - F.exp(-F.col("key"))) * KEY_RANGES
     ranges = (
-        sized.withColumn("range", F.floor(fraction))
+        sized.withColumn("range", key_range(F.col("key")))
         .groupBy("source", "range")
-        .agg(F.sum("size").alias("range_size"))
+        .agg(F.sum("size").alias("range_size"), F.max("key").alias("top"))
     )
     totals = ranges.groupBy("source").agg(F.sum("range_size").alias("source_size"))
     plan = source_targets(totals, weights, share, max_epochs).withColumn(
@@ -82,21 +90,22 @@ def mixing_plan(
     same_source = lambda a, b: a["source"].eqNullSafe(b["source"])
 
     up_to = Window.partitionBy("source").orderBy("range")
-    placed = ranges.withColumn("before", F.sum("range_size").over(up_to) - F.col("range_size"))
+    placed = ranges.withColumn("before", F.sum("range_size").over(up_to) - F.col("range_size")).withColumn(
+        "top_before", F.coalesce(F.max("top").over(up_to.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    )
     border = (
         placed.join(plan.select(F.col("source").alias("of"), "rest"), F.col("source").eqNullSafe(F.col("of")))
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("range_size")))
-        .select("of", F.col("range").alias("border"), "before", "rest")
+        .select("of", F.col("range").alias("border"), "before", "top_before", "rest")
     )
-    inside = sized.join(border, sized["source"].eqNullSafe(border["of"]) & (F.floor(fraction) == F.col("border")))
+    inside = sized.join(border, sized["source"].eqNullSafe(border["of"]) & (key_range(F.col("key")) == F.col("border")))
     by_key = Window.partitionBy("source").orderBy("key", "size")
     middle = F.col("before") + F.sum("size").over(by_key.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size") / 2
-    # a range that starts within the budget is taken up to its lower edge even if none of its own documents is
-    edge = -F.log(1 - F.col("border") / KEY_RANGES)
+    # the ranges before the border are taken even if none of the border's own documents is
     last = (
         inside.withColumn("taken", middle <= F.col("rest"))
         .groupBy("source")
-        .agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("key"))), F.first(edge) * (1 - 1e-12)).alias("last_key"))
+        .agg(F.coalesce(F.max(F.when(F.col("taken"), F.col("key"))), F.first("top_before")).alias("last_key"))
         .withColumnRenamed("source", "of")
     )
     return plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(

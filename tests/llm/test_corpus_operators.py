@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hirepulse.llm import (
@@ -132,6 +133,12 @@ def test_mix_meets_targets(corpus, rows):
     )
 
 
+@pytest.mark.parametrize("weight", [0.1, 0.3, 1.0])
+def test_no_key_range_holds_much_of_a_source(spark, weight):
+    keys = spark.range(200000).select((-F.log((F.col("id") + 0.5) / 200000) / weight).alias("key"))
+    assert keys.groupBy(source_mixing.key_range(F.col("key"))).count().agg(F.max("count")).first()[0] <= 200000 * 3 / source_mixing.KEY_RANGES
+
+
 def test_shards_are_even_and_keep_copies_together(corpus, rows, spark):
     found = shard_propagation.shard_documents(corpus, 5).collect()
     slots = defaultdict(list)
