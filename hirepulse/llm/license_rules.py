@@ -2,7 +2,8 @@
 
 Every license family comes with a keyword and the ways its name is written. Each name
 is looked for in several kinds of statement (a machine-readable tag, a grant, a notice,
-a web address, the bare name), which gives some hundreds of regular expressions. Only
+a web address, the bare name), which gives some hundreds of regular expressions. Further rules know common
+licenses by their wording. Only
 the rules whose keyword stands in the text are tried. A bare name that also means other
 things counts only in texts with a license word. Where detections overlap, one that lies inside a detection of a higher
 ranking kind, or of the same kind but longer, is dropped.
@@ -73,6 +74,29 @@ STATEMENTS = (
     (r"licen[cs]e ?[:=] ?[\"']?{}", 0.8),
     (r"{}", 0.5),
 )
+#: Wording of license texts that don't name their license: label, keyword, pattern.
+BODIES = (
+    ("mit", "permission", r"permission is hereby granted, free of charge(?!, to any person or organization)(?!, to any person obtaining a copy of the font)"
+     r"(?![\s\S]{0,600}?furnished to do so\. the software is provided)"),
+    ("mit-0", "permission", r"permission is hereby granted, free of charge(?=[\s\S]{0,600}?furnished to do so\. the software is provided)"),
+    ("bsl-1.0", "permission", r"permission is hereby granted, free of charge, to any person or organization obtaining a copy"),
+    ("ofl-1.1", "permission", r"permission is hereby granted, free of charge, to any person obtaining a copy of the font software"),
+    ("isc", "permission", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted, provided"),
+    ("0bsd", "permission", r"permission to use, copy, modify,? and(?:/or)? distribute this software for any purpose with or without fee is hereby granted(?!, provided)"),
+    ("postgresql", "permission", r"permission to use, copy, modify, and distribute this software and its documentation for any purpose, without fee"),
+    ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms(?![\s\S]{0,1100}?(?:used to endorse|all advertising materials))"),
+    ("bsd-3-clause", "redistribution", r"redistribution and use in source and binary forms(?![\s\S]{0,1100}?all advertising materials)(?=[\s\S]{0,1100}?used to endorse)"),
+    ("bsd-4-clause", "redistribution", r"redistribution and use in source and binary forms(?=[\s\S]{0,1100}?all advertising materials)"),
+    ("zlib", "origin", r"the origin of this software must not be misrepresented"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", r"you just do what the fuck you want to"),
+    ("gpl-2.0", "general", r"gnu general public license as published by the free software foundation[;,:]? (?:either )?version 2"),
+    ("gpl-3.0", "general", r"gnu general public license as published by the free software foundation[;,:]? (?:either )?version 3"),
+    ("lgpl-2.1", "lesser", r"gnu lesser general public license as published by the free software foundation[;,:]? (?:either )?version 2\.1"),
+    ("lgpl-3.0", "lesser", r"gnu lesser general public license as published by the free software foundation[;,:]? (?:either )?version 3"),
+)
+#: Rank and sureness of these.
+BODY_RANK, BODY_SURE = 5, 0.9
 #: Labels whose bare names also mean other things; these count only in a text with one of LICENSE_WORDS.
 AMBIGUOUS = {"apache-2.0", "mit", "isc", "zlib", "mpl-2.0"}
 LICENSE_WORDS = r"(?i)licen[cs]e|spdx|copyright|(?:released|distributed) under"
@@ -95,6 +119,7 @@ def rule_table(spark: SparkSession) -> DataFrame:
         for label, keyword, name in FAMILIES
         for i, (form, sure) in enumerate(STATEMENTS)
     ]
+    rows += [(keyword, label, BODY_RANK, BODY_SURE, f"(?i)(?<![{WORD_CHARS}])" + spaced(body) + end, False) for label, keyword, body in BODIES]
     return spark.createDataFrame(rows, "keyword string, label string, rank int, sure double, pattern string, needs_word boolean")
 
 
@@ -140,7 +165,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     the surest detection's, at least 0.5 with a base label, 0 without any label. Null counts
     as empty text; repeated rows stay.
     """
-    keywords = "|".join(sorted({keyword for _, keyword, _ in FAMILIES}, key=len, reverse=True))
+    keywords = "|".join(sorted({keyword for _, keyword, _ in FAMILIES + BODIES}, key=len, reverse=True))
     text = F.coalesce("text", F.lit(""))
     counted = docs.select(
         "doc_id", F.xxhash64("text").alias("twin"), count_words(text, f"[^{WORD_CHARS}]").alias("n_words"), text.alias("text"),

@@ -207,6 +207,18 @@ def test_license_notices_wrap_over_lines(spark):
     assert all(label in found for label, found in zip(["apache-2.0", "gpl-3.0", "mit", "apache-2.0", "lgpl-2.1", "gpl-2.0"], labels))
 
 
+def test_license_texts_without_a_name(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
+    grant = "Permission is hereby granted, free of charge, to any person"
+    texts = {
+        f"{grant} obtaining a copy": "mit", f"{grant} to whom it is furnished to do so.\n\nTHE SOFTWARE IS PROVIDED": "mit-0", f"{grant} or organization obtaining a copy": "bsl-1.0",
+        bsd: "bsd-2-clause", f"{bsd}. Neither the name may be used to endorse": "bsd-3-clause",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+    }
+    assert [labels for labels, _ in license_labels(spark, [*texts])] == [*texts.values()]
+
+
 def test_text_rules(corpus, rows):
     found = by_id(quality_divergence.apply_rules(corpus, quality_divergence.References(corpus)))
     for i, text in rows:
