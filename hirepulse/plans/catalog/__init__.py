@@ -6,12 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirepulse.functions.timeuuid import is_timeuuid
 from hirepulse.schemas import DIMENSIONS, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, shared_dir, use_utc
-from hirepulse.sources.keyed import event_date_partition, table_exists, upsert
-from hirepulse.sources.tables import read_csv_dimension, read_dimension, read_tracking
+from hirepulse.sources.keyed import KeyedTable, event_date_partition
+from hirepulse.sources.manifest import FileTable, landed_files
+from hirepulse.sources.tables import conform, read_csv_dimension, read_dimension, table_path
 
 SEED_TABLES = ("job", "company", "master_publisher", "job_group", "application")
 
@@ -66,37 +68,39 @@ def latest_write_wins(rows: DataFrame) -> DataFrame:
     return out.select(TRACKING_COLUMNS)
 
 
+QUARANTINED = T.StructType([*TRACKING.fields, T.StructField("reason", T.StringType())])
+
+
+def quarantine_table(spark: SparkSession, root: str) -> FileTable:
+    """Rows that ingestion couldn't use, each with its reason."""
+    return FileTable(spark, f"{root}/quarantine", QUARANTINED, F.col("reason"))
+
+
 def ingest_tracking(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Conform raw events, quarantine unusable rows, upsert the rest keyed by ``create_time``.
 
     Rows whose ``create_time`` is not a version-1 UUID, or whose ``ts`` is
-    null, go to the quarantine table with their reason. Good rows are upserted
-    into an event table partitioned by event date, in which a later write
-    replaces an earlier one; an upsert rewrites only the dates it touches.
+    null, go to the quarantine table with their reason. Good rows go into an event table
+    in which a later write replaces an earlier one. A run with the same ``root`` reads only
+    files that came since the last one, and each table notes the files it has, so every row
+    of every file gets there once, also after a crash.
     """
     use_utc(spark)
     root = root or new_folder(spark, "tables/ingest")
-    raw = read_tracking(spark, data_dir)
-    reason = F.when(~is_timeuuid("create_time"), F.lit("bad_create_time")).when(
-        F.col("ts").isNull(), F.lit("null_ts")
-    )
-    tagged = raw.withColumn("reason", reason)
-    bad, quarantine_dir = tagged.where(F.col("reason").isNotNull()), f"{root}/quarantine"
-    if table_exists(spark, quarantine_dir):  # a rerun adds only what isn't there yet
-        bad = bad.exceptAll(spark.read.parquet(quarantine_dir).select(bad.columns))
-    bad.write.mode("append").parquet(quarantine_dir)
-    good = latest_write_wins(tagged.where(F.col("reason").isNull()).select(TRACKING_COLUMNS))
-    events_dir = f"{root}/events"
-
-    def replace_by_key(stored: DataFrame, updates: DataFrame) -> DataFrame:
-        return latest_write_wins(stored.select(TRACKING_COLUMNS).unionByName(updates.select(TRACKING_COLUMNS))).withColumn(
-            "event_date", event_date_partition()
-        )
-
-    upsert(
-        spark, events_dir, good.withColumn("event_date", event_date_partition()),
-        ["create_time"], "event_date", merge=replace_by_key,
-    )
-    if not table_exists(spark, events_dir):
-        return spark.createDataFrame([], TRACKING)
-    return spark.read.parquet(events_dir).select(TRACKING_COLUMNS)
+    quarantine = quarantine_table(spark, root)
+    events = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition(), latest_write_wins)
+    files = landed_files(spark, table_path(data_dir, "tracking"))
+    reason = F.when(~is_timeuuid("create_time"), F.lit("bad_create_time")).when(F.col("ts").isNull(), F.lit("null_ts"))
+
+    def tagged(notes: dict[str, int]) -> tuple[DataFrame | None, dict[str, None]]:
+        new = {name: path for name, path in files.items() if name not in notes}
+        rows = conform(spark.read.parquet(*new.values()), TRACKING).withColumn("reason", reason) if new else None
+        return rows, dict.fromkeys(new)
+
+    rows, names = tagged(quarantine.state.notes)
+    if names:
+        quarantine.add(rows.where("reason is not null"), names)
+    rows, names = tagged(events.files.state.notes)
+    if names:
+        events.write(latest_write_wins(rows.where("reason is null").select(TRACKING_COLUMNS)), names)
+    return events.read()

@@ -9,6 +9,7 @@ additive measures and recomputing ``bid_set``, never by averaging averages.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 import uuid
 import zlib
@@ -27,9 +28,10 @@ from hirepulse.operators.events import counted_events, extract_since
 from hirepulse.plans.fact import build_hourly_fact
 from hirepulse.schemas import DEFAULT_CURSOR, FACT, FACT_COLUMNS, KEY
 from hirepulse.session import new_folder, shared_dir, use_utc
-from hirepulse.sources.keyed import merged_copy, replace_partitions, table_exists
+from hirepulse.sources.eventlog import EventLog
+from hirepulse.sources.keyed import KeyedTable, table_exists
 from hirepulse.sources.staging import read_staged_csv, write_staged_csv
-from hirepulse.sources.tables import read_table, read_tracking
+from hirepulse.sources.tables import read_table, read_tracking, table_path
 
 STAGED_BATCH = T.StructType(FACT.fields + [T.StructField("next_cursor", T.TimestampType())])
 
@@ -124,20 +126,13 @@ def rollup_staged_batches(spark: SparkSession, data_dir: str, minutes: int = 5)
     )
 
 
-def _add_measures(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge rule of the keyed fact: sum additive measures, recompute ``bid_set``."""
-    both = stored.unionByName(updates)
-    rolled = metrics.rollup_fact(
-        both, KEY, [F.max("sources").alias("sources"), F.max("company_id").alias("company_id")]
-    )
-    return rolled.select(FACT_COLUMNS)
+def merged_fact(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The keyed fact that batches are merged into: additive measures of one key are summed, ``bid_set`` recomputed."""
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        return metrics.rollup_fact(rows, KEY, [F.max("sources").alias("sources"), F.max("company_id").alias("company_id")]).select(FACT_COLUMNS)
 
-def merged_batch_ids(spark: SparkSession, ledger_dir: str) -> set[str]:
-    """Ids of the batches already merged into a keyed fact table."""
-    if not table_exists(spark, ledger_dir):
-        return set()
-    return {r[0] for r in spark.read.parquet(ledger_dir).select("batch_id").distinct().collect()}
+    return KeyedTable(spark, table_dir, FACT, KEY, F.col("Date"), add_up)
 
 
 def daily_batches(first_lo: str, first_hi: str, last_hi: dt.datetime) -> list[tuple[str, str]]:
@@ -151,50 +146,24 @@ def daily_batches(first_lo: str, first_hi: str, last_hi: dt.datetime) -> list[tu
     return ranges
 
 
-MERGE_PLAN = "copy string, batch_ids array<string>"
-
-
-def _finish_merge(spark: SparkSession, table_dir: str, ledger_dir: str, copy: str, ids: list[str]) -> None:
-    """Put a merged copy in place and record its batches; repeating it after a crash gives the same table."""
-    replace_partitions(spark.read.schema(FACT).parquet(copy).select(FACT_COLUMNS), table_dir, "Date")
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark.createDataFrame([(b, now) for b in ids], "batch_id string, merged_at timestamp").write.mode("append").parquet(ledger_dir)
-
-
 def merge_batches(
-    spark: SparkSession, tracking: DataFrame, company: DataFrame, table_dir: str, ledger_dir: str,
-    batches: list[tuple[str, str]], at_once: int = 400,
+    tracking: DataFrame, company: DataFrame, table: KeyedTable, batches: list[tuple[str, str]], at_once: int = 400,
 ) -> list[str]:
-    """Merge the stored-time batches ``(lo, hi]`` not merged before into the keyed fact.
-
-    The first pending batch is merged alone and the others ``at_once`` at a time. Each
-    group is read in one scan (an OR of its ``ts`` ranges, pushed to the source),
-    aggregated as the hourly fact and merged by key: new keys are inserted, existing keys
-    get their additive measures summed and ``bid_set`` recomputed; only the Date partitions
-    touched are rewritten. Returns the ids merged, a recorded batch is never merged again.
-
-    The merged partitions are first written beside the table, then noted down together with
-    their batch ids, and only then put in place. A run that finds such a note without its
-    batches in the ledger finishes that merge from the copy, so a crash at any point
-    neither loses nor doubles a batch.
+    """Merge the stored-time batches ``(lo, hi]`` not merged before into the keyed fact; returns their ids.
+
+    The first pending batch is taken alone and the others ``at_once`` at a time: one scan reads them (an OR of their ``ts``
+    ranges, pushed to the source), one aggregation makes fact rows of them, and one append adds
+    these to the table. The same commit notes the batches' ids, so a crash at any point neither
+    loses nor doubles a batch.
     """
-    done, plans_dir = merged_batch_ids(spark, ledger_dir), f"{ledger_dir.rstrip('/')}__planned"
-    finished = []
-    if table_exists(spark, plans_dir):
-        for plan in spark.read.schema(MERGE_PLAN).parquet(plans_dir).where(~F.arrays_overlap("batch_ids", F.array(*map(F.lit, sorted(done) or [""])))).collect():
-            _finish_merge(spark, table_dir, ledger_dir, plan["copy"], plan["batch_ids"])
-            finished += plan["batch_ids"]
-    pending = [(lo, hi) for lo, hi in batches if batch_id(lo, hi) not in done.union(finished)]
+    pending = [(lo, hi) for lo, hi in batches if not table.noted(batch_id(lo, hi))]
     for group in [pending[:1], *(pending[at : at + at_once] for at in range(1, len(pending), at_once))]:
         if not group:
             continue
         ranges = [(F.col("ts") > F.lit(lo).cast("timestamp")) & (F.col("ts") <= F.lit(hi).cast("timestamp")) for lo, hi in group]
         fact = build_hourly_fact(tracking.where(reduce(or_, ranges)), company_key_projection(company))
-        copy, ids = merged_copy(spark, table_dir, fact, KEY, "Date", merge=_add_measures), [batch_id(lo, hi) for lo, hi in group]
-        spark.createDataFrame([(copy, ids)], MERGE_PLAN).coalesce(1).write.mode("append").parquet(plans_dir)
-        _finish_merge(spark, table_dir, ledger_dir, copy, ids)
-        finished += ids
-    return finished
+        table.write(fact, dict.fromkeys(batch_id(lo, hi) for lo, hi in group))
+    return [batch_id(lo, hi) for lo, hi in pending]
 
 
 def merge_fact_upsert(
@@ -207,15 +176,12 @@ def merge_fact_upsert(
     day up to the latest stored ``ts``; rows with a null ``ts`` belong to none.
     """
     use_utc(spark)
-    root = table_dir or new_folder(spark, "tables/fact_upsert")
-    fact_dir, ledger_dir = f"{root}/fact", f"{root}/merged_batches"
+    table = merged_fact(spark, table_dir or new_folder(spark, "tables/fact_upsert"))
     tracking = read_tracking(spark, data_dir)
     last = latest_stored_ts(tracking) or first_hi
     batches = daily_batches(first_lo, first_hi, dt.datetime.fromisoformat(last))
-    merge_batches(spark, tracking, read_table(spark, data_dir, "company"), fact_dir, ledger_dir, batches)
-    if not table_exists(spark, fact_dir):
-        return spark.createDataFrame([], FACT)
-    return spark.read.schema(FACT).parquet(fact_dir).select(FACT_COLUMNS)
+    merge_batches(tracking, read_table(spark, data_dir, "company"), table, batches)
+    return table.read()
 
 
 def backfill_date_range(
@@ -335,50 +301,57 @@ def scheduled_run(
     n_events: int | None = None,
     seed: int = 42,
     window_seconds: int = 300,
+    overlap_seconds: int = 3600,
 ) -> DataFrame:
     """One scheduled run over a persistent state folder.
 
     Generates events from the dimensions and appends them to the run's event
-    table, extracts what that table and the source event log stored since the
-    last run, aggregates and stages the batch as CSV, loads it into the text
-    warehouse once, and saves the new cursors. Returns the rows of the
-    warehouse table.
-
-    The two logs have a cursor each. That of the source log never passes its
-    latest stored time, so what is stored later is always extracted later. New
-    events are stamped in the ``window_seconds`` after all earlier ones. A run
-    writes down its bounds first; one that died is repeated with the same
-    bounds, and each of its writes replaces that of the first try.
+    log, extracts what the source event log got since the last run, aggregates
+    and stages both as CSV, loads the batch into the text warehouse once, and
+    saves the new cursor. Returns the rows of the warehouse table.
+
+    Stored times alone can't tell which source events were taken: another one may
+    be stored later with the same ``ts``. So a run reads the last ``overlap_seconds``
+    before its cursor again and leaves out the events that it remembers from there,
+    each as often as it was taken. Files that can't hold events of that time aren't opened.
+
+    A run writes down its bounds first, and one that died is repeated with the
+    same bounds. What it had already noted, it takes from there, and its other
+    writes replace those of the first try. New events are stamped in the
+    ``window_seconds`` after all earlier ones.
     """
     from hirepulse.operators.synth import generate_tracking_events
-    from hirepulse.sources.staging import read_event_table
     from hirepulse.sources.tables import read_dimension
 
     use_utc(spark)
-    appended_dir, cursor_dir, plan_dir = (f"{state_dir}/{name}" for name in ("tracking_appended", "cursor", "planned"))
-    base = read_tracking(spark, data_dir)
+    state_dir = state_dir.rstrip("/")
+    cursor_dir, plan_dir = f"{state_dir}/cursor", f"{state_dir}/planned"
+    source, appended, recent = (EventLog(spark, f"{state_dir}/{name}") for name in ("source_files", "tracking_appended", "recently_taken"))
+    source.follow(table_path(data_dir, "tracking"))
     job = read_dimension(spark, data_dir, "job")
     pubs = read_dimension(spark, data_dir, "master_publisher")
     done, plan = _latest_run(spark, cursor_dir), _latest_run(spark, plan_dir)
     if plan is None or (done is not None and done["hi"] == plan["hi"]):
         lo, source_lo = (done["hi"], done["source_hi"]) if done else (DEFAULT_CURSOR, DEFAULT_CURSOR)
-        source_hi = max(latest_stored_ts(base) or source_lo, source_lo)
+        last = source.greatest("last_ts")
+        source_hi = max(source_lo, source_lo if last is None else utc_text(last))
         window_start = _shift(max(source_hi, lo), 1, spark)
+        known_from = done["remembered_from"] if done else source_lo
         plan = {
             "lo": lo, "hi": _shift(window_start, window_seconds - 1, spark), "source_lo": source_lo,
             "source_hi": source_hi, "window_start": window_start, "window_seconds": window_seconds,
             "n_events": job.count() if n_events is None else n_events, "seed": seed,
+            "known_from": known_from, "remembered_from": max(known_from, _shift(source_hi, -overlap_seconds, spark)),
         }
         _save_run(spark, plan, plan_dir)
     bid = batch_id(plan["lo"], plan["hi"])
-    node_offset = zlib.crc32(f"{plan['hi']}|{plan['seed']}".encode()) << 8
-    events = generate_tracking_events(
-        spark, job, pubs, plan["n_events"], plan["seed"], plan["window_start"], plan["window_seconds"], node_offset
-    )
-    run_events = f"{appended_dir}/run={bid}"
-    events.write.mode("overwrite").parquet(run_events)
-    batch = extract_since(base, plan["source_lo"], plan["source_hi"]).unionByName(read_event_table(spark, run_events))
-    database = "warehouse_" + re.sub(r"[^0-9a-z]", "", state_dir.lower())[-24:]
+    if bid not in appended.state.notes:
+        node_offset = zlib.crc32(f"{plan['hi']}|{plan['seed']}".encode()) << 8
+        appended.add(generate_tracking_events(
+            spark, job, pubs, plan["n_events"], plan["seed"], plan["window_start"], plan["window_seconds"], node_offset
+        ), {bid: None})
+    batch = _source_events(spark, source, recent, plan, done, bid).unionByName(appended.added_by(bid))
+    database = "warehouse_" + hashlib.sha256(state_dir.encode()).hexdigest()[:24]
     create_warehouse(spark, database, f"{state_dir}/warehouse")
     stage_events(batch, read_table(spark, data_dir, "company"), f"{state_dir}/staging", bid, plan["hi"])
     load_staged_batches(spark, f"{state_dir}/staging", database, [bid])
@@ -386,9 +359,31 @@ def scheduled_run(
     return spark.table(f"{database}.result")
 
 
+def _source_events(spark: SparkSession, source: EventLog, recent: EventLog, plan: dict, done: dict | None, bid: str) -> DataFrame:
+    """The source events up to a run's upper bound that no earlier run took.
+
+    ``recent`` remembers, for each run, all events of the overlap before its upper bound. A run
+    looks back as far as the one before it remembers.
+    """
+    if bid not in recent.state.notes:
+        outdated = [f for f in recent.state.files if f.commit < recent.state.latest]
+        recent.add(source.since(plan["remembered_from"], plan["source_hi"]), {bid: None}, instead_of=outdated)
+    events = source.since(plan["known_from"], plan["remembered_from"]).unionByName(recent.added_by(bid))
+    last_bid = done and batch_id(done["lo"], done["hi"])
+    if not last_bid:
+        return events
+    before = F.col("ts") <= F.lit(plan["source_lo"]).cast("timestamp")
+    return events.where(~before).unionByName(events.where(before).exceptAll(recent.added_by(last_bid)))
+
+
+def utc_text(micros: int) -> str:
+    """UTC text of a number of microseconds since 1970."""
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 RUN = (
     "lo string, hi string, source_lo string, source_hi string, window_start string, window_seconds int, "
-    "n_events bigint, seed bigint"
+    "n_events bigint, seed bigint, known_from string, remembered_from string"
 )
 
 

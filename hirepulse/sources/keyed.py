@@ -1,22 +1,26 @@
-"""Keyed tables with upserts, stored as partitioned Parquet.
-
-An upsert touches only the partitions its rows fall in: it reads those
-partitions (a static filter on the touched partition values), merges the new
-rows by key, writes the merged rows to a fresh folder beside the table (which
-cuts the lineage from the files about to be replaced) and overwrites just
-those partitions from there. Rewriting one day of the fact, not the
-whole table, keeps each upsert proportional to the batch.
+"""Keyed tables that take changes as they come and put them together when read.
+
+A write appends the changed rows alone, so it costs as much as there are changes, however
+large the table is. A reader puts the versions of each key together; parts of the table (days,
+as a rule) that a single write has filled need no such step. A part that has gathered many
+writes is written anew, once for so many, and takes their place in one commit.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from hirepulse.functions.timeuuid import date_of_seconds, timeuuid_unix_seconds
+from hirepulse.sources.manifest import FileTable
+
+#: Writes that a part gathers before it is written anew.
+WRITES = 16
 
 
 def table_exists(spark: SparkSession, table_dir: str) -> bool:
@@ -28,86 +32,72 @@ def table_exists(spark: SparkSession, table_dir: str) -> bool:
     return True
 
 
-def in_partitions(updates: DataFrame, partition_col: str) -> F.Column:
-    """A static filter on the partition values present in ``updates``.
+class KeyedTable:
+    """One row for each ``key`` below ``root``; a key always falls into the same ``part``.
 
-    The values (one per touched day or bucket, a short list) are brought to
-    the driver so the filter prunes partitions at planning time; a join
-    against the updates would leave runtime pruning to chance and could read
-    the whole table.
-    """
-    values = [r[0] for r in updates.select(partition_col).distinct().collect()]
-    present = [v for v in values if v is not None]
-    cond = F.col(partition_col).isin(present) if present else F.lit(False)
-    if len(present) < len(values):
-        cond = cond | F.col(partition_col).isNull()
-    return cond
-
-
-def merged_copy(
-    spark: SparkSession,
-    table_dir: str,
-    updates: DataFrame,
-    key: list[str],
-    partition_col: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> str:
-    """Write the touched partitions as they will be after an upsert to a fresh folder; the table stays as it is."""
-    columns = updates.columns
-    run_dir = f"{table_dir.rstrip('/')}__merges/{uuid.uuid4().hex}"
-    if not table_exists(spark, table_dir):
-        updates.write.parquet(f"{run_dir}/merged")
-        return f"{run_dir}/merged"
-    updates.write.parquet(f"{run_dir}/updates")
-    updates = spark.read.parquet(f"{run_dir}/updates").select(columns)
-    stored = spark.read.parquet(table_dir).where(in_partitions(updates, partition_col)).select(columns)
-    if merge is None:
-        merged = stored.join(updates.select(key).distinct(), key, "left_anti").unionByName(updates)
-    else:
-        merged = merge(stored, updates).select(columns)
-    merged.write.parquet(f"{run_dir}/merged")
-    return f"{run_dir}/merged"
-
-
-def replace_partitions(rows: DataFrame, table_dir: str, partition_col: str) -> None:
-    """Overwrite just the partitions that the rows fall in. Doing it again changes nothing."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_dir)
-
-
-def upsert(
-    spark: SparkSession,
-    table_dir: str,
-    updates: DataFrame,
-    key: list[str],
-    partition_col: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> None:
-    """Merge ``updates`` into the table at ``table_dir`` by ``key``.
-
-    Without ``merge`` a new row replaces the stored row with the same key.
-    ``merge(stored, updates)`` may instead combine them (for example summing
-    measures); it receives only the stored rows of the touched partitions.
-    The updates are computed once: a first write goes straight into the
-    table; a merge writes them to a fresh folder beside the table and every
-    later step reads that copy.
+    Without ``merge`` the latest version of a row counts. ``merge(rows)`` may instead put
+    versions together, for example by adding measures; it must give the same result in
+    whatever order and groups it gets them.
     """
-    if table_exists(spark, table_dir):
-        updates = spark.read.parquet(merged_copy(spark, table_dir, updates, key, partition_col, merge)).select(updates.columns)
-    replace_partitions(updates, table_dir, partition_col)
 
-
-def hash_bucket(cols: list[str], buckets: int) -> F.Column:
-    """A stable bucket number for partitioning a keyed table by hashed key."""
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, key: list[str], part: Column,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.columns, self.key, self.merge = [f.name for f in schema.fields], key, merge or self._latest
+        self.files = FileTable(spark, root, T.StructType([*schema.fields, T.StructField("change", T.LongType())]), part)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        others = [c for c in self.columns if c not in self.key]
+        return rows.groupBy(*self.key).agg(F.max_by(F.struct(*others), "change").alias("row")).select(*self.key, "row.*")
+
+    def noted(self, note: str) -> bool:
+        return note in self.files.state.notes
+
+    def write(self, rows: DataFrame, notes: dict[str, int | None] | None = None) -> None:
+        """Append changed rows, at most one for each key, together with notes; then renew parts that gathered many writes."""
+        self._add(rows, notes)
+        self.compact(WRITES)
+
+    def write_epoch(self, rows: DataFrame, stream: str, epoch: int) -> None:
+        """Append what one micro-batch of a stream changed. Doing it again changes nothing."""
+        last = self.files.state.notes.get(stream, -1)
+        if epoch < last:
+            raise ValueError(f"{stream} starts anew at micro-batch {epoch}, but {self.files.root} has its changes up to {last}; give it a new table")
+        if epoch > last:
+            self.write(rows, {stream: epoch})
+        else:  # Spark keeps the stream's state only if the micro-batch is computed
+            rows.write.format("noop").mode("overwrite").save()
+
+    def _add(self, rows: DataFrame, notes=None, instead_of=()) -> None:
+        change = F.lit(self.files.state.latest + 1).cast("bigint").alias("change")
+        self.files.add(rows.select(*self.columns, change), notes, instead_of)
+
+    def _parts(self) -> list[list[Row]]:
+        parts = defaultdict(list)
+        for f in self.files.state.files:
+            parts[f.parts[0]].append(f)
+        return list(parts.values())
+
+    def compact(self, writes: int = 2) -> None:
+        """Write parts anew that hold the changes of at least so many writes."""
+        full = [f for part in self._parts() if len({f.commit for f in part}) >= max(2, writes) for f in part]
+        if full:
+            self._add(self.merge(self.files.read(full)), instead_of=full)
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The table as it is now, or only some parts of it."""
+        chosen = [p for p in self._parts() if parts is None or p[0].parts[0] in parts]
+        single = [f for part in chosen if len({f.commit for f in part}) == 1 for f in part]
+        several = [f for part in chosen if len({f.commit for f in part}) > 1 for f in part]
+        rows = self.files.read(single).select(self.columns)
+        return rows.unionByName(self.merge(self.files.read(several)).select(self.columns)) if several else rows
 
 
 def event_date_partition(create_time: str = "create_time") -> F.Column:
-    """Partition value of an event keyed by its UUID: the UTC date of the UUID time.
+    """The part of an event keyed by its UUID: the UTC date of the UUID time.
 
-    A key always maps to the same partition, and newly arriving events fall in
-    recent dates, so an upsert of new events rewrites only those dates. Values
-    that are not version-1 UUIDs share the null partition.
+    A key always maps to the same part, and newly arriving events fall into recent dates.
+    Values that are not version-1 UUIDs share the null part.
     """
-    from hirepulse.functions.timeuuid import date_of_seconds, timeuuid_unix_seconds
-
     return date_of_seconds(timeuuid_unix_seconds(F.col(create_time)))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from hirepulse.schemas import FACT, TRACKING
+from hirepulse.sources.eventlog import EventLog
 from hirepulse.sources.tables import conform
 
 
@@ -56,13 +57,13 @@ def read_staged_csv(
 
 
 def append_events(df: DataFrame, table_dir: str) -> None:
-    """Append rows to an append-only Parquet event table; earlier files stay untouched."""
-    conform(df, TRACKING).write.mode("append").parquet(table_dir)
+    """Append rows to an event table. Readers see all of them or none; earlier files stay untouched."""
+    EventLog(df.sparkSession, table_dir).add(conform(df, TRACKING))
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """An event table written by ``append_events``, with the declared schema."""
-    return spark.read.schema(TRACKING).parquet(table_dir)
+    return EventLog(spark, table_dir).read()
 
 
 def write_tagged(df: DataFrame, folder: str, tag_column: str) -> None:

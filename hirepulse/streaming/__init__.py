@@ -3,11 +3,9 @@
 The source is a folder of Parquet event files (new files are new events).
 Stateful jobs keep their running aggregates in Spark's checkpointed state
 store and emit, per micro-batch, the keys that changed with their current
-totals; ``foreachBatch`` upserts those rows into a keyed table (the upsert
-writes the batch once and works from that copy, so the stateful plan runs
-once per micro-batch). Replaying a
-micro-batch after a failure writes the same totals again, so the table never
-double counts, and a restart resumes from the checkpoint's source offsets.
+totals; ``foreachBatch`` appends just those rows to a keyed table. The table
+notes which micro-batch it has, so one replayed after a failure changes nothing,
+and a restart resumes from the checkpoint's source offsets.
 No watermark is used where the result must include arbitrarily late events.
 """
 
@@ -17,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirepulse.functions.timeuuid import date_of_seconds, floor_div, is_timeuuid, timeuuid_unix_seconds_unchecked
 from hirepulse.operators import metrics
@@ -24,10 +23,18 @@ from hirepulse.operators.enrich import company_key_projection
 from hirepulse.operators.events import counted_events, quarantine_reason
 from hirepulse.schemas import ADDITIVE, EVENT_TYPES, FACT, FACT_COLUMNS, KEY, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, use_utc
-from hirepulse.sources.keyed import event_date_partition, table_exists, upsert
+from hirepulse.sources.keyed import KeyedTable, event_date_partition, table_exists
 from hirepulse.sources.tables import read_table, read_tracking, table_path
 
 
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("publisher_id", T.LongType()), T.StructField("window_start", T.TimestampType()), T.StructField("custom_track", T.StringType()),
+        T.StructField("events", T.LongType()), T.StructField("spend", T.DoubleType()),
+    ]
+)
+
+
 def event_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -66,27 +73,22 @@ def run_to_end(query_builder, checkpoint_dir: str, sink: Callable[[DataFrame, in
     q.awaitTermination()
 
 
-def stage_batch(spark: SparkSession, batch: DataFrame, folder: str, epoch_id: int) -> DataFrame:
-    """Write a micro-batch once to its own epoch folder and read it back as a static table.
-
-    A replayed epoch overwrites its own folder, and later steps read the
-    written rows instead of recomputing the stateful plan.
-    """
-    path = f"{folder}/epoch={epoch_id}"
-    batch.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def hourly_fact_upserts(events: DataFrame) -> DataFrame:
     """Running hourly measures per key over a stream of raw events (update mode)."""
     return metrics.hourly_measures(counted_events(events))
 
 
-def fact_sink(spark: SparkSession, table_dir: str, company: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Upsert updated keys (current totals) into the Date-partitioned fact table."""
+def fact_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """The hourly fact with one row for each key, whatever micro-batches changed it."""
+    return KeyedTable(spark, table_dir, FACT, KEY, F.col("Date"))
+
+
+def fact_sink(spark: SparkSession, table_dir: str, company: DataFrame, stream: str = "stream") -> Callable[[DataFrame, int], None]:
+    """Append the keys that changed, with their current totals, to the fact table."""
+    table = fact_table(spark, table_dir)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        upsert(spark, table_dir, metrics.finish_fact(batch, company_key_projection(company)), KEY, "Date")
+        table.write_epoch(metrics.finish_fact(batch, company_key_projection(company)), stream, epoch_id)
 
     return write
 
@@ -98,14 +100,12 @@ def run_streaming_fact(
     """Fold all newly arrived events into the keyed hourly fact table."""
     use_utc(spark)
     stream = hourly_fact_upserts(event_stream(spark, source_dir, glob, max_files_per_trigger))
-    run_to_end(stream, checkpoint_dir, fact_sink(spark, table_dir, company), "update")
+    run_to_end(stream, checkpoint_dir, fact_sink(spark, table_dir, company, checkpoint_dir), "update")
 
 
 def read_fact_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed fact table as 14 typed columns (empty when nothing was written yet)."""
-    if not table_exists(spark, table_dir):
-        return spark.createDataFrame([], FACT)
-    return spark.read.schema(FACT).parquet(table_dir).select(FACT_COLUMNS)
+    return fact_table(spark, table_dir).read()
 
 
 def streaming_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,24 +146,17 @@ def streaming_dedup_events(
     """Each event's earliest arrival, keyed by ``create_time`` as stored, kept across restarts.
 
     The state store holds one running minimum per ``create_time`` (the set of
-    events seen so far); each micro-batch upserts the changed keys.
+    events seen so far); each micro-batch appends the keys that changed.
     """
     use_utc(spark)
     root = root or new_folder(spark, "streams/dedup")
-    table_dir = f"{root}/events"
+    table = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition())
     others = [c for c in TRACKING_COLUMNS if c != "create_time"]
     stream = intake(spark, data_dir, source_dir).groupBy("create_time").agg(
         *[_first_arrival(c) for c in others]
     )
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(TRACKING_COLUMNS).withColumn("event_date", event_date_partition())
-        upsert(spark, table_dir, rows, ["create_time"], "event_date")
-
-    run_to_end(stream, f"{root}/checkpoint", write, "update")
-    if not table_exists(spark, table_dir):
-        return spark.createDataFrame([], TRACKING)
-    return spark.read.parquet(table_dir).select(TRACKING_COLUMNS)
+    run_to_end(stream, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(batch, "stream", epoch), "update")
+    return table.read().select(TRACKING_COLUMNS)
 
 
 def streaming_quarantine(
@@ -196,7 +189,7 @@ def streaming_publisher_window_counts(
     """Events and spend per publisher, five-minute event-time window and type; nothing dropped as late."""
     use_utc(spark)
     root = root or new_folder(spark, "streams/publisher_windows")
-    table_dir = f"{root}/counts"
+    table = KeyedTable(spark, f"{root}/counts", WINDOW_COUNTS, WINDOW_COUNTS.fieldNames()[:3], date_of_seconds(F.unix_seconds("window_start")))
     width = minutes * 60
     ev = intake(spark, data_dir, source_dir).where(
         F.col("custom_track").isin(list(EVENT_TYPES)) & is_timeuuid("create_time")
@@ -210,21 +203,9 @@ def streaming_publisher_window_counts(
         .groupBy("publisher_id", "start", "custom_track")
         .agg(F.count(F.lit(1)).alias("events"), F.sum("bid").alias("spend"))
     )
-    columns = ["publisher_id", "window_start", "custom_track", "events", "spend"]
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(
-            "publisher_id", F.timestamp_seconds("start").alias("window_start"), "custom_track", "events", "spend",
-            date_of_seconds(F.col("start")).alias("Date"),
-        )
-        upsert(spark, table_dir, rows, ["publisher_id", "window_start", "custom_track"], "Date")
-
-    run_to_end(counts, f"{root}/checkpoint", write, "update")
-    if not table_exists(spark, table_dir):
-        return spark.createDataFrame(
-            [], "publisher_id long, window_start timestamp, custom_track string, events long, spend double"
-        )
-    return spark.read.parquet(table_dir).select(columns)
+    rows = counts.withColumn("window_start", F.timestamp_seconds("start"))
+    run_to_end(rows, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(batch, "stream", epoch), "update")
+    return table.read()
 
 
 def run_watermarked_fact(

@@ -15,7 +15,8 @@ from hirepulse.functions.timeuuid import GREGORIAN_OFFSET_TICKS, timestamp_to_ti
 from hirepulse.operators.synth import generate_tracking_events
 from hirepulse.plans import catalog, events, fact, incremental, synth
 from hirepulse.schemas import DIMENSIONS, FACT_COLUMNS, TRACKING
-from hirepulse.sources.staging import csv_writer
+from hirepulse.sources.manifest import FileTable
+from hirepulse.sources.staging import csv_writer, read_event_table
 from hirepulse.sources.tables import read_csv_dimension
 
 
@@ -323,7 +324,12 @@ def test_scheduled_runs_advance_the_cursor(spark, odd, scratch):
     assert len(cursors) == 2 and cursors[1] > cursors[0]
     # the second run loads exactly the 30 events stored after the first run's cursor
     assert after_second - after_first == 30
-    assert spark.read.parquet(f"{scratch}/tracking_appended").count() == 80
+    assert read_event_table(spark, f"{scratch}/tracking_appended").count() == 80
+
+
+def write_publishers(spark, folder):
+    columns = DIMENSIONS["master_publisher"].fieldNames()
+    spark.createDataFrame([(1, *[None] * (len(columns) - 1))], DIMENSIONS["master_publisher"]).write.mode("overwrite").parquet(f"{folder}/master_publisher.parquet")
 
 
 def _copy_tables(spark, source, target, tracking):
@@ -344,6 +350,28 @@ def test_scheduled_run_takes_up_events_stored_soon_after_the_last_ones(spark, od
     assert after - before == 21
 
 
+def test_scheduled_run_takes_each_source_event_once_whenever_it_is_stored(spark, scratch):
+    data, state = f"{scratch}/data", f"{scratch}/state"
+    at = lambda minutes: T0 + dt.timedelta(minutes=minutes)
+    write_tables(spark, data, [ev(v1(at(0)), ts=at(0)), ev(v1(at(9)), ts=at(9)), ev(v1(at(9)), ts=at(9))], jobs=[dict(id=1, campaign_id=1, group_id=1)])
+    write_publishers(spark, data)
+    run = lambda: _events_in(incremental.scheduled_run(spark, data, state, n_events=0))
+    seen = [run()]
+    # stored later: one with the time of the latest taken, a third copy of that one, an earlier one, a later one
+    for rows in ([ev(v1(at(9), 7), ts=at(9))], [], [ev(v1(at(9)), ts=at(9)), ev(v1(at(5), 3), ts=at(5))], [ev(v1(at(30), 4), ts=at(30))], []):
+        spark.createDataFrame(rows, TRACKING).write.mode("append").parquet(f"{data}/tracking.parquet")
+        seen.append(run())
+    assert seen == [3, 4, 4, 6, 7, 7]
+
+
+def test_state_folders_with_equal_endings_have_their_own_warehouse(spark, scratch):
+    write_tables(spark, f"{scratch}/data", [ev(v1(T0), ts=T0)], jobs=[dict(id=1, campaign_id=1, group_id=1)])
+    write_publishers(spark, f"{scratch}/data")
+    path = "hiring/runs/scheduled/production"
+    first, second = (incremental.scheduled_run(spark, f"{scratch}/data", f"{scratch}/{place}/{path}", n_events=n) for place, n in (("eu", 0), ("us", 5)))
+    assert (_events_in(first), _events_in(second)) == (1, 6)
+
+
 @pytest.mark.parametrize("step", ["stage_events", "load_staged_batches", "_save_run"])
 def test_a_scheduled_run_that_died_is_repeated_without_doubling(spark, odd, scratch, monkeypatch, step):
     want = _events_in(incremental.scheduled_run(spark, odd, f"{scratch}/whole", n_events=20, seed=1))
@@ -441,35 +469,35 @@ def test_merging_batches_in_two_runs_equals_one_run(spark, odd, scratch):
     batches = incremental.daily_batches("2000-01-01 00:00:00", "2026-03-03 00:00:00", dt.datetime.fromisoformat(last))
     half = len(batches) // 2
     split_dir, whole_dir = f"{scratch}/split", f"{scratch}/whole"
-    first = incremental.merge_batches(spark, tracking, company, f"{split_dir}/fact", f"{split_dir}/ledger", batches[:half])
-    second = incremental.merge_batches(spark, tracking, company, f"{split_dir}/fact", f"{split_dir}/ledger", batches)
+    merge = lambda folder, some: incremental.merge_batches(tracking, company, incremental.merged_fact(spark, folder), some)
+    first = merge(split_dir, batches[:half])
+    second = merge(split_dir, batches)
     assert len(first) == half and len(second) == len(batches) - half
-    incremental.merge_batches(spark, tracking, company, f"{whole_dir}/fact", f"{whole_dir}/ledger", batches)
-    split = _measures(spark.read.parquet(f"{split_dir}/fact").collect())
-    whole = _measures(spark.read.parquet(f"{whole_dir}/fact").collect())
+    merge(whole_dir, batches)
+    split = _measures(incremental.merged_fact(spark, split_dir).read().collect())
+    whole = _measures(incremental.merged_fact(spark, whole_dir).read().collect())
     assert split == whole
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "_finish_merge", "after replacing"])
+@pytest.mark.parametrize("step", ["describe", "createDataFrame"])
 def test_merge_that_dies_between_writes_is_finished_by_the_next_run(spark, scratch, monkeypatch, step):
     d = write_tables(spark, f"{scratch}/in", [ev(v1(T0), job=5), ev(v1(T0, 2), job=5), ev(v1(T0, 3), job=6)], company_ids=[5])
     tracking, company = spark.read.schema(TRACKING).parquet(f"{d}/tracking.parquet"), spark.read.parquet(f"{d}/company.parquet")
-    run = lambda: incremental.merge_batches(
-        spark, tracking, company, f"{scratch}/fact", f"{scratch}/ledger", [("2000-01-01 00:00:00", "2100-01-01 00:00:00")]
-    )
-    replace = incremental.replace_partitions
+
+    def run():
+        return incremental.merge_batches(tracking, company, incremental.merged_fact(spark, f"{scratch}/fact"), [("2000-01-01 00:00:00", "2100-01-01 00:00:00")])
 
     def die(*args):
-        if step == "after replacing":
-            replace(*args)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patched:
-        patched.setattr(incremental, "replace_partitions" if step == "after replacing" else step, die)
+        patched.setattr(*((FileTable, step) if step == "describe" else (type(spark), step)), die)
         with pytest.raises(RuntimeError):
             run()
+    table = lambda: {r.job_id: r.clicks for r in incremental.merged_fact(spark, f"{scratch}/fact").read().collect()}
+    assert table() == {}
     assert len(run()) == 1 and run() == []
-    assert {r.job_id: r.clicks for r in spark.read.parquet(f"{scratch}/fact").collect()} == {5: 2, 6: 1}
+    assert table() == {5: 2, 6: 1}
 
 
 def test_staged_csv_has_header_and_empty_null_company(spark, scratch):
@@ -495,10 +523,20 @@ def test_ingest_keys_are_unique_and_lower_case(spark, odd, scratch):
     n = out.count()
     assert out.select("create_time").distinct().count() == n
     assert out.where(F.col("create_time") != F.lower("create_time")).count() == 0
-    quarantined = spark.read.parquet(f"{scratch}/quarantine").groupBy("reason").count().collect()
+    quarantined = catalog.quarantine_table(spark, scratch).read().groupBy("reason").count().collect()
     assert {r.reason for r in quarantined} <= {"bad_create_time", "null_ts"}
-    catalog.ingest_tracking(spark, odd, root=scratch)
-    assert sum(r["count"] for r in quarantined) == spark.read.parquet(f"{scratch}/quarantine").count()
+    assert catalog.ingest_tracking(spark, odd, root=scratch).count() == n
+    assert sum(r["count"] for r in quarantined) == catalog.quarantine_table(spark, scratch).read().count()
+
+
+def test_ingest_takes_every_row_of_new_files(spark, scratch):
+    day = dt.timedelta(days=1)
+    bad = ev("not a time", ts=T0)
+    for rows in ([ev(v1(T0), ts=T0), bad], [ev(v1(T0).upper(), ts=T0 + day, job=9), bad, bad], [ev(v1(T0), ts=T0 - day, job=8)]):
+        spark.createDataFrame(rows, TRACKING).coalesce(1).write.mode("append").parquet(f"{scratch}/in/tracking.parquet")
+        out = catalog.ingest_tracking(spark, f"{scratch}/in", root=f"{scratch}/tables").collect()
+    assert [(r.create_time, r.ts, r.job_id) for r in out] == [(v1(T0).lower(), T0 + day, 9)]
+    assert catalog.quarantine_table(spark, f"{scratch}/tables").read().count() == 3
 
 
 def test_batch_windows_cover_every_stored_row(spark, odd):

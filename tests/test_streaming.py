@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirepulse import streaming
 from hirepulse.plans import fact
 from hirepulse.schemas import TRACKING
-from hirepulse.sources.keyed import hash_bucket, upsert
+from hirepulse.sources.keyed import KeyedTable, event_date_partition
 
 CUTS = ["2026-03-06", "2026-03-12", "2026-03-18", "2026-03-24"]
 
@@ -79,13 +79,9 @@ def test_streaming_dedup_keeps_first_arrival_across_restarts(spark, odd, scratch
             *[streaming._first_arrival(c) for c in others]
         )
 
-        def write(batch, epoch_id):
-            changed = streaming.stage_batch(spark, batch, f"{table}__epochs", epoch_id)
-            rows = changed.withColumn("bucket", hash_bucket(["create_time"], 8))
-            upsert(spark, table, rows, ["create_time"], "bucket")
-
-        streaming.run_to_end(stream, ck, write, "update")
-    got = {r.create_time: r.ts for r in spark.read.parquet(table).collect()}
+        seen = KeyedTable(spark, table, TRACKING, ["create_time"], event_date_partition())
+        streaming.run_to_end(stream, ck, lambda batch, epoch_id: seen.write_epoch(batch, "stream", epoch_id), "update")
+    got = {r.create_time: r.ts for r in seen.read().collect()}
     assert got == first_ts
 
 
