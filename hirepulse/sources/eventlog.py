@@ -74,4 +74,4 @@ class EventLog(FileTable):
         cuts = F.element_at(F.create_map(*(F.lit(x) for d in sorted(dates) for x in (d, needed[d]))), date)
         time_of_day = F.coalesce(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 86400, F.pmod(F.xxhash64("create_time"), F.lit(86400)) / 86400)
         rows = self.read(old).repartition(min(sum(needed[d] for d in dates), 10_000), date, F.floor(time_of_day * cuts))
-        self.add(rows, {"compacted": None}, instead_of=old)
+        self.add(rows, {"compacted": None}, instead_of=old, spread=True)

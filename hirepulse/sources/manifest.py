@@ -83,17 +83,19 @@ class FileTable:
         )
         return [Row(**{**r.asDict(), "path": unquote(r.path)}) for r in found.collect()]
 
-    def add(self, rows: DataFrame | None = None, notes: dict[str, int | None] | None = None, instead_of: Iterable[Row] = (), files: Iterable[Row] = ()) -> int:
+    def add(self, rows: DataFrame | None = None, notes: dict[str, int | None] | None = None, instead_of: Iterable[Row] = (), files: Iterable[Row] = (), spread: bool = False) -> int:
         """Make rows live, and described ``files`` of others, in place of some live files; returns the commit's number.
 
-        A note without a number gets that of the commit.
+        A note without a number gets that of the commit. The rows of a part are brought together into
+        few files first, unless the caller has ``spread`` them as they shall lie.
         """
         state, commit = self.state, self.state.latest + 1
         files = list(files)
         if rows is not None:
             folder = f"{self.root}/data/{commit}-{uuid.uuid4().hex[:12]}"
             columns = [f.name for f in self.schema.fields]
-            rows.select(*columns, F.coalesce(self.part, F.lit("")).alias("part_of")).sortWithinPartitions("part_of", *self.order).write.partitionBy("part_of").parquet(folder)
+            parted = rows.select(*columns, F.coalesce(self.part, F.lit("")).alias("part_of"))
+            (parted if spread else parted.hint("rebalance", "part_of")).sortWithinPartitions("part_of", *self.order).write.partitionBy("part_of").parquet(folder)
             files += self.describe(folder)
         added = [Row(commit=commit, live=True, path=f.path, parts=f.parts, rows=f.rows, bytes=f.bytes, stats=f.stats, note=None, number=None) for f in files]
         gone = [Row(commit=commit, live=False, path=f.path, parts=None, rows=None, bytes=None, stats=None, note=None, number=f.commit) for f in instead_of]
