@@ -85,13 +85,15 @@ def hourly_type_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_metrics_full_outer(aggregates: list[DataFrame], keys: list[str] = KEY) -> DataFrame:
-    """Full-outer-join per-type aggregates on the key; absent measures stay null.
+def merge_type_metrics(events: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """The click, conversion and application aggregates side by side; a type without events in a key leaves nulls.
 
-    The joins shuffle once per aggregate; ``hourly_measures`` computes the same
-    totals in a single aggregation and is what the fact uses.
+    The types are told apart within one aggregation, so the events are read and shuffled once
+    and nothing is joined.
     """
-    merged = aggregates[0]
-    for other in aggregates[1:]:
-        merged = merged.join(other, keys, "full")
-    return merged
+    click_bid = F.when(_is_click(), F.col("bid"))
+    present = lambda event_type: F.nullif(F.count_if(F.col("custom_track") == event_type), F.lit(0))
+    return events.groupBy(*keys).agg(
+        F.sum(click_bid).alias("spend_hour"), present("click").alias("clicks"), F.avg(click_bid).alias("bid_set"),
+        *[present(t).alias(t) for t in EVENT_TYPES[1:]],
+    )

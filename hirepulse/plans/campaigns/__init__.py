@@ -15,8 +15,8 @@ from hirepulse.plans.reports import bid0, decoded, zero
 from hirepulse.session import new_folder, use_utc
 from hirepulse.sources.tables import read_dimension
 
-#: Whole weeks of history that a forecast learns from at most.
-HISTORY_WEEKS = 4
+#: A week of history counts for this much of the week after it.
+FADING = 0.8
 #: Weeks of history that the common weekly profile counts for beside a publisher's own hours.
 PROFILE_WEEKS = 4
 WEEK_HOURS = 168
@@ -141,14 +141,16 @@ def expected_clicks(hourly: DataFrame, first_day: int, history_start: int) -> Da
     """Expected clicks of every publisher for the 168 hours from a day on, learned from the hours before it.
 
     An hour's expectation is the publisher's mean for that hour of the week, drawn towards its
-    weekly level spread by the common profile of all publishers.
+    weekly level spread by the common profile of all publishers. All of the history counts, but
+    each week less than the one after it.
     """
     start = first_day * 24
-    weeks = min(HISTORY_WEEKS, max(1, (start - history_start) // WEEK_HOURS))
-    past = hourly.where(F.col("hour_idx") < start)
-    recent = past.where(F.col("hour_idx") >= start - weeks * WEEK_HOURS).withColumn("slot", F.pmod(F.col("hour_idx") - start, F.lit(WEEK_HOURS)))
-    own = recent.groupBy("publisher_id", "slot").agg(F.sum("clicks").alias("own"))
-    level = own.groupBy("publisher_id").agg((F.sum("own") / weeks).alias("level"))
+    past = hourly.where(F.col("hour_idx") < start).withColumn("slot", F.pmod(F.col("hour_idx") - start, F.lit(WEEK_HOURS)))
+    weeks_ago = floor_div(F.lit(start - 1) - F.col("hour_idx"), WEEK_HOURS)
+    times = F.greatest(F.lit(1), floor_div(F.col("slot") + F.lit(start - history_start), WEEK_HOURS))  # that the history has this hour of the week
+    weight = (1 - F.pow(F.lit(FADING), times)) / (1 - FADING)
+    own = past.groupBy("publisher_id", "slot").agg(F.sum(F.col("clicks") * F.pow(F.lit(FADING), weeks_ago)).alias("own")).withColumn("own", F.col("own") / weight)
+    level = own.groupBy("publisher_id").agg(F.sum("own").alias("level"))
     common = own.groupBy("slot").agg(F.sum("own").alias("n"))
     profile = common.select("slot", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("part"))  # at most 168 rows
     slots = past.select("publisher_id").distinct().select("publisher_id", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(WEEK_HOURS - 1).cast("long"))).alias("slot"))
@@ -157,7 +159,7 @@ def expected_clicks(hourly: DataFrame, first_day: int, history_start: int) -> Da
         slots.join(own, ["publisher_id", "slot"], "left").join(level, "publisher_id", "left").join(F.broadcast(profile), "slot", "left")
         .select(
             "publisher_id", (F.col("slot") + start).alias("hour_idx"),
-            ((F.coalesce("own", F.lit(0)) + PROFILE_WEEKS * usual) / (weeks + PROFILE_WEEKS)).alias("forecast"),
+            ((F.coalesce("own", F.lit(0)) * weight + PROFILE_WEEKS * usual) / (weight + PROFILE_WEEKS)).alias("forecast"),
         )
     )
 
@@ -174,6 +176,6 @@ def publisher_click_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     first, next_day = span["first"] or 0, (span["last"] or 0) // 24 + 1
     hour_start = F.timestamp_seconds(F.col("hour_idx") * 3600).alias("hour_start")
     coming = expected_clicks(hourly, next_day, first).select("publisher_id", hour_start, "forecast")
-    coming.write.mode("append").parquet(out_dir or new_folder(spark, "tables/click_forecast"))
+    coming.write.mode("overwrite").parquet(out_dir or new_folder(spark, "tables/click_forecast"))
     tested = expected_clicks(hourly, next_day - 7, first).join(hourly, ["publisher_id", "hour_idx"], "left")
     return tested.select("publisher_id", hour_start, F.coalesce("clicks", F.lit(0).cast("long")).alias("clicks"), "forecast")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from hirepulse.functions.timeuuid import timeuuid_unix_seconds_unchecked
 from hirepulse.operators import events as ev
 from hirepulse.schemas import DEFAULT_CURSOR
 from hirepulse.session import new_folder, use_utc
+from hirepulse.sources.eventlog import TARGET_BYTES, EventLog
 from hirepulse.sources.staging import append_events, read_event_table
 from hirepulse.sources.tables import read_tracking
 
@@ -85,3 +87,30 @@ def sink_tracking_append(spark: SparkSession, data_dir: str, split_at: str = "20
     append_events(tracking.where(before), table_dir)
     append_events(tracking.where(~F.coalesce(before, F.lit(False))), table_dir)
     return read_event_table(spark, table_dir)
+
+
+def compact_event_log(spark: SparkSession, source_dir: str, log_dir: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Take up the event files that landed in ``source_dir`` and keep them as few files per stored date.
+
+    Later runs take up new files only and rewrite just their dates; readers of the log
+    (``read_event_table``) see it as it was before or after. Returns one row for each stored
+    date, the null date included: its rows, least and greatest ``ts``, and the number of files that
+    held its rows before and after.
+    """
+    use_utc(spark)
+    log = EventLog(spark, log_dir)
+    log.take_in(source_dir)
+    before = Counter(date for f in log.state.files for date in f.parts)
+    log.compact(target_bytes)
+    dates = defaultdict(list)
+    for f in log.state.files:
+        dates[f.parts[0]].append(f)
+    times = lambda files, stat: [f.stats[stat] for f in files if f.stats[stat] is not None]
+    rows = [
+        (d or None, sum(f.rows for f in files), min(times(files, "first_ts"), default=None), max(times(files, "last_ts"), default=None), before[d], len(files))
+        for d, files in sorted(dates.items())
+    ]
+    listed = spark.createDataFrame(rows, "d string, row_count bigint, first bigint, last bigint, files_before bigint, files_after bigint")
+    return listed.select(
+        F.col("d").cast("date").alias("stored_date"), "row_count", F.timestamp_micros("first").alias("first_ts"), F.timestamp_micros("last").alias("last_ts"), "files_before", "files_after"
+    )

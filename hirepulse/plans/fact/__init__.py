@@ -116,16 +116,9 @@ def hourly_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_metrics_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four per-type aggregates merged by full outer joins, missing measures null."""
+    """The four per-type aggregates merged on the key, measures of absent types missing."""
     use_utc(spark)
-    events = counted_events(read_tracking(spark, data_dir))
-    parts = [metrics.hourly_clicks(events)] + [
-        metrics.hourly_type_count(events, t) for t in EVENT_TYPES[1:]
-    ]
-    merged = metrics.merge_metrics_full_outer(parts)
-    return merged.select(
-        *KEY, "spend_hour", "clicks", "bid_set", "conversion", "qualified", "unqualified"
-    )
+    return metrics.merge_type_metrics(counted_events(read_tracking(spark, data_dir)))
 
 
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from hirepulse.operators.events import counted_events, quarantine_reason
 from hirepulse.schemas import ADDITIVE, EVENT_TYPES, FACT, FACT_COLUMNS, KEY, TRACKING, TRACKING_COLUMNS
 from hirepulse.session import new_folder, use_utc
 from hirepulse.sources.keyed import KeyedTable, event_date_partition, table_exists
+from hirepulse.sources.manifest import FileTable
 from hirepulse.sources.tables import read_table, read_tracking, table_path
 
 
@@ -263,3 +264,60 @@ def streaming_late_watermark(spark: SparkSession, data_dir: str, delay: str = "2
     folder, glob = tracking_files(spark, data_dir)
     run_watermarked_fact(spark, folder, f"{root}/hours", f"{root}/checkpoint", delay, glob=glob)
     return read_watermarked_fact(spark, f"{root}/hours", read_table(spark, data_dir, "company"))
+
+
+def _first_arrivals(rows: DataFrame) -> DataFrame:
+    """One row for each ``create_time``: its earliest arrival; of rows stored at the same time, each column's least value."""
+    return rows.groupBy("create_time").agg(*[_first_arrival(c) for c in TRACKING_COLUMNS if c != "create_time"]).select(TRACKING_COLUMNS)
+
+
+class FolderIntake:
+    """Takes up event files as they land in a folder, in repeated runs from one checkpoint below ``root``.
+
+    Bad rows go to quarantine with the first rule that they break. Other rows become events,
+    repeat deliveries (compared in lower case) of an event one. Events and spend are counted for each
+    publisher, window of some minutes and type. How the rows are spread over files, runs and
+    micro-batches makes no difference: when an earlier delivery of a counted event turns up, the
+    counts are corrected by the difference. Each table notes the micro-batches that it has.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, minutes: int = 5):
+        use_utc(spark)
+        self.spark, self.root, self.width = spark, root, minutes * 60
+        routed = T.StructType([*TRACKING.fields, T.StructField("reason", T.StringType())])
+        self.routed = FileTable(spark, f"{root}/routed", routed, F.coalesce("reason", F.lit("clean")))
+        self.events = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition(), _first_arrivals)
+        window = WINDOW_COUNTS.fieldNames()[:3]
+        add_up = lambda rows: rows.groupBy(*window).agg(F.sum("events").alias("events"), F.sum("spend").alias("spend"))
+        self.counts = KeyedTable(spark, f"{root}/counts", WINDOW_COUNTS, window, date_of_seconds(F.unix_seconds("window_start")), add_up)
+
+    def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> None:
+        """Take up the files that have landed since the last run."""
+        run_to_end(event_stream(self.spark, source_dir, max_files_per_trigger=max_files_per_trigger), f"{self.root}/checkpoint", self._take, "append")
+
+    def _take(self, batch: DataFrame, epoch: int) -> None:
+        if self.routed.state.notes.get("stream", -1) < epoch:
+            done = [f for f in self.routed.state.files if f.parts == ["clean"]]  # those of the last micro-batch are events by now
+            self.routed.add(quarantine_reason(batch), {"stream": epoch, "rows": None}, instead_of=done)
+        clean = self.routed.added_by("rows").where("reason is null").withColumn("create_time", F.lower("create_time"))
+        arrived = _first_arrivals(clean.select(TRACKING_COLUMNS))
+        dates = {str(r[0]) for r in clean.select(event_date_partition()).distinct().collect()}
+        known = self.events.read(dates).join(clean.select("create_time").distinct(), "create_time", "left_semi").select(TRACKING_COLUMNS)
+        now = _first_arrivals(known.union(arrived))
+        # counts go first: until the events are written, a repeated try finds the same difference
+        self.counts.write_epoch(self._count(now.withColumn("n", F.lit(1)).union(known.withColumn("n", F.lit(-1)))), "stream", epoch)
+        self.events.write_epoch(arrived, "stream", epoch)
+
+    def _count(self, rows: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(floor_div(timeuuid_unix_seconds_unchecked("create_time"), self.width) * F.lit(self.width))
+        grouped = rows.groupBy(F.coalesce("publisher_id", F.lit(0).cast("long")).alias("publisher_id"), start.alias("window_start"), "custom_track")
+        changed = grouped.agg(F.sum("n").cast("long").alias("events"), F.sum(F.col("n") * F.coalesce("bid", F.lit(0.0))).alias("spend"))
+        return changed.where("events <> 0 or spend <> 0")
+
+    def quarantine(self) -> DataFrame:
+        """Every bad row once, with its reason."""
+        return self.routed.read(f for f in self.routed.state.files if f.parts != ["clean"])
+
+    def window_counts(self) -> DataFrame:
+        """publisher_id (0 without one), window_start, custom_track, events and spend of all windows with events."""
+        return self.counts.read().where("events <> 0")

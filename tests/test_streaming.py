@@ -136,3 +136,35 @@ def test_intake_resumes_from_a_callers_folder(spark, odd, scratch):
     whole = streaming.streaming_publisher_window_counts(spark, odd).drop("spend")
     assert counts.drop("spend").exceptAll(whole).isEmpty() and whole.exceptAll(counts.drop("spend")).isEmpty()
     assert bad.count() == streaming.streaming_quarantine(spark, odd).count()
+
+
+@pytest.mark.parametrize("dies_in", [None, "events", "counts"])
+def test_folder_intake_counts_each_event_once_however_it_arrives(spark, scratch, dies_in):
+    import datetime as dt
+
+    from test_jobs import ev, v1
+
+    t0 = dt.datetime(2026, 3, 5, 10, 1)
+    later, a, b = t0 + dt.timedelta(hours=30), v1(t0, 1), v1(t0, 2)
+    pub = lambda row, publisher, bid: (*row[:2], bid, *row[3:7], publisher)
+    landings = [
+        [pub(ev(a, ts=later), 5, 0.5), pub(ev(b, ts=t0), 5, 0.25), pub(ev("no time", ts=t0), 5, 1.0)],
+        # the first delivery of an event comes last, from another publisher; and a repeat in upper case
+        [pub(ev(a, ts=t0), 6, 2.0), pub(ev(b.upper(), ts=later), 7, 3.0), pub(ev("no time", ts=t0), 5, 1.0), pub(ev(v1(t0, 3), ts=t0), 5, -1.0)],
+    ]
+    for number, rows in enumerate(landings):
+        spark.createDataFrame(rows, TRACKING).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+        intake = streaming.FolderIntake(spark, f"{scratch}/tables")
+        if dies_in and number:
+            def die(*args):
+                raise RuntimeError("stopped")
+
+            getattr(intake, dies_in).write_epoch = die
+            with pytest.raises(StreamingQueryException):
+                intake.run(f"{scratch}/landed")
+            intake = streaming.FolderIntake(spark, f"{scratch}/tables")
+        intake.run(f"{scratch}/landed")
+        intake.run(f"{scratch}/landed")
+    assert sorted((r.publisher_id, r.events, r.spend) for r in intake.window_counts().collect()) == [(5, 1, 0.25), (6, 1, 2.0)]
+    assert sorted((r.create_time, r.publisher_id) for r in intake.events.read().collect()) == [(a, 6), (b, 5)]
+    assert sorted(r.reason for r in intake.quarantine().collect()) == ["bad_create_time", "bad_create_time", "negative_bid"]
