@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 FOLDS = 5
 #: Labelled documents that a model is fitted on at most, half of each class where there are enough.
 SAMPLE_DOCS = 3000
-#: Characters of a training text that are used, from a place drawn by its id. Scoring reads whole texts.
-SAMPLE_CHARS = 20_000
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -23,8 +21,8 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % FOLDS == 0, F.lit(False))
 
 
-def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, build: Callable, limit: int = SAMPLE_DOCS, chars: int = SAMPLE_CHARS):
-    """Fit ``build(texts, labels, share of label 1)`` on a bounded sample outside the held-out part.
+def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, build: Callable, limit: int = SAMPLE_DOCS):
+    """Fit ``build(texts, labels, share of label 1)`` on the whole texts of a bounded sample outside the held-out part.
 
     The fit runs in one task, so that the driver only ever holds the finished model. Documents
     are drawn by their ids; a rerun takes the same ones in the same order.
@@ -32,11 +30,10 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, label: str, build: Callabl
     drawn = F.xxhash64(F.lit(label), "doc_id")
     open_labels = labels.where(F.col(label).isin(0, 1) & ~held_out() & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("y"))
     halves = [open_labels.where(F.col("y") == y).orderBy(drawn, "doc_id").limit(limit // 2) for y in (0, 1)]
-    start = 1 + F.pmod(drawn, F.greatest(F.lit(1), F.length("text") - chars))
     sample = (
         docs.select("doc_id", "text").where("text is not null")
         .join(F.broadcast(halves[0].union(halves[1])), "doc_id")
-        .select("doc_id", drawn.alias("turn"), "y", F.substring("text", start.cast("int"), F.lit(chars)).alias("text"))
+        .select("doc_id", drawn.alias("turn"), "y", "text")
     )
     share = share_of_ones(labels, label)
 

@@ -1,10 +1,11 @@
 """Balanced label propagation: linked documents meet in one shard, shards stay even.
 
 Documents are linked when they share a link value (by default: the same text). All
-start in a shard drawn from their id. In every round each linked document prefers the
-shard where most of its neighbours are; the moves into a shard are thinned to the room
-it has. A last step moves the surplus of full shards to those with room, unlinked
-documents first, so that counts end at most one apart and few links are cut.
+start in a shard drawn from their id. In every round the documents of a group prefer the
+shard where most of their neighbours are, and groups move there whole as far as it has
+room for them. Single documents, and those of groups too large for any shard, take the room
+that is left: a last step moves the surplus of full shards to others, these first, so that
+counts end at most one apart and hardly a group that fits into a shard is cut.
 
 Neighbours are counted per link value and shard, so a link value that a third of all
 documents share costs no more than any other and no pairs are formed.
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from hirepulse.session import ensure_checkpoint_dir
 from hirepulse.sources.tables import read_table
 
+#: A group is large from this part of a shard on.
+LARGE = 64
+#: Part of its room that a shard is filled to when more groups prefer it than it has room for, as their sizes vary.
+FILLED = 0.95
 #: Steps in which a hash is compared with a share.
 STEPS = 1 << 20
 
@@ -44,10 +49,23 @@ def quotas(rows: int, n_shards: int) -> list[int]:
     return [rows // n_shards + (s < rows % n_shards) for s in range(n_shards)]
 
 
-def propagate(nodes: DataFrame, n_shards: int, turn: int) -> DataFrame:
-    """One round: linked documents move to the shard of most of their neighbours, as far as it has room.
+def place_large(groups: list[tuple[int, int, int]], quota: list[int]) -> tuple[dict[int, int], list[int]]:
+    """A shard for each large group (link, members, best shard), the largest first, and the rows that every shard gets so."""
+    placed, load = {}, [0] * len(quota)
+    for link, members, best in sorted(groups, key=lambda g: (-g[1], g[0])):
+        emptiest = min(range(len(quota)), key=lambda s: load[s] - quota[s])
+        for shard in (best, emptiest):
+            if link not in placed and load[shard] + members <= quota[shard]:
+                placed[link] = shard
+                load[shard] += members
+    return placed, load
 
-    Ties and grants are drawn anew every turn, so documents refused once get other chances. Small groups move whole; a group of more than an eighth of a shard is thinned document by document.
+
+def propagate(nodes: DataFrame, n_shards: int, turn: int) -> tuple[DataFrame, bool]:
+    """One round of moves, and whether all groups that fit into a shard now lie in one.
+
+    Ties and grants are drawn anew every turn, so groups refused once get other chances. Groups
+    of more than a LARGE-th of a shard, of which there can't be many, are placed one by one.
     """
     held = nodes.where("link is not null").groupBy("link", "shard").agg(F.count("*").alias("held"))
     groups = (
@@ -58,13 +76,21 @@ def propagate(nodes: DataFrame, n_shards: int, turn: int) -> DataFrame:
     )
     wishes = nodes.join(groups, nodes["link"] == groups["of"], "left").drop("of").checkpoint()
     quota = quotas(wishes.count(), n_shards)
-    moving = F.col("best").isNotNull() & (F.col("best") != F.col("shard"))
-    room = [q - n for q, n in zip(quota, shard_counts(wishes.where(~moving), "shard", n_shards))]
-    asked = shard_counts(wishes.where(moving), "best", n_shards)
-    granted = by_shard(F.col("best"), [max(0.0, min(1.0, r / a)) if a else 1.0 for r, a in zip(room, asked)])
-    ticket = F.when(F.col("members") * 8 > quota[0], share_of(F.lit(turn), "link", "doc_id")).otherwise(share_of(F.lit(turn), "link"))
-    shard = F.when(moving & (ticket < granted), F.col("best")).otherwise(F.col("shard"))
-    return wishes.withColumns({"shard": shard, "linked": F.col("members").isNotNull()}).drop("members", "best")
+    fits, large = F.col("members") <= quota[0], F.col("members") * LARGE > quota[0]
+    some = wishes.where(fits & large).select("link", "members", "best").distinct().collect()
+    placed, load = place_large([tuple(r) for r in some], quota)
+    asked = shard_counts(wishes.where(fits & ~large), "best", n_shards)
+    room = [max(0, q - n) for q, n in zip(quota, load)]
+    granted = [1.0 if a <= r else FILLED * r / a for r, a in zip(room, asked)]
+    ends = list(accumulate(r - a * g for r, a, g in zip(room, asked, granted)))
+    # groups refused by the shard they prefer go whole to one with room, more often the more it has
+    elsewhere = sum(((share_of(F.lit(turn), F.lit("elsewhere"), "link") * ends[-1] >= end).cast("int") for end in ends[:-1]), F.lit(0))
+    target = F.when(~large, F.when(share_of(F.lit(turn), "link") < by_shard(F.col("best"), granted), F.col("best")).otherwise(elsewhere))
+    if placed:
+        target = F.when(large, F.element_at(F.create_map(*(F.lit(x) for pair in placed.items() for x in pair)), F.col("link"))).otherwise(target)
+    linked = F.coalesce(fits, F.lit(False))
+    moved = wishes.withColumns({"shard": F.when(linked, F.coalesce(target, "shard")).otherwise(F.col("shard")).cast("int"), "linked": linked})
+    return moved.drop("members", "best"), len(placed) == len(some) and min(granted) == 1
 
 
 def settle(nodes: DataFrame, n_shards: int) -> DataFrame:
@@ -103,12 +129,14 @@ def balance_shards(nodes: DataFrame, n_shards: int = 16, rounds: int = 6) -> Dat
     ensure_checkpoint_dir(nodes.sparkSession)
     nodes = nodes.withColumn("shard", F.pmod(F.xxhash64("doc_id", "size"), F.lit(n_shards)).cast("int"))
     for turn in range(rounds):
-        nodes = propagate(nodes.select("doc_id", "link", "size", "text_crc32", "shard"), n_shards, turn)
+        nodes, done = propagate(nodes.select("doc_id", "link", "size", "text_crc32", "shard"), n_shards, turn)
+        if done:
+            break
     return settle(nodes.checkpoint(), n_shards)
 
 
 def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
-    """Shard and slot of every document; equal texts are linked.
+    """Shard and slot of every document; equal texts are linked, empty ones too.
 
     Returns doc_id, size (UTF-8 bytes and one more), text_crc32, law (``rows``: counts at
     most one apart), shard, slot, grown_shard (null: this law moves rows between old shards
@@ -116,7 +144,7 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     nodes = docs.select(
-        "doc_id", F.when(text != "", F.xxhash64(text)).alias("link"),
+        "doc_id", F.xxhash64(text).alias("link"),
         (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
     )
     return balance_shards(nodes, n_shards).select(

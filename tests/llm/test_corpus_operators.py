@@ -155,6 +155,20 @@ def test_shards_are_even_and_keep_copies_together(corpus, rows, spark):
     assert sum(len(h) > 1 for h in homes.values()) < 100  # of 1000; 937 if dealt at random
 
 
+def test_no_group_that_fits_into_a_shard_is_cut(spark):
+    sizes = [300, 120, 90, 90, 40, *range(2, 30), *[2] * 60]  # of 1600 documents in 8 shards; the first group is larger than one
+    texts = [f"group {g}" for g, n in enumerate(sizes) for _ in range(n)]
+    texts += [None, ""] * 5
+    texts += [f"single {i}" for i in range(1600 - len(texts))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    homes, filled = defaultdict(set), Counter()
+    for r in shard_propagation.shard_documents(docs, 8).collect():
+        homes[texts[r.doc_id] or ""].add(r.shard)
+        filled[r.shard] += 1
+    assert set(filled.values()) == {200}
+    assert [t for t, shards in homes.items() if len(shards) > 1] == ["group 0"]
+
+
 def test_urls_follow_the_longest_rule_and_then_the_host(spark):
     cases = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
