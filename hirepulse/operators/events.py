@@ -61,12 +61,6 @@ def attach_event_time(df: DataFrame) -> DataFrame:
     )
 
 
-def fill_event_nulls(df: DataFrame, ids: Iterable[str] = IDS, bid: bool = True) -> DataFrame:
-    """Null ids (and bids) become 0, so a null id groups with a real 0."""
-    cols = list(ids) + (["bid"] if bid else [])
-    return df.fillna(0, subset=cols)
-
-
 def counted_events(df: DataFrame, types: Iterable[str] = EVENT_TYPES, keep: Iterable[str] = ()) -> DataFrame:
     """Events the hourly fact counts: version-1 UUID, one of ``types``, ids and bid zero-filled.
 
