@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -221,6 +222,37 @@ def test_license_notices_wrap_over_lines(spark):
     assert all(label in found for label, found in zip(["apache-2.0", "gpl-3.0", "mit", "apache-2.0", "lgpl-2.1", "gpl-2.0"], labels))
 
 
+def test_every_license_match_is_placed(spark):
+    """Detections equal those of a plain search with every rule, in made-up texts of many notices."""
+    rng = random.Random(3)
+    notices = [
+        "GPL-3.0", "LGPL v3", "SPDX-License-Identifier: MIT", "licensed under the\n# Apache License, Version 2.0", "CC0", "CC-BY-SA-4.0", "copyright", "é",
+        "zlib", "license: BSD-3-Clause", "Redistribution and use in source and binary forms", "used to endorse", "This software is provided", "ISC license",
+        "Permission is hereby granted, free of charge", "furnished to do so. The software is provided", "all advertising materials", "gnu.org/licenses/gpl-3.0", "x", "-", "\n",
+    ]
+    texts = [rng.choice([" ", ", "]).join(rng.choices(notices, k=rng.randint(1, 60))) for _ in range(40)]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    rules = [(r, re.compile(r.pattern.replace("\\x{80}-\\x{10FFFF}", "\x80-\U0010FFFF"), re.ASCII)) for r in license_rules.rule_table(spark).collect()]
+    found = license_rules.scan_licenses(docs).collect()
+    assert len(found) == len(texts) + 1
+    for row in found:
+        text = texts[row.doc_id]
+        worded = re.search(license_rules.LICENSE_WORDS, text)
+        places = {(m.start() + 1, m.end() + 1, r.label, r.rank, r.sure) for r, p in rules if worded or not r.needs_word for m in p.finditer(text)}
+        inside = lambda a, b: b[0] <= a[0] and a[1] <= b[1] and (b[3] > a[3] or (b[3] == a[3] and b[:2] != a[:2]))
+        assert {tuple(d) for d in row.detections} == {a for a in places if not any(inside(a, b) for b in places)}
+
+
+def test_a_license_text_ends_where_the_next_begins(spark):
+    """How far apart its clauses stand doesn't matter; the texts are made up."""
+    forms, far = "Redistribution and use in source and binary forms are permitted. ", "and so on " * 1000
+    texts = [
+        f"{forms}This software is provided as is. {far} may not be used to endorse", f"{forms}{far} may not be used to endorse",
+        f"{forms}{far} All advertising materials must say so. The name may not be used to endorse", f"{forms}{far}{forms} Names may not be used to endorse",
+    ]
+    assert [labels for labels, _ in license_labels(spark, texts)] == ["bsd-2-clause", "bsd-3-clause", "bsd-4-clause", "bsd-2-clause,bsd-3-clause"]
+
+
 def test_license_texts_without_a_name(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted"
     grant = "Permission is hereby granted, free of charge, to any person"
