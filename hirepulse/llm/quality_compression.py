@@ -22,8 +22,6 @@ from hirepulse.sources.tables import read_table
 
 PIECE_BYTES = 1024
 DICTIONARY_BYTES = 112 << 10
-#: Bytes of one training text that go into a dictionary, at least.
-PIECE_FROM_TEXT = 256
 #: Predicted good from this score on.
 GOOD_FROM = 0.3
 
@@ -40,10 +38,12 @@ class CompressionModel:
 
     @staticmethod
     def _dictionary(texts: list[str]) -> bytes:
-        """Equal pieces of every text, as many as the dictionary holds."""
-        each = max(PIECE_FROM_TEXT, DICTIONARY_BYTES // max(1, len(texts)))
-        middles = (data[max(0, (len(data) - each) // 2) :][:each] for data in (t.encode() for t in texts))
-        return b"".join(middles)[:DICTIONARY_BYTES] or b"\n" * 64
+        """All texts if they fit, else the passages that zstandard's trainer finds most useful for the pieces of all of them."""
+        whole = [t.encode() for t in texts]
+        if sum(map(len, whole)) <= DICTIONARY_BYTES:
+            return b"".join(whole) or b"\n" * 64
+        pieces = [data[at : at + PIECE_BYTES] for data in whole for at in range(0, len(data), PIECE_BYTES)]
+        return zstd.train_dictionary(DICTIONARY_BYTES, pieces, k=PIECE_BYTES, d=8).as_bytes()
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_compressors": None}
