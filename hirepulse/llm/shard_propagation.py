@@ -135,6 +135,15 @@ def balance_shards(nodes: DataFrame, n_shards: int = 16, rounds: int = 6) -> Dat
     return settle(nodes.checkpoint(), n_shards)
 
 
+def document_nodes(docs: DataFrame) -> DataFrame:
+    """doc_id, link (the same for equal texts; null counts as empty), size and text_crc32 of every document."""
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(
+        "doc_id", F.xxhash64(text).alias("link"),
+        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+    )
+
+
 def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     """Shard and slot of every document; equal texts are linked, empty ones too.
 
@@ -142,16 +151,23 @@ def shard_documents(docs: DataFrame, n_shards: int = 16) -> DataFrame:
     most one apart), shard, slot, grown_shard (null: this law moves rows between old shards
     when one is added). A null text counts as empty.
     """
-    text = F.coalesce("text", F.lit(""))
-    nodes = docs.select(
-        "doc_id", F.xxhash64(text).alias("link"),
-        (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
-    )
-    return balance_shards(nodes, n_shards).select(
+    return balance_shards(document_nodes(docs), n_shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
+def shard_texts(docs: DataFrame, n_shards: int = 16) -> DataFrame:
+    """The documents themselves with their places: doc_id, text, size, text_crc32, shard, slot.
+
+    Texts stay out of the moves between shards and come back at the end. A row that is there
+    several times has as many places. A null text comes back as an empty one.
+    """
+    texts = docs.select(F.col("doc_id").alias("of"), F.coalesce("text", F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
+    placed = balance_shards(document_nodes(docs), n_shards)
+    found = placed["doc_id"].eqNullSafe(F.col("of")) & (placed["link"] == F.col("same"))
+    return placed.join(texts.dropDuplicates(["of", "same"]), found).select("doc_id", "text", "size", "text_crc32", "shard", "slot")
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sixteen even shards of the corpus with copies of a text side by side."""
     return shard_documents(read_table(spark, data_dir, "documents"))
