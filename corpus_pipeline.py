@@ -22,6 +22,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the classifier finds toxic go; it learns from the labelled ones."""
     return toxicity.without_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -41,7 +42,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return shard_propagation.shard_documents(docs)
+    """Every document with its text, its shard and its place in there."""
+    return shard_propagation.shard_texts(docs)
 
 
 STAGES = [
@@ -54,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the shard of every document taken."""
+    """All stages over the documents of a folder; returns every document taken with its text and shard."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = near_duplicates.stored(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
