@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirepulse.schemas import DIMENSIONS, TRACKING
+from hirepulse.sources.csvrecords import read_csv_text
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -56,12 +57,10 @@ def read_csv_dimension(spark: SparkSession, path: str, schema: T.StructType | No
 
     Without a schema every column is text, as in a plain CSV export. With a
     schema, keys written as ``1430.0`` are parsed as decimals, so they
-    become integers and large ids keep their value.
+    become integers and large ids keep their value. Large files are read by many
+    tasks, also if fields hold line breaks.
     """
-    df = (
-        spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]").csv(path)
-    )
+    df = read_csv_text(spark, path)
     if schema is None:
         return df
     cols = []
