@@ -179,3 +179,37 @@ def publisher_click_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     coming.write.mode("overwrite").parquet(out_dir or new_folder(spark, "tables/click_forecast"))
     tested = expected_clicks(hourly, next_day - 7, first).join(hourly, ["publisher_id", "hour_idx"], "left")
     return tested.select("publisher_id", hour_start, F.coalesce("clicks", F.lit(0).cast("long")).alias("clicks"), "forecast")
+
+
+def publisher_budget_split(spark: SparkSession, data_dir: str, most: float = 2.0, prior_spend: float = 50.0) -> DataFrame:
+    """Each campaign's spend of the latest seven days, dealt anew to its publishers for the most qualified applications.
+
+    A publisher's ``rate`` is what its clicks on the campaign brought per unit of spend. Its
+    average over all campaigns counts as ``prior_spend`` more, so that a few clicks don't decide.
+    No publisher gets more than ``most`` times what it got; so the best plan fills them up by
+    falling rate until the money is used up. ``campaign_expected`` is what the plan should bring.
+    """
+    use_utc(spark)
+    events = decoded(spark, data_dir, ["click", "qualified"]).where("campaign_id is not null and publisher_id is not null")
+    click = F.col("custom_track") == "click"
+    daily = _written(
+        events.groupBy("campaign_id", "publisher_id", floor_div(F.col("event_secs"), 86_400).alias("day_idx")).agg(
+            F.sum(F.when(click, F.greatest(bid0(), F.lit(0.0))).otherwise(0.0)).alias("spend"), F.count_if(click).alias("clicks"), F.count_if(~click).alias("qualified")
+        ),
+        "stages/campaign_publisher_days",
+    )
+    latest = daily.where("clicks > 0").agg(F.max("day_idx")).first()[0] or 0
+    pairs = daily.groupBy("campaign_id", "publisher_id").agg(
+        F.sum("spend").alias("spend"), F.sum("qualified").alias("qualified"), F.sum(F.when(F.col("day_idx") > latest - 7, F.col("spend")).otherwise(0.0)).alias("week_spend")
+    )
+    usual = daily.groupBy("publisher_id").agg(F.sum("spend").alias("s"), F.sum("qualified").alias("q")).where("s > 0").select("publisher_id", (F.col("q") / F.col("s")).alias("usual"))
+    rate = (F.col("qualified") + prior_spend * F.col("usual")) / (F.col("spend") + prior_spend)
+    campaign = Window.partitionBy("campaign_id")
+    better = campaign.orderBy(F.round("rate", 12).desc(), "publisher_id").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.sum("week_spend").over(campaign) - F.coalesce(F.sum(most * F.col("week_spend")).over(better), F.lit(0.0))
+    return (
+        pairs.where("week_spend > 0").join(usual, "publisher_id")
+        .select("campaign_id", "publisher_id", "week_spend", rate.alias("rate"))
+        .withColumn("planned_spend", F.greatest(F.lit(0.0), F.least(most * F.col("week_spend"), left)))
+        .withColumn("campaign_expected", F.sum(F.col("rate") * F.col("planned_spend")).over(campaign))
+    )

@@ -298,3 +298,37 @@ def group_budget_pacing(spark: SparkSession, data_dir: str, trailing_days: int =
     return out.withColumn("as_of", F.lit(as_of).cast("date")).withColumn(
         "projected_exhaustion", F.when(F.col("days_left").isNotNull(), exhaustion).cast("date")
     )
+
+
+def publisher_feed_outages(spark: SparkSession, data_dir: str, min_expected: float = 5) -> DataFrame:
+    """Stretches without any event of a publisher in which it usually sends at least ``min_expected``.
+
+    What is usual is the publisher's average for each hour of the day, from its first event to
+    the latest of any publisher. Hours in which it never sends add nothing, so a quiet night is
+    no outage. ``ongoing`` outages last until the latest event. A silence costs one row and 24
+    hours of the day, however long it is.
+    """
+    use_utc(spark)
+    stage = new_folder(spark, "stages/publisher_hours")
+    events = decoded(spark, data_dir).where(F.col("publisher_id").isNotNull())
+    events.groupBy("publisher_id", _hour_index().alias("hour_idx")).agg(F.count(F.lit(1)).alias("events")).write.parquet(stage)
+    hourly = spark.read.parquet(stage)
+    end = (hourly.agg(F.max("hour_idx")).first()[0] or 0) + 1
+
+    daytime = F.pmod("hour_idx", F.lit(24))
+    usual = hourly.groupBy("publisher_id", daytime.alias("daytime")).agg(F.sum("events").alias("events"), F.min("hour_idx").alias("first")).groupBy("publisher_id").agg(
+        F.min("first").alias("first"), F.collect_list(F.struct("daytime", "events")).alias("usual")
+    )
+    following = F.lead("hour_idx", 1, end).over(Window.partitionBy("publisher_id").orderBy("hour_idx"))
+    silences = hourly.select("publisher_id", (F.col("hour_idx") + 1).alias("start"), following.alias("stop")).where("start < stop")
+    # hours from a to b that fall on one hour of the day
+    among = lambda a, b, hour: floor_div(b - 1 - hour, 24) - floor_div(a - 1 - hour, 24)
+    expected = F.aggregate("usual", F.lit(0.0), lambda total, u: total + u["events"] * among(F.col("start"), F.col("stop"), u["daytime"]) / among(F.col("first"), F.lit(end), u["daytime"]))
+    return (
+        silences.join(usual, "publisher_id")
+        .select(
+            "publisher_id", _hour_start("start").alias("started_at"), (F.col("stop") - F.col("start")).alias("hours"),
+            expected.alias("expected_events"), (F.col("stop") == end).alias("ongoing"),
+        )
+        .where(F.round("expected_events", 3) >= min_expected)
+    )

@@ -4,7 +4,7 @@ import datetime as dt
 
 from test_jobs import T0, ev, v1, write_tables
 
-from hirepulse.plans import quality, reports, timeseries
+from hirepulse.plans import campaigns, quality, reports, timeseries
 from hirepulse.schemas import DIMENSIONS
 
 
@@ -52,3 +52,21 @@ def test_cost_per_click_is_null_without_clicks(spark, scratch):
     write_publishers(spark, scratch, [])
     (r,) = reports.publisher_daily_summary(spark, scratch).collect()
     assert (r.clicks, r.conversion, r.cpc, r.conversion_rate, r.publisher_name) == (0, 1, None, None, None)
+
+
+def test_a_silence_is_an_outage_only_at_hours_with_usual_events(spark, scratch):
+    day = lambda d, hour: dt.datetime(2026, 3, d, hour, 5)
+    # publisher 1 sends ten events at noon of each day but the third, publisher 2 keeps the log going
+    rows = [ev(v1(day(d, 12), 10 * d + i), pub=1) for d in (1, 2, 4, 5) for i in range(10)] + [ev(v1(day(6, 11), 999), pub=2), ev("bad", pub=1), ev(v1(day(3, 12)), pub=None)]
+    write_tables(spark, scratch, rows)
+    (r,) = timeseries.publisher_feed_outages(spark, scratch).collect()
+    assert (r.publisher_id, r.started_at, r.hours, r.expected_events, r.ongoing) == (1, dt.datetime(2026, 3, 2, 13), 47, 8.0, False)
+    assert {(x.hours, x.ongoing) for x in timeseries.publisher_feed_outages(spark, scratch, 0).collect()} == {(23, False), (47, False), (23, True)}
+
+
+def test_money_goes_to_publishers_that_bring_qualified_applications(spark, scratch):
+    clicks = [ev(v1(T0, 100 * p + i), bid=10.0, pub=p) for p in (1, 2, 3) for i in range(10)]
+    qualified = [ev(v1(T0, 1000 + i), "qualified", pub=p) for i, p in enumerate([2] * 9 + [3])]
+    write_tables(spark, scratch, clicks + qualified + [ev(v1(T0, 5000), bid=-3.0, pub=4)])
+    got = {r.publisher_id: (r.week_spend, r.planned_spend) for r in campaigns.publisher_budget_split(spark, scratch).collect()}
+    assert got == {1: (100.0, 0.0), 2: (100.0, 200.0), 3: (100.0, 100.0)}
