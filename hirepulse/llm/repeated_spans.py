@@ -5,23 +5,24 @@ positions at which a 24-byte sequence can start in a 100-byte string, only the o
 least hash is a suffix of the array. Equal strings choose the same one, so no repeat is
 missed while one position in forty is kept.
 
-The suffixes are dealt to buckets by their leading bytes, between splitters sampled from
-some documents, so buckets get even shares of any text. Each bucket sorts its suffixes on
-several keys (sequence, surroundings, document, place) and compares neighbours. With a
-suffix go all strings that chose it, its surroundings:
+The suffixes are dealt to buckets by their text, between splitters sampled from some
+documents, so buckets get even shares of any text. Each bucket sorts its suffixes by multikey
+quicksort, with eight bytes of text as one key, and compares neighbours. With a suffix go all
+strings that chose it, its surroundings:
 
 * the same surroundings stand earlier: all its strings are repeats;
 * the sequence has other surroundings besides, as at the ends of a repeated passage: its
-  strings are compared one by one in a second, much smaller array of the same build.
+  strings are compared one by one in a second, much smaller array of the same build. It holds
+  hashes of the strings, as their texts would be a hundred times as long.
 
 A suffix that equals an earlier one in surroundings too is a repeat for good, and nothing needs
 to be compared with it again. Such copies are set apart in every block of text before suffixes
 are dealt, and again while a bucket is read. So a bucket holds different suffixes only, however
 many documents share a passage.
 
-Leading bytes so common that several splitters agree on them are spread over the buckets
-between these by their surroundings; strings there are always compared one by one, which
-takes the place of a comparison across the buckets' boundaries.
+A sequence so common that a splitter falls within it lies in several buckets, in the order of
+its surroundings. Whatever has the same sequence as the splitter at its bucket's boundary is
+therefore compared across it, string by string.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirepulse.llm.buffers import Stretches, blocks, mix
+from hirepulse.llm.buffers import Block, Stretches, blocks, mix
 from hirepulse.llm.near_duplicates import stored
 from hirepulse.sources.tables import read_table
 
@@ -45,15 +46,17 @@ WIDTH = SPAN - SEQUENCE + 1
 BUCKET_BYTES = 16 << 20
 #: Documents that the splitters are drawn from at most. They affect how even buckets are, not the result.
 SAMPLE_DOCS = 2000
-#: Added to a suffix's number of strings if its leading bytes are spread over buckets.
-_SPREAD = 128
+#: Added to a suffix's number of strings if its sequence may go on beyond its bucket's boundary.
+_BORDER = 128
 #: Added to the number of strings of a suffix already known to be a repeat.
 _REPEAT = 256
 #: Suffixes that a bucket reads before it sets copies apart.
 READ_AHEAD = 1 << 18
 
-_DEALT = "bucket int, sequence array<bigint>, around array<bigint>, doc array<bigint>, at array<int>, n array<int>"
-_PARTS = (("sequence", pa.int64()), ("around", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()))
+#: What is known of a suffix: its sequence as three keys, its surroundings, its place and the number of its strings.
+_KEYS = ("text_0", "text_8", "text_16")
+_PARTS = (*((key, pa.int64()) for key in _KEYS), ("around", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()))
+_DEALT = "bucket int, " + ", ".join(f"{name} array<{'bigint' if kind == pa.int64() else 'int'}>" for name, kind in _PARTS)
 
 
 def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Stretches]:
@@ -79,27 +82,58 @@ def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return chosen[first][whole], first[whole], last[whole], stretches
 
 
-def leading_bytes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    return data[at[:, None] + np.arange(8)].copy().view(">u8").ravel().astype(np.uint64)
+def describe(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Four numbers per suffix, whose order is that of its text and then of its surroundings; its position, first and last start."""
+    at, first, last, stretches = suffixes(block.data, block.offsets)
+    text = block.data[at[:, None] + np.arange(SEQUENCE)].view(">u8").reshape(-1, len(_KEYS))
+    around = mix(stretches.hash(first, last + SPAN) + ((at - first) * 128 + last - first).astype(np.uint64))
+    return np.column_stack([text.astype(np.uint64), around]), at, first, last
 
 
-def set_copies_apart(sequence: np.ndarray, around: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the earliest of each group of equal suffixes, in order, and of those that stand later."""
-    order = np.lexsort((at, doc, around, sequence))
-    new = np.ones(len(order), bool)
-    new[1:] = (np.diff(sequence[order]) != 0) | (np.diff(around[order]) != 0)
-    head = order[new][np.cumsum(new) - 1]
-    return order[new], order[(doc[order] != doc[head]) | (at[order] != at[head])]
+def multikey_quicksort(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Order rows by their keys; a later key is only looked at within runs of rows that are equal so far.
 
-
-def deal(bucket: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
+    Also tells for every place in this order whether a run of equal rows starts there.
+    """
+    order = np.argsort(keys[0])
+    starts = np.ones(len(order), bool)
+    starts[1:] = keys[0][order[1:]] != keys[0][order[:-1]]
+    for key in keys[1:]:
+        tied = np.flatnonzero(in_long_runs(starts))
+        if not len(tied):
+            break
+        rows = order[tied]
+        order[tied] = rows = rows[np.lexsort((key[rows], np.cumsum(starts)[tied]))]
+        starts[tied[1:]] |= key[rows[1:]] != key[rows[:-1]]
+    return order, starts
+
+
+def in_long_runs(starts: np.ndarray) -> np.ndarray:
+    """Which places belong to a run of several rows."""
+    return ~starts | np.append(~starts[1:], False)[: len(starts)]
+
+
+def set_copies_apart(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the earliest of each group of equal suffixes, and of those that stand later."""
+    text, around, doc, at = parts[0], *parts[3:6]
+    order, starts = multikey_quicksort([text ^ around])  # one of them is a hash of all that counts
+    tied = in_long_runs(starts)
+    rows, run = order[tied], np.cumsum(starts)[tied]
+    rows, new = rows[np.lexsort((at[rows], doc[rows], run))], starts[tied]
+    head = rows[new][np.cumsum(new) - 1]
+    earliest = np.ones(len(order), bool)
+    earliest[rows[~new]] = False
+    return np.flatnonzero(earliest), rows[(doc[rows] != doc[head]) | (at[rows] != at[head])]
+
+
+def deal(bucket: np.ndarray, parts: list[np.ndarray]) -> pa.RecordBatch:
     """One row a bucket with the values of its suffixes, and one with all known repeats."""
-    firsts, copies = set_copies_apart(*parts[:4])
+    firsts, copies = set_copies_apart(parts)
     chosen = np.concatenate([firsts, copies])
     bucket, parts = bucket[chosen], [p[chosen] for p in parts]
     if len(copies):  # these are only passed on, so any bucket will do
         bucket[len(firsts) :] = -1 - int(mix(parts[0][:1].view(np.uint64))[0] % np.uint64(1 << 20))
-        parts[4][len(firsts) :] += _REPEAT
+        parts[-1][len(firsts) :] += _REPEAT
     order = np.argsort(bucket, kind="stable")
     ids, begins = np.unique(bucket[order], return_index=True)
     offsets = pa.array(np.append(begins, len(bucket)), pa.int32())
@@ -108,8 +142,8 @@ def deal(bucket: np.ndarray, *parts: np.ndarray) -> pa.RecordBatch:
 
 
 def report(suffixes: list[np.ndarray], undecided: bool) -> pa.RecordBatch:
-    _, _, doc, at, n = suffixes
-    columns = [pa.array(doc), pa.array(at), pa.array(n % _SPREAD, pa.int32()), pa.array(np.full(len(doc), undecided))]
+    doc, at, n = suffixes[-3:]
+    columns = [pa.array(doc), pa.array(at), pa.array(n % _BORDER, pa.int32()), pa.array(np.full(len(doc), undecided))]
     return pa.RecordBatch.from_arrays(columns, ["doc", "at", "n", "undecided"])
 
 
@@ -120,7 +154,7 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     for batch in chain(batches, [None]):
         if batch is not None:
             read = [batch.column(name).flatten().to_numpy() for name, _ in _PARTS]
-            known = read[4] >= _REPEAT
+            known = read[-1] >= _REPEAT
             if known.any():
                 yield report([x[known] for x in read], False)
                 read = [x[~known] for x in read]
@@ -128,14 +162,14 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
             size += len(read[0])
         if batch is None or size >= limit:
             held = [np.concatenate(x) for x in zip(*waiting)]
-            firsts, copies = set_copies_apart(*held[:4])
+            firsts, copies = set_copies_apart(held)
             if len(copies):
                 yield report([x[copies] for x in held], False)
             held = [x[firsts] for x in held]
             waiting, size, limit = [held], 0, max(READ_AHEAD, len(firsts))
-    same = np.diff(held[0]) == 0
-    several = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(held[0]) else np.zeros(0, bool)
-    undecided = several | (held[4] >= _SPREAD)
+    order, starts = multikey_quicksort([text.view(np.uint64) for text in held[: len(_KEYS)]])
+    held = [x[order] for x in held]
+    undecided = in_long_runs(starts) | (held[-1] >= _BORDER)
     if undecided.any():
         yield report([x[undecided] for x in held], True)
 
@@ -146,6 +180,23 @@ def repeats(dealt: DataFrame, buckets: int) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_list(F.struct("at", "n", "undecided")).alias("places"))
 
 
+def as_bytes(numbers: np.ndarray) -> np.ndarray:
+    """Each row of numbers as one byte string of the same order."""
+    return np.ascontiguousarray(numbers.astype(">u8")).view(f"S{8 * numbers.shape[1]}").ravel()
+
+
+def find_buckets(suffixes: np.ndarray, splitters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each suffix, and whether its sequence is that of a splitter, so that equal ones may lie in the next bucket."""
+    bucket, border = np.searchsorted(splitters[:, 0], suffixes[:, 0]), np.zeros(len(suffixes), bool)
+    close = np.flatnonzero(np.searchsorted(splitters[:, 0], suffixes[:, 0], "right") > bucket)
+    if len(close):
+        bucket[close] = np.searchsorted(as_bytes(splitters), as_bytes(suffixes[close]))
+        for side in (bucket[close] - 1, bucket[close]):
+            splitter = splitters[np.clip(side, 0, len(splitters) - 1), :-1]
+            border[close] |= (splitter == suffixes[close, :-1]).all(1)
+    return bucket, border
+
+
 def deal_suffixes(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(splitters)
 
@@ -153,34 +204,31 @@ def deal_suffixes(docs: DataFrame, splitters: np.ndarray) -> DataFrame:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for block in blocks(batch.column("text")):
-                at, first, last, stretches = suffixes(block.data, block.offsets)
-                if not len(at):
-                    continue
-                lead = leading_bytes(block.data, at)
-                around = mix(stretches.hash(first, last + SPAN) + ((at - first) * 128 + last - first).astype(np.uint64))
-                low, high = np.searchsorted(shared.value, lead, "left"), np.searchsorted(shared.value, lead, "right")
-                bucket = low + (around % (high - low + 1).astype(np.uint64)).astype(np.int64)
-                text = np.searchsorted(block.offsets, first, "right") - 1
-                yield deal(
-                    bucket, stretches.hash(at, at + SEQUENCE).view(np.int64), around.view(np.int64),
-                    ids[block.first + text], first - block.offsets[text], last - first + 1 + _SPREAD * (high > low),
-                )
+                found, _, first, last = describe(block)
+                if len(found):
+                    bucket, border = find_buckets(found, shared.value)
+                    text = np.searchsorted(block.offsets, first, "right") - 1
+                    place = ids[block.first + text], first - block.offsets[text], last - first + 1 + _BORDER * border
+                    yield deal(bucket, [*found.view(np.int64).T, *place])
 
     return docs.mapInArrow(dealt, _DEALT)
 
 
 def sample_splitters(docs: DataFrame, buckets: int, rows: int) -> np.ndarray:
-    """Leading bytes that cut the suffixes of a bounded sample of documents into even parts."""
+    """Suffixes that cut those of a bounded sample of documents into even parts."""
+    names = [*_KEYS, "around"]
 
-    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def some_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                at = suffixes(block.data, block.offsets)[0][::8]
-                yield pa.RecordBatch.from_arrays([pa.array(leading_bytes(block.data, at).view(np.int64))], ["lead"])
+                found = describe(block)[0][::8].view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found.T], names)
 
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 + rows // SAMPLE_DOCS)) == 0).limit(SAMPLE_DOCS)
-    found = np.sort(some.mapInArrow(leads, "lead bigint").toPandas()["lead"].to_numpy(np.int64).view(np.uint64))
-    return found[np.arange(1, buckets) * len(found) // buckets] if len(found) else found
+    found = some.mapInArrow(some_suffixes, ", ".join(f"{name} bigint" for name in names)).toPandas().to_numpy(np.int64)
+    found = np.ascontiguousarray(found).view(np.uint64)
+    order, _ = multikey_quicksort(list(found.T))
+    return found[order[np.arange(1, buckets) * len(found) // buckets]] if len(found) else found
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -238,9 +286,9 @@ def deal_strings(pending: DataFrame, buckets: int) -> DataFrame:
                 doc.append(np.full(len(starts), doc_id))
                 at.append(starts)
             if strings:
-                strings, same = np.concatenate(strings), np.zeros(sum(map(len, at)), np.int64)
+                strings, none = np.concatenate(strings), np.zeros(sum(map(len, at)), np.int64)
                 bucket = (mix(strings) % np.uint64(buckets)).astype(np.int64)
-                yield deal(bucket, strings.view(np.int64), same, np.concatenate(doc), np.concatenate(at), same)
+                yield deal(bucket, [strings.view(np.int64), none, none, none, np.concatenate(doc), np.concatenate(at), none])
 
     return pending.select("doc_id", "text", "places").mapInArrow(dealt, _DEALT)
 

@@ -107,7 +107,7 @@ def test_copies_of_a_suffix_are_not_held(monkeypatch):
         for k in range(50):
             read.append(k)
             docs = [np.arange(1000) + 1000 * (49 - k)]
-            columns = [[np.full(1000, 7)], [np.full(1000, 8)], docs, [np.full(1000, 3)], [np.full(1000, 5)]]
+            columns = [*([np.full(1000, k)] for k in (7, 7, 7, 8)), docs, [np.full(1000, 3)], [np.full(1000, 5)]]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(kind)) for c, (_, kind) in zip(columns, repeated_spans._PARTS)], [name for name, _ in repeated_spans._PARTS])
 
     found = repeated_spans.compare_neighbours(batches())
@@ -117,6 +117,29 @@ def test_copies_of_a_suffix_are_not_held(monkeypatch):
     assert sorted(docs) == list(range(1, 50000))
 
 
+def test_suffixes_are_sorted_by_their_text():
+    rng = np.random.default_rng(4)
+    texts = [bytes(rng.choice([0, 97, 98, 200], 24, p=[0.02, 0.9, 0.04, 0.04]).astype(np.uint8)) for _ in range(3000)]
+    keys = np.frombuffer(b"".join(texts), ">u8").reshape(-1, 3).astype(np.uint64)
+    order, starts = repeated_spans.multikey_quicksort(list(keys.T))
+    ordered = [texts[k] for k in order]
+    assert ordered == sorted(texts) and len(set(texts)) < 3000
+    assert starts.tolist() == [k == 0 or ordered[k] != ordered[k - 1] for k in range(3000)]
+
+
+def test_equal_sequences_are_compared_across_buckets():
+    """Every splitter lies within a common sequence: suffixes stay in order, and all that has its sequence is marked."""
+    rng = np.random.default_rng(5)
+    found = rng.integers(0, 3, (2000, 4)).astype(np.uint64)
+    found[:, 3] = rng.integers(0, 1 << 63, 2000)
+    ordered = found[np.lexsort(found.T[::-1])]
+    splitters = ordered[[100, 900, 950, 1500]]
+    bucket, border = repeated_spans.find_buckets(ordered, splitters)
+    assert (np.diff(bucket) >= 0).all() and np.bincount(bucket).tolist() == [101, 800, 50, 550, 499]
+    cut = {tuple(s[:3]) for s in splitters}
+    assert border.tolist() == [tuple(s[:3]) in cut for s in ordered]
+
+
 def test_mix_meets_targets(corpus, rows):
     found = source_mixing.mix_documents(corpus).collect()
     assert sorted((r.doc_id, r["size"]) for r in found) == sorted((i, len(WORD.findall(t or ""))) for i, t in rows)
