@@ -33,6 +33,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,8 +56,8 @@ READ_AHEAD = 1 << 18
 
 #: What is known of a suffix: its sequence as three keys, its surroundings, its place and the number of its strings.
 _KEYS = ("text_0", "text_8", "text_16")
-_PARTS = (*((key, pa.int64()) for key in _KEYS), ("around", pa.int64()), ("doc", pa.int64()), ("at", pa.int32()), ("n", pa.int32()))
-_DEALT = "bucket int, " + ", ".join(f"{name} array<{'bigint' if kind == pa.int64() else 'int'}>" for name, kind in _PARTS)
+_PARTS = {**dict.fromkeys((*_KEYS, "around", "doc"), np.dtype(np.int64)), "at": np.dtype(np.int32), "n": np.dtype(np.int32)}
+_DEALT = "bucket int, packed binary"
 
 
 def suffixes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, Stretches]:
@@ -126,8 +127,22 @@ def set_copies_apart(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(earliest), rows[(doc[rows] != doc[head]) | (at[rows] != at[head])]
 
 
+def pack(parts: list[np.ndarray]) -> bytes:
+    """Suffixes part by part, compressed: less than half the size of Spark's own arrays in the shuffle."""
+    return zstandard.compress(b"".join(p.astype(kind).tobytes() for p, kind in zip(parts, _PARTS.values())), 1)
+
+
+def unpack(packed: pa.Buffer) -> list[np.ndarray]:
+    data, parts, at = zstandard.decompress(packed), [], 0
+    rows = len(data) // sum(kind.itemsize for kind in _PARTS.values())
+    for kind in _PARTS.values():
+        parts.append(np.frombuffer(data, kind, rows, at))
+        at += rows * kind.itemsize
+    return parts
+
+
 def deal(bucket: np.ndarray, parts: list[np.ndarray]) -> pa.RecordBatch:
-    """One row a bucket with the values of its suffixes, and one with all known repeats."""
+    """One row a bucket with its suffixes, and one with all known repeats."""
     firsts, copies = set_copies_apart(parts)
     chosen = np.concatenate([firsts, copies])
     bucket, parts = bucket[chosen], [p[chosen] for p in parts]
@@ -135,10 +150,10 @@ def deal(bucket: np.ndarray, parts: list[np.ndarray]) -> pa.RecordBatch:
         bucket[len(firsts) :] = -1 - int(mix(parts[0][:1].view(np.uint64))[0] % np.uint64(1 << 20))
         parts[-1][len(firsts) :] += _REPEAT
     order = np.argsort(bucket, kind="stable")
+    parts = [p[order] for p in parts]
     ids, begins = np.unique(bucket[order], return_index=True)
-    offsets = pa.array(np.append(begins, len(bucket)), pa.int32())
-    lists = [pa.ListArray.from_arrays(offsets, pa.array(p[order].astype(k.to_pandas_dtype()))) for p, (_, k) in zip(parts, _PARTS)]
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), *lists], ["bucket", *(name for name, _ in _PARTS)])
+    packed = [pack([p[a:b] for p in parts]) for a, b in zip(begins, [*begins[1:], len(order)])]
+    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int32()), pa.array(packed, pa.binary())], ["bucket", "packed"])
 
 
 def report(suffixes: list[np.ndarray], undecided: bool) -> pa.RecordBatch:
@@ -149,18 +164,17 @@ def report(suffixes: list[np.ndarray], undecided: bool) -> pa.RecordBatch:
 
 def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort a partition's suffixes and report those with repeats: doc, at, n, and whether strings remain to be compared."""
-    held = [np.zeros(0, kind.to_pandas_dtype()) for _, kind in _PARTS]
+    held = [np.zeros(0, kind) for kind in _PARTS.values()]
     waiting, size, limit = [held], 0, READ_AHEAD
-    for batch in chain(batches, [None]):
-        if batch is not None:
-            read = [batch.column(name).flatten().to_numpy() for name, _ in _PARTS]
-            known = read[-1] >= _REPEAT
-            if known.any():
-                yield report([x[known] for x in read], False)
-                read = [x[~known] for x in read]
+    rows = (unpack(packed.as_buffer()) for batch in batches for packed in batch.column("packed"))
+    for read in chain(rows, [None]):
+        if read is not None and read[-1][0] >= _REPEAT:
+            yield report(read, False)
+            continue
+        if read is not None:
             waiting.append(read)
             size += len(read[0])
-        if batch is None or size >= limit:
+        if read is None or size >= limit:
             held = [np.concatenate(x) for x in zip(*waiting)]
             firsts, copies = set_copies_apart(held)
             if len(copies):

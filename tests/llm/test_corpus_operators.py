@@ -106,9 +106,9 @@ def test_copies_of_a_suffix_are_not_held(monkeypatch):
     def batches():
         for k in range(50):
             read.append(k)
-            docs = [np.arange(1000) + 1000 * (49 - k)]
-            columns = [*([np.full(1000, k)] for k in (7, 7, 7, 8)), docs, [np.full(1000, 3)], [np.full(1000, 5)]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.list_(kind)) for c, (_, kind) in zip(columns, repeated_spans._PARTS)], [name for name, _ in repeated_spans._PARTS])
+            parts = [np.full(1000, value) for value in (7, 7, 7, 8, 0, 3, 5)]
+            parts[4] = np.arange(1000) + 1000 * (49 - k)
+            yield pa.RecordBatch.from_pydict({"packed": [repeated_spans.pack(parts)]})
 
     found = repeated_spans.compare_neighbours(batches())
     first = next(found)
