@@ -189,8 +189,8 @@ def compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def repeats(dealt: DataFrame, buckets: int) -> DataFrame:
-    """Per document, its places with repeats: columns doc, places."""
-    found = dealt.repartition(buckets, "bucket").mapInArrow(compare_neighbours, "doc bigint, at int, n int, undecided boolean")
+    """Per document, its places with repeats: columns doc, places. Every bucket is one task, so none gets several."""
+    found = dealt.repartitionById(buckets, "bucket").mapInArrow(compare_neighbours, "doc bigint, at int, n int, undecided boolean")
     return found.groupBy("doc").agg(F.collect_list(F.struct("at", "n", "undecided")).alias("places"))
 
 
