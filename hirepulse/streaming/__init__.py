@@ -1,9 +1,9 @@
 """Structured Streaming jobs over the tracking event log.
 
 The source is a folder of Parquet event files (new files are new events).
-Stateful jobs keep their running aggregates in Spark's checkpointed state
-store and emit, per micro-batch, the keys that changed with their current
-totals; ``foreachBatch`` appends just those rows to a keyed table. The table
+Each micro-batch is aggregated alone, and ``foreachBatch`` appends the result to a
+keyed table, which puts it together with what earlier ones brought. So the table is the
+only running state, on disk, and a micro-batch costs as much as it has events. The table
 notes which micro-batch it has, so one replayed after a failure changes nothing,
 and a restart resumes from the checkpoint's source offsets.
 No watermark is used where the result must include arbitrarily late events.
@@ -28,6 +28,9 @@ from hirepulse.sources.manifest import FileTable
 from hirepulse.sources.tables import read_table, read_tracking, table_path
 
 
+#: Size of the files that a micro-batch takes up together, however many they are.
+BATCH_BYTES = 1 << 30
+
 WINDOW_COUNTS = T.StructType(
     [
         T.StructField("publisher_id", T.LongType()), T.StructField("window_start", T.TimestampType()), T.StructField("custom_track", T.StringType()),
@@ -37,12 +40,15 @@ WINDOW_COUNTS = T.StructType(
 
 
 def event_stream(
-    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the event files of ``source_dir`` matching ``glob``, with the declared schema."""
     reader = spark.readStream.schema(TRACKING).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(source_dir).select(TRACKING_COLUMNS)
 
 
@@ -75,32 +81,38 @@ def run_to_end(query_builder, checkpoint_dir: str, sink: Callable[[DataFrame, in
 
 
 def hourly_fact_upserts(events: DataFrame) -> DataFrame:
-    """Running hourly measures per key over a stream of raw events (update mode)."""
-    return metrics.hourly_measures(counted_events(events))
+    """The events of a stream that count in the hourly fact; its sink adds up those of each micro-batch."""
+    return counted_events(events)
+
+
+def _add_up_fact(rows: DataFrame) -> DataFrame:
+    """One fact row for each key: measures added up, the company as the latest change has it."""
+    latest = [F.max_by(F.struct("sources", "company_id"), "change").alias("latest")]
+    return metrics.rollup_fact(rows, extra=latest).select("*", "latest.*").select(FACT_COLUMNS)
 
 
 def fact_table(spark: SparkSession, table_dir: str) -> KeyedTable:
-    """The hourly fact with one row for each key, whatever micro-batches changed it."""
-    return KeyedTable(spark, table_dir, FACT, KEY, F.col("Date"))
+    """The hourly fact with one row for each key, whatever micro-batches had events of it."""
+    return KeyedTable(spark, table_dir, FACT, KEY, F.col("Date"), _add_up_fact)
 
 
 def fact_sink(spark: SparkSession, table_dir: str, company: DataFrame, stream: str = "stream") -> Callable[[DataFrame, int], None]:
-    """Append the keys that changed, with their current totals, to the fact table."""
+    """Append the hourly measures of each micro-batch's events to the fact table."""
     table = fact_table(spark, table_dir)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        table.write_epoch(metrics.finish_fact(batch, company_key_projection(company)), stream, epoch_id)
+        table.write_epoch(metrics.finish_fact(metrics.hourly_measures(batch), company_key_projection(company)), stream, epoch_id)
 
     return write
 
 
 def run_streaming_fact(
     spark: SparkSession, source_dir: str, company: DataFrame, table_dir: str, checkpoint_dir: str,
-    glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+    glob: str = "*.parquet", max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None,
 ) -> None:
     """Fold all newly arrived events into the keyed hourly fact table."""
     use_utc(spark)
-    stream = hourly_fact_upserts(event_stream(spark, source_dir, glob, max_files_per_trigger))
+    stream = hourly_fact_upserts(event_stream(spark, source_dir, glob, max_files_per_trigger, max_bytes_per_trigger))
     run_to_end(stream, checkpoint_dir, fact_sink(spark, table_dir, company, checkpoint_dir), "update")
 
 
@@ -120,8 +132,8 @@ def streaming_hourly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_restart_resume(spark: SparkSession, data_dir: str, slices: int = 3) -> DataFrame:
     """The streaming fact over a log that arrives in slices, stopped after each and resumed from its checkpoint.
 
-    Events land in the order in which they were stored. Every run reads one new file per
-    micro-batch from the committed offsets on; the final table equals the uninterrupted result.
+    Events land in the order in which they were stored. Every run reads new files from the committed
+    offsets on, up to ``BATCH_BYTES`` per micro-batch; the final table equals the uninterrupted result.
     """
     root = new_folder(spark, "streams/restart")
     company, tracking = read_table(spark, data_dir, "company"), read_tracking(spark, data_dir)
@@ -130,7 +142,7 @@ def streaming_restart_resume(spark: SparkSession, data_dir: str, slices: int = 3
     for lo, hi in zip([None, *cuts], [*cuts, None]):
         part = tracking if lo is None else tracking.where(stored > lo)
         (part if hi is None else part.where(stored <= hi)).write.mode("append").parquet(f"{root}/landing")
-        run_streaming_fact(spark, f"{root}/landing", company, f"{root}/fact", f"{root}/checkpoint", max_files_per_trigger=1)
+        run_streaming_fact(spark, f"{root}/landing", company, f"{root}/fact", f"{root}/checkpoint", max_bytes_per_trigger=BATCH_BYTES)
     return read_fact_table(spark, f"{root}/fact")
 
 
@@ -184,28 +196,35 @@ def streaming_quarantine(
     return routed.where(F.col("route") == "quarantine").select(*TRACKING_COLUMNS, "reason")
 
 
+def _add_up_windows(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*WINDOW_COUNTS.fieldNames()[:3]).agg(F.sum("events").alias("events"), F.sum("spend").alias("spend"))
+
+
+def window_table(spark: SparkSession, table_dir: str) -> KeyedTable:
+    """Events and spend by publisher, window and type, which micro-batches add to."""
+    return KeyedTable(
+        spark, table_dir, WINDOW_COUNTS, WINDOW_COUNTS.fieldNames()[:3], date_of_seconds(F.unix_seconds("window_start")), _add_up_windows
+    )
+
+
 def streaming_publisher_window_counts(
     spark: SparkSession, data_dir: str, minutes: int = 5, source_dir: str | None = None, root: str | None = None
 ) -> DataFrame:
     """Events and spend per publisher, five-minute event-time window and type; nothing dropped as late."""
     use_utc(spark)
     root = root or new_folder(spark, "streams/publisher_windows")
-    table = KeyedTable(spark, f"{root}/counts", WINDOW_COUNTS, WINDOW_COUNTS.fieldNames()[:3], date_of_seconds(F.unix_seconds("window_start")))
+    table = window_table(spark, f"{root}/counts")
     width = minutes * 60
     ev = intake(spark, data_dir, source_dir).where(
         F.col("custom_track").isin(list(EVENT_TYPES)) & is_timeuuid("create_time")
     )
     start = floor_div(timeuuid_unix_seconds_unchecked("create_time"), width) * F.lit(width)
-    counts = (
-        ev.select(
-            F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"),
-            start.alias("start"), "custom_track", F.coalesce(F.col("bid"), F.lit(0.0)).alias("bid"),
-        )
-        .groupBy("publisher_id", "start", "custom_track")
-        .agg(F.count(F.lit(1)).alias("events"), F.sum("bid").alias("spend"))
+    events = ev.select(
+        F.coalesce(F.col("publisher_id"), F.lit(0).cast("long")).alias("publisher_id"),
+        F.timestamp_seconds(start).alias("window_start"), "custom_track", F.lit(1).cast("long").alias("events"),
+        F.coalesce(F.col("bid"), F.lit(0.0)).alias("spend"),
     )
-    rows = counts.withColumn("window_start", F.timestamp_seconds("start"))
-    run_to_end(rows, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(batch, "stream", epoch), "update")
+    run_to_end(events, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(_add_up_windows(batch), "stream", epoch), "append")
     return table.read()
 
 
@@ -287,9 +306,7 @@ class FolderIntake:
         routed = T.StructType([*TRACKING.fields, T.StructField("reason", T.StringType())])
         self.routed = FileTable(spark, f"{root}/routed", routed, F.coalesce("reason", F.lit("clean")))
         self.events = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition(), _first_arrivals)
-        window = WINDOW_COUNTS.fieldNames()[:3]
-        add_up = lambda rows: rows.groupBy(*window).agg(F.sum("events").alias("events"), F.sum("spend").alias("spend"))
-        self.counts = KeyedTable(spark, f"{root}/counts", WINDOW_COUNTS, window, date_of_seconds(F.unix_seconds("window_start")), add_up)
+        self.counts = window_table(spark, f"{root}/counts")
 
     def run(self, source_dir: str, max_files_per_trigger: int | None = None) -> None:
         """Take up the files that have landed since the last run."""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -168,3 +170,11 @@ def test_folder_intake_counts_each_event_once_however_it_arrives(spark, scratch,
     assert sorted((r.publisher_id, r.events, r.spend) for r in intake.window_counts().collect()) == [(5, 1, 0.25), (6, 1, 2.0)]
     assert sorted((r.create_time, r.publisher_id) for r in intake.events.read().collect()) == [(a, 6), (b, 5)]
     assert sorted(r.reason for r in intake.quarantine().collect()) == ["bad_create_time", "bad_create_time", "negative_bid"]
+
+
+def test_a_resumed_stream_takes_up_many_small_files_at_once(spark, sf001, scratch, monkeypatch):
+    spark.read.parquet(f"{sf001}/tracking.parquet").repartition(8).write.parquet(f"{scratch}/tracking.parquet")
+    spark.read.parquet(f"{sf001}/company.parquet").write.parquet(f"{scratch}/company.parquet")
+    monkeypatch.setattr(streaming, "new_folder", lambda spark, purpose: f"{scratch}/{purpose}")
+    assert _measures(streaming.streaming_restart_resume(spark, scratch)) == _measures(fact.hourly_performance(spark, sf001))
+    assert set(streaming.fact_table(spark, f"{scratch}/streams/restart/fact").files.state.notes.values()) == {2}
