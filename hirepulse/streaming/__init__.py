@@ -158,17 +158,14 @@ def streaming_dedup_events(
 ) -> DataFrame:
     """Each event's earliest arrival, keyed by ``create_time`` as stored, kept across restarts.
 
-    The state store holds one running minimum per ``create_time`` (the set of
-    events seen so far); each micro-batch appends the keys that changed.
+    The event table holds every ``create_time`` seen so far. Each micro-batch appends the first
+    of its own arrivals, and the table keeps the earliest of all.
     """
     use_utc(spark)
     root = root or new_folder(spark, "streams/dedup")
-    table = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition())
-    others = [c for c in TRACKING_COLUMNS if c != "create_time"]
-    stream = intake(spark, data_dir, source_dir).groupBy("create_time").agg(
-        *[_first_arrival(c) for c in others]
-    )
-    run_to_end(stream, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(batch, "stream", epoch), "update")
+    table = KeyedTable(spark, f"{root}/events", TRACKING, ["create_time"], event_date_partition(), _first_arrivals)
+    stream = intake(spark, data_dir, source_dir)
+    run_to_end(stream, f"{root}/checkpoint", lambda batch, epoch: table.write_epoch(_first_arrivals(batch), "stream", epoch), "append")
     return table.read().select(TRACKING_COLUMNS)
 
 

@@ -178,3 +178,17 @@ def test_a_resumed_stream_takes_up_many_small_files_at_once(spark, sf001, scratc
     monkeypatch.setattr(streaming, "new_folder", lambda spark, purpose: f"{scratch}/{purpose}")
     assert _measures(streaming.streaming_restart_resume(spark, scratch)) == _measures(fact.hourly_performance(spark, sf001))
     assert set(streaming.fact_table(spark, f"{scratch}/streams/restart/fact").files.state.notes.values()) == {2}
+
+
+def test_seen_events_are_kept_in_the_table_and_not_in_memory(spark, scratch):
+    import datetime as dt
+
+    from test_jobs import ev, v1
+
+    t0 = dt.datetime(2026, 3, 5, 10, 1)
+    later, a, b = t0 + dt.timedelta(days=9), v1(t0, 1), v1(t0, 2)
+    for rows in ([ev(a, ts=later), ev(b, ts=t0)], [ev(a, ts=t0), ev(b, ts=later), ev("odd", ts=None)]):
+        spark.createDataFrame(rows, TRACKING).coalesce(1).write.mode("append").parquet(f"{scratch}/landed")
+        seen = streaming.streaming_dedup_events(spark, scratch, f"{scratch}/landed", f"{scratch}/dedup")
+    assert sorted((r.create_time, r.ts) for r in seen.collect()) == sorted([(a, t0), (b, t0), ("odd", None)])
+    assert not os.path.exists(f"{scratch}/dedup/checkpoint/state")
