@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,11 @@ class EventLog(FileTable):
             old, dates = more, dates.union(*(f.parts for f in more))
         if not old:
             return
-        date = F.coalesce(self.part, F.lit(""))
-        cuts = F.element_at(F.create_map(*(F.lit(x) for d in sorted(dates) for x in (d, needed[d]))), date)
+        # every new file gets a task of its own, so none has to sort more than the target size
+        ordered = sorted(dates)
+        firsts = dict(zip(ordered, accumulate((needed[d] for d in ordered), initial=0)))
+        of_date = lambda numbers: F.element_at(F.create_map(*(F.lit(x) for d in ordered for x in (d, numbers[d]))), F.coalesce(self.part, F.lit("")))
         time_of_day = F.coalesce(F.pmod(F.unix_seconds("ts"), F.lit(86400)) / 86400, F.pmod(F.xxhash64("create_time"), F.lit(86400)) / 86400)
-        rows = self.read(old).repartition(min(sum(needed[d] for d in dates), 10_000), date, F.floor(time_of_day * cuts))
+        number = of_date(firsts) + F.floor(time_of_day * of_date(needed))
+        rows = self.read(old).repartitionById(min(sum(needed[d] for d in dates), 10_000), number.cast("int"))
         self.add(rows, {"compacted": None}, instead_of=old, spread=True)

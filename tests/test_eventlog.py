@@ -1,6 +1,7 @@
 """Event logs: what a reader opens, appends that are seen whole, and compaction."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +96,14 @@ def test_compaction_keeps_every_row_and_rewrites_dates_with_new_files_only(spark
     assert len([f for f in log.state.files if f.parts == ["2026-03-10"]]) > 1
 
 
+def test_compaction_writes_each_file_in_a_task_of_its_own(spark, hourly, scratch):
+    log = EventLog(spark, f"{scratch}/log")
+    log.take_in(hourly[1])
+    log.compact()
+    tasks = [re.search(r"part-(\d+)-", f.path)[1] for f in log.state.files if "/log/data/" in f.path]
+    assert len(set(tasks)) == len(tasks) > 20
+
+
 def test_a_manifest_starts_new_generations(spark, scratch, monkeypatch):
     monkeypatch.setattr(manifest, "GENERATION", 2)
     log = EventLog(spark, scratch)
